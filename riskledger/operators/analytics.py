@@ -385,10 +385,15 @@ def claim_ratio_history_monthly(
         )
     )
     zero = F.lit(0).cast(MONEY)
+    # The NULL code is a group of its own, so the cells are joined on a NULL-safe key.
+    def keyed(df: DataFrame) -> DataFrame:
+        return df.withColumn("__k", F.coalesce(F.col("product_code"), F.lit("\u0000"))).drop("product_code")
+
     cells = (
-        grid.join(running_earned, ["product_code", "month_end"], "left")
-        .join(full, ["product_code", "month_end"], "left")
-        .join(claims, ["product_code", "month_end"], "left")
+        grid.withColumn("__k", F.coalesce(F.col("product_code"), F.lit("\u0000")))
+        .join(keyed(running_earned), ["__k", "month_end"], "left")
+        .join(keyed(full), ["__k", "month_end"], "left")
+        .join(keyed(claims), ["__k", "month_end"], "left")
     )
     w = Window.partitionBy("product_code").orderBy("month_end").rowsBetween(Window.unboundedPreceding, 0)
     out = cells.select(
