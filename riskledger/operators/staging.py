@@ -52,9 +52,31 @@ def current_policy_rows(policies: DataFrame) -> DataFrame:
     return latest_version(policies, ["policy_id"], ["policy_version", "loaded_at"])
 
 
+# Raw policy columns the staged model keeps, plus the two that rank versions.
+STAGED_POLICY_COLUMNS = [
+    "policy_id",
+    "customer_id",
+    "product_code",
+    "product_variant",
+    "start_date",
+    "end_date",
+    "policy_status",
+    "written_premium",
+    "sum_insured",
+    "currency",
+    "sales_channel",
+    "policy_version",
+    "loaded_at",
+]
+
+
 def stg_policies(policies: DataFrame) -> DataFrame:
-    """One row per policy id (the current version), renamed and typed."""
-    return rename_policy_columns(current_policy_rows(policies))
+    """One row per policy id (the current version), renamed and typed.
+
+    Only the kept columns enter the version ranking, so the scan reads no more; rows
+    that tie on everything kept are interchangeable for this model.
+    """
+    return rename_policy_columns(current_policy_rows(policies.select(*STAGED_POLICY_COLUMNS)))
 
 
 def rename_policy_columns(current: DataFrame) -> DataFrame:

@@ -99,3 +99,23 @@ def customer_360(spark: SparkSession, base: str, as_of=None) -> DataFrame:
 
 def customer_duplicates(spark: SparkSession, base: str) -> DataFrame:
     return analytics.customer_duplicates(read_raw(spark, base, "customers"))
+
+
+# Queries of this module that take (spark, folder of raw extracts).
+QUERY_NAMES = [
+    "claims_deduplicated",
+    "claim_amount_quantiles",
+    "claim_amount_quantiles_approx",
+    "distinct_customers_by_product",
+    "distinct_customers_by_product_approx",
+    "claims_per_policy_histogram",
+    "cumulative_claims_per_policy",
+    "top_customers_by_claims",
+    "largest_claims_per_product",
+    "loss_development_triangle",
+    "earned_premium_by_month",
+    "in_force_policies_monthly",
+    "claim_ratio_history_monthly",
+    "customer_360",
+    "customer_duplicates",
+]

@@ -55,3 +55,17 @@ def audit_summary(spark: SparkSession, base: str) -> DataFrame:
 
 def audit_examples(spark: SparkSession, base: str, n: int = 10) -> DataFrame:
     return quality.audit_examples(findings(spark, base), n)
+
+
+# Queries of this module that take (spark, folder of raw extracts).
+QUERY_NAMES = [
+    "audit_duplicate_policies",
+    "audit_inverted_periods",
+    "audit_orphan_claims",
+    "audit_claims_outside_coverage",
+    "audit_claims_outside_latest_coverage",
+    "audit_missing_birth_dates",
+    "audit_implausible_birth_dates",
+    "audit_summary",
+    "audit_examples",
+]

@@ -162,3 +162,14 @@ def check_age_nonnegative(spark: SparkSession, base: str, as_of=None) -> DataFra
 
 def check_suite(spark: SparkSession, base: str, as_of=None) -> DataFrame:
     return run_rules(_models(spark, base, as_of))
+
+
+# Queries of this module that take (spark, folder of raw extracts).
+QUERY_NAMES = [
+    "check_not_null",
+    "check_unique",
+    "check_accepted_values",
+    "check_relationships",
+    "check_age_nonnegative",
+    "check_suite",
+]

@@ -19,3 +19,11 @@ def policy_history_scd2(spark: SparkSession, base: str) -> DataFrame:
 def renewal_chains(spark: SparkSession, base: str, max_gap_days: int = 31) -> DataFrame:
     current = staging.stg_policies(read_raw(spark, base, "policies"))
     return history.renewal_chains(spark, current, max_gap_days)
+
+
+# Queries of this module that take (spark, folder of raw extracts).
+QUERY_NAMES = [
+    "policy_version_changes",
+    "policy_history_scd2",
+    "renewal_chains",
+]

@@ -229,3 +229,15 @@ def ingest_claims(spark: SparkSession, lines: DataFrame, root: str) -> DataFrame
 def ingest_claim_feed(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
     root = root or new_work_dir(spark, "claim-feed")
     return ingest_claims(spark, read_raw(spark, base, "claim_feed_lines"), root)
+
+
+# Queries of this module that take (spark, folder of raw extracts).
+QUERY_NAMES = [
+    "build_warehouse",
+    "run_data_tests",
+    "gated_publish",
+    "audit_raw_data",
+    "export_gold_csv",
+    "flag_offer_uniqueness",
+    "ingest_claim_feed",
+]

@@ -64,3 +64,16 @@ def kpi_cube_city_age_product(spark: SparkSession, base: str, as_of=None) -> Dat
 def exposure_counts(spark: SparkSession, base: str) -> DataFrame:
     current = staging.current_policy_rows(read_raw(spark, base, "policies"))
     return measures.exposure_counts(current, read_raw(spark, base, "product_rules"))
+
+
+# Queries of this module that take (spark, folder of raw extracts).
+QUERY_NAMES = [
+    "kpi_totals",
+    "kpi_sliced",
+    "claim_ratio_by_product_code",
+    "kpi_by_sales_channel",
+    "claim_ratio_by_age_group",
+    "kpi_rollup_by_product",
+    "kpi_cube_city_age_product",
+    "exposure_counts",
+]

@@ -69,3 +69,10 @@ def claim_frequency_glm(spark: SparkSession, base: str, as_of=None, penalty: flo
 def claim_severity_glm(spark: SparkSession, base: str, as_of=None, penalty: float = 0.001) -> DataFrame:
     rows = severity_rows(spark, base, valuation_date(spark, as_of))
     return glm.gamma_glm(spark, rows, FACTORS, "y", penalty)
+
+
+# Queries of this module that take (spark, folder of raw extracts).
+QUERY_NAMES = [
+    "claim_frequency_glm",
+    "claim_severity_glm",
+]

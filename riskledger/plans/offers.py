@@ -24,3 +24,12 @@ def offer_chains(spark: SparkSession, base: str) -> DataFrame:
 def offer_to_policy_conversion(spark: SparkSession, base: str, window_days: int = 30) -> DataFrame:
     policies = staging.stg_policies(read_raw(spark, base, "policies"))
     return ops.offer_to_policy_conversion(read_raw(spark, base, "offers"), policies, window_days)
+
+
+# Queries of this module that take (spark, folder of raw extracts).
+QUERY_NAMES = [
+    "offers_with_uniqueness",
+    "unique_offer_counts",
+    "offer_chains",
+    "offer_to_policy_conversion",
+]

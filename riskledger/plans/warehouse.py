@@ -148,3 +148,22 @@ def mart_avg_by_age_group(spark: SparkSession, base: str, as_of=None) -> DataFra
 def mart_avg_by_age_group_per_policy(spark: SparkSession, base: str, as_of=None) -> DataFrame:
     m = _models(spark, base, as_of)
     return marts.mart_avg_by_age_group(m.fct_policy_premium, m.fact_claims, m.dim_customers, weighting="policy")
+
+
+# Queries of this module that take (spark, folder of raw extracts).
+QUERY_NAMES = [
+    "stg_customers",
+    "stg_policies",
+    "stg_claims",
+    "stg_offers",
+    "dim_customers",
+    "dim_products",
+    "dim_policies",
+    "fact_claims",
+    "fct_policy_premium",
+    "claims_by_product",
+    "premium_by_product",
+    "mart_claim_ratio_by_product",
+    "mart_avg_by_age_group",
+    "mart_avg_by_age_group_per_policy",
+]
