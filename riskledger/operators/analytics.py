@@ -147,6 +147,18 @@ def distinct_customers_by_product(stg_policies: DataFrame, offers: DataFrame, ap
     )
 
 
+# ---------------------------------------------------------------- monthly claims
+
+
+def claims_monthly_by_product(claims: DataFrame, stg_policies: DataFrame) -> DataFrame:
+    """Distinct claims and their amount per product code, variant and month of loss."""
+    c = claims_with_policy_product(claims, stg_policies)
+    return c.groupBy("product_code", "product_variant", month_start("claim_date").alias("claim_month")).agg(
+        F.count(F.lit(1)).alias("n_claims"),
+        F.coalesce(F.sum("claim_amount"), F.lit(0)).cast(MONEY).alias("total_amount"),
+    )
+
+
 # ---------------------------------------------------------------- per-policy claim views
 
 

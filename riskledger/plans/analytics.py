@@ -25,6 +25,10 @@ def claims_deduplicated(spark: SparkSession, base: str) -> DataFrame:
     return analytics.claims_deduplicated(_claims(spark, base))
 
 
+def claims_monthly_by_product(spark: SparkSession, base: str) -> DataFrame:
+    return analytics.claims_monthly_by_product(_claims(spark, base), _policies(spark, base))
+
+
 def claim_amount_quantiles(spark: SparkSession, base: str) -> DataFrame:
     return analytics.claim_amount_quantiles(_claims(spark, base), _policies(spark, base))
 
@@ -104,6 +108,7 @@ def customer_duplicates(spark: SparkSession, base: str) -> DataFrame:
 # Queries of this module that take (spark, folder of raw extracts).
 QUERY_NAMES = [
     "claims_deduplicated",
+    "claims_monthly_by_product",
     "claim_amount_quantiles",
     "claim_amount_quantiles_approx",
     "distinct_customers_by_product",

@@ -10,6 +10,16 @@ SELECT claim_id, any_value(policy_id) AS policy_id, any_value(claim_date) AS cla
        any_value(claim_amount) AS claim_amount, any_value(loaded_at) AS loaded_at, count(*) AS copies
 FROM claims GROUP BY claim_id"""
 
+CLAIMS_MONTHLY_BY_PRODUCT_SQL = with_ctes(
+    STG_POLICIES,
+    _DISTINCT_CLAIMS,
+    body="""
+SELECT p.product_code, p.product_variant, CAST(date_trunc('month', d.claim_date) AS DATE) AS claim_month,
+       count(*) AS n_claims, CAST(coalesce(sum(d.claim_amount), 0) AS DECIMAL(38,2)) AS total_amount
+FROM dclaims d LEFT JOIN stg_policies p ON d.policy_id = p.idd_pol_policy
+GROUP BY 1, 2, 3""",
+)
+
 CLAIM_AMOUNT_QUANTILES_SQL = with_ctes(
     STG_POLICIES,
     _DISTINCT_CLAIMS,
