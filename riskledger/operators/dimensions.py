@@ -67,11 +67,10 @@ def dim_policies(stg_policies: DataFrame, as_of) -> DataFrame:
 def with_product_key(df: DataFrame, products: DataFrame) -> DataFrame:
     """Look up ``idd_prd_product`` by code and variant; a NULL part never matches.
 
-    The dimension is small (one row per product pair), so it is marked for broadcast;
-    Spark still falls back to a shuffle join if its measured size exceeds the broadcast
-    threshold under adaptive execution.
+    No broadcast is forced: adaptive execution broadcasts the dimension after measuring
+    it, and shuffles both sides when it is large.
     """
     lookup = products.select("idd_prd_product", "product_code", "product_variant").dropDuplicates(
         ["product_code", "product_variant"]
     )
-    return df.join(F.broadcast(lookup), ["product_code", "product_variant"], "left")
+    return df.join(lookup, ["product_code", "product_variant"], "left")

@@ -8,7 +8,7 @@ from riskledger.plans import analytics, audits, checks, history, jobs, kpis, mod
 from riskledger.plans.registry import batch_queries
 
 # Queries that write, iterate or fit: their plans are checked through the operators they use.
-NOT_PLANNED = set(jobs.QUERY_NAMES) | set(models.QUERY_NAMES) | {"renewal_chains", "claim_ratio_history_monthly"}
+NOT_PLANNED = set(jobs.QUERY_NAMES) | set(models.QUERY_NAMES) | {"renewal_chains"}
 PLANNED = sorted(set(batch_queries()) - NOT_PLANNED)
 FORBIDDEN = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython", "PythonUDF"]
 
