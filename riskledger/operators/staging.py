@@ -74,9 +74,12 @@ def stg_policies(policies: DataFrame) -> DataFrame:
     """One row per policy id (the current version), renamed and typed.
 
     Only the kept columns enter the version ranking, so the scan reads no more; rows
-    that tie on everything kept are interchangeable for this model.
+    that tie on everything kept are interchangeable for this model. Policy ids are never
+    NULL in the extract; stating it lets every use of this model (facts, dimensions)
+    share one plan, so Spark computes the ranking once per query and reuses it.
     """
-    return rename_policy_columns(current_policy_rows(policies.select(*STAGED_POLICY_COLUMNS)))
+    kept = policies.select(*STAGED_POLICY_COLUMNS).where(F.col("policy_id").isNotNull())
+    return rename_policy_columns(current_policy_rows(kept))
 
 
 def rename_policy_columns(current: DataFrame) -> DataFrame:
