@@ -57,6 +57,28 @@ def mart_claim_ratio_by_product(
     )
 
 
+def policy_claim_pairs(fct_policy_premium: DataFrame, fact_claims: DataFrame) -> DataFrame:
+    """Every policy paired with each of its claim rows, unmatched rows of both sides kept.
+
+    The premium fact has one row per policy, so the result has one row per claim plus one
+    per policy without claims: linear in the inputs. The marts do not materialise it;
+    ``mart_avg_by_age_group`` reproduces its weighting from per-policy claim counts.
+    """
+    p = fct_policy_premium.select(
+        F.col("idd_pol_policy").alias("__p_policy"), F.col("idd_cus_customer").alias("policy_customer"),
+        "amt_written_premium",
+    )
+    c = fact_claims.select(
+        "claim_id", F.col("idd_pol_policy").alias("__c_policy"), F.col("idd_cus_customer").alias("claim_customer"),
+        "amt_claim",
+    )
+    joined = p.join(c, p["__p_policy"] == c["__c_policy"], "full")
+    return joined.select(
+        F.coalesce("__p_policy", "__c_policy").alias("idd_pol_policy"),
+        "policy_customer", "amt_written_premium", "claim_id", "claim_customer", "amt_claim",
+    )
+
+
 def _band_of(fact: DataFrame, dim_customers: DataFrame) -> DataFrame:
     bands = dim_customers.select("idd_cus_customer", "age_group")
     return fact.join(bands, "idd_cus_customer", "left")

@@ -83,3 +83,13 @@ class TableStore:
             raise LookupError(f"nothing has been published under {self.root}")
         return self.spark.read.parquet(self.run_path(run_id, table))
 
+    def register_views(self, tables: list[str], run_id: str | None = None) -> dict[str, DataFrame]:
+        """Make the published tables queryable by name (``spark.sql("select * from dim_products")``).
+
+        Each view scans the table's files of the published (or given) run, so queries
+        keep working while a later run is being written.
+        """
+        frames = {name: self.read(name, run_id) for name in tables}
+        for name, df in frames.items():
+            df.createOrReplaceTempView(name)
+        return frames

@@ -163,3 +163,25 @@ def test_premium_fact_scan_skips_unused_policy_columns(spark, sf0001):
     plan = warehouse.fct_policy_premium(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     read_schema = [line for line in plan.splitlines() if "ReadSchema" in line or "FileScan" in line]
     assert read_schema and all("vehicles" not in line and "risks" not in line for line in read_schema)
+
+
+def test_policy_claim_pairs_weighting_matches_mart(spark):
+    pols = [policy("P-1", "2025-01-01", "2025-12-31", "100.00"), policy("P-2", "2025-01-01", "2025-12-31", "300.00")]
+    clms = [claim("C-1", "P-1", "10.00"), claim("C-2", "P-1", "20.00"), claim("C-9", "X-9", "50.00")]
+    stg_p, stg_c, _ = _star(spark, pols, clms, [customer(1)])
+    pairs = marts.policy_claim_pairs(facts.fct_policy_premium(stg_p, AS_OF), facts.fact_claims(stg_c, stg_p))
+    rows = pairs.collect()
+    assert len(rows) == 4
+    premiums = [r["amt_written_premium"] for r in rows if r["amt_written_premium"] is not None]
+    assert sum(premiums) / len(premiums) == Decimal("500.00") / 3
+
+
+def test_published_tables_are_queryable_by_name(spark, tmp_dir):
+    from riskledger.sources.catalog import TableStore
+
+    store = TableStore(spark, tmp_dir)
+    run = store.new_run_id()
+    store.write(run, "dim_example", spark.range(4))
+    store.publish(run)
+    store.register_views(["dim_example"])
+    assert spark.sql("SELECT count(*) AS n FROM dim_example").first()["n"] == 4
