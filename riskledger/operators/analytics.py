@@ -119,6 +119,29 @@ def claim_amount_quantiles_approx(claims: DataFrame, stg_policies: DataFrame, ac
     )
 
 
+def claim_reporting_delay_by_product(claims: DataFrame, stg_policies: DataFrame) -> DataFrame:
+    """Days from loss to arrival per product code: count, mean and exact median and 90th percentile.
+
+    Claims count once per claim id, with a known loss date; the delay is the UTC calendar
+    date of ``loaded_at`` minus the loss date. Claims without a current policy form the
+    NULL code.
+    """
+    c = claims_with_policy_product(claims, stg_policies).where(F.col("claim_date").isNotNull())
+    c = c.withColumn("delay_days", F.datediff(utc_date("loaded_at"), F.col("claim_date")).cast("long"))
+    q = exact_quantiles(c, "product_code", "delay_days", {"p50_delay_days": 0.5, "p90_delay_days": 0.9})
+    means = c.groupBy(F.col("product_code").alias("__code")).agg(
+        F.avg(F.col("delay_days").cast("double")).alias("mean_delay_days")
+    )
+    joined = q.join(means, q["product_code"].eqNullSafe(means["__code"]))
+    return joined.select(
+        "product_code",
+        F.col("n").alias("n_claims"),
+        "mean_delay_days",
+        F.col("p50_delay_days").cast("long").alias("p50_delay_days"),
+        F.col("p90_delay_days").cast("long").alias("p90_delay_days"),
+    )
+
+
 # ---------------------------------------------------------------- distinct counts
 
 

@@ -24,9 +24,10 @@ MEASURES = ["total_written_premium", "total_earned_premium", "total_claims", "cl
 class Star:
     """Premium and claim fact rows, each carrying the attributes a report slices by.
 
-    Attributes: ``product_code``, ``product_variant``, ``sales_channel`` (of the current
-    policy), ``key_product_code`` (the code behind the fact's product key, NULL when the
-    key is NULL), ``city`` and ``age_group`` (of the customer; NULL when unknown).
+    Attributes: ``product_code``, ``product_variant``, ``sales_channel`` and
+    ``underwriting_year`` (start year of the current policy), ``key_product_code`` (the
+    code behind the fact's product key, NULL when the key is NULL), ``city`` and
+    ``age_group`` (of the customer; NULL when unknown).
     """
 
     premiums: DataFrame
@@ -41,6 +42,7 @@ def build_star(fct_policy_premium: DataFrame, stg_claims: DataFrame, stg_policie
         "product_code",
         "product_variant",
         "sales_channel",
+        F.year("d_cov_start").alias("underwriting_year"),
     )
     customer_attrs = dim_customers.select("idd_cus_customer", "city", "age_group")
 

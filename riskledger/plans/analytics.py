@@ -29,6 +29,10 @@ def claims_monthly_by_product(spark: SparkSession, base: str) -> DataFrame:
     return analytics.claims_monthly_by_product(_claims(spark, base), _policies(spark, base))
 
 
+def claim_reporting_delay_by_product(spark: SparkSession, base: str) -> DataFrame:
+    return analytics.claim_reporting_delay_by_product(_claims(spark, base), _policies(spark, base))
+
+
 def claim_amount_quantiles(spark: SparkSession, base: str) -> DataFrame:
     return analytics.claim_amount_quantiles(_claims(spark, base), _policies(spark, base))
 
@@ -123,4 +127,5 @@ QUERY_NAMES = [
     "claim_ratio_history_monthly",
     "customer_360",
     "customer_duplicates",
+    "claim_reporting_delay_by_product",
 ]

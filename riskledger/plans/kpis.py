@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskledger.config import valuation_date
 from riskledger.operators import dimensions, facts, measures, staging
@@ -61,6 +62,16 @@ def kpi_cube_city_age_product(spark: SparkSession, base: str, as_of=None) -> Dat
     return measures.cube_city_age_product(star(spark, base, as_of))
 
 
+def loss_ratio_by_underwriting_year(spark: SparkSession, base: str, as_of=None) -> DataFrame:
+    """Written, earned and claimed amounts and claim ratio per policy start year and product code.
+
+    Each policy and each claim counts in the cohort of its current policy's start year;
+    claims without a known policy form the NULL cohort.
+    """
+    out = measures.measures(star(spark, base, as_of), ["underwriting_year", "product_code"])
+    return out.withColumn("underwriting_year", F.col("underwriting_year").cast("int"))
+
+
 def exposure_counts(spark: SparkSession, base: str) -> DataFrame:
     current = staging.current_policy_rows(read_raw(spark, base, "policies"))
     return measures.exposure_counts(current, read_raw(spark, base, "product_rules"))
@@ -76,4 +87,5 @@ QUERY_NAMES = [
     "kpi_rollup_by_product",
     "kpi_cube_city_age_product",
     "exposure_counts",
+    "loss_ratio_by_underwriting_year",
 ]

@@ -230,3 +230,18 @@ SELECT policy_id, policy_version, customer_id, product_code, product_variant, st
        lead(loaded_at) OVER w AS valid_to, lead(policy_version) OVER w IS NULL AS is_current
 FROM versions WINDOW w AS (PARTITION BY policy_id ORDER BY policy_version)""",
 )
+
+CLAIM_REPORTING_DELAY_BY_PRODUCT_SQL = with_ctes(
+    STG_POLICIES,
+    _DISTINCT_CLAIMS,
+    body="""
+, c AS (SELECT p.product_code,
+               date_diff('day', d.claim_date, CAST(d.loaded_at AT TIME ZONE 'UTC' AS DATE)) AS delay
+        FROM dclaims d LEFT JOIN stg_policies p ON d.policy_id = p.idd_pol_policy WHERE d.claim_date IS NOT NULL),
+r AS (SELECT *, row_number() OVER (PARTITION BY product_code ORDER BY delay) AS rn,
+             count(*) OVER (PARTITION BY product_code) AS n FROM c)
+SELECT product_code, any_value(n) AS n_claims, avg(CAST(delay AS DOUBLE)) AS mean_delay_days,
+       min(delay) FILTER (WHERE rn * 100 >= 50 * n) AS p50_delay_days,
+       min(delay) FILTER (WHERE rn * 100 >= 90 * n) AS p90_delay_days
+FROM r GROUP BY product_code""",
+)

@@ -8,14 +8,16 @@ _ROWS = """
 prem AS (
   SELECT f.idd_pol_policy, f.amt_written_premium AS w, CAST(f.amt_earned_premium AS DECIMAL(18,2)) AS e,
          CAST(NULL AS DECIMAL(18,2)) AS c, 1 AS is_premium,
-         p.product_code, p.product_variant, p.sales_channel, k.product_code AS key_code, dc.city, dc.age_group
+         p.product_code, p.product_variant, p.sales_channel, k.product_code AS key_code, dc.city, dc.age_group,
+         CAST(year(p.d_cov_start) AS INTEGER) AS underwriting_year
   FROM fct_policy_premium f
   LEFT JOIN stg_policies p ON f.idd_pol_policy = p.idd_pol_policy
   LEFT JOIN key_codes k ON f.idd_prd_product = k.idd_prd_product
   LEFT JOIN dim_customers dc ON f.idd_cus_customer = dc.idd_cus_customer),
 clm AS (
   SELECT fc.idd_pol_policy, CAST(NULL AS DECIMAL(18,2)), CAST(NULL AS DECIMAL(18,2)), fc.amt_claim, 0,
-         p.product_code, p.product_variant, p.sales_channel, k.product_code, dc.city, dc.age_group
+         p.product_code, p.product_variant, p.sales_channel, k.product_code, dc.city, dc.age_group,
+         CAST(year(p.d_cov_start) AS INTEGER)
   FROM fact_claims fc
   LEFT JOIN stg_policies p ON fc.idd_pol_policy = p.idd_pol_policy
   LEFT JOIN key_codes k ON fc.idd_prd_product = k.idd_prd_product
@@ -77,3 +79,7 @@ SELECT cur.product_code, coalesce(r.count_rule, 'policies') AS count_rule,
 FROM cur LEFT JOIN product_rules r ON cur.product_code = r.product_code
 GROUP BY cur.product_code, coalesce(r.count_rule, 'policies')"""
 )
+
+LOSS_RATIO_BY_UNDERWRITING_YEAR_SQL = _star_query(
+    f"SELECT underwriting_year, product_code, {_MEASURES} FROM star_rows GROUP BY underwriting_year, product_code"
+)
