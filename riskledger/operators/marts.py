@@ -84,8 +84,14 @@ def _band_of(fact: DataFrame, dim_customers: DataFrame) -> DataFrame:
     return fact.join(bands, "idd_cus_customer", "left")
 
 
-def _mean(total: str, count: str):
-    return F.when(F.col(count) > 0, F.col(total).cast("double") / F.col(count).cast("double"))
+def _mean(total: str, count: str, scale: int = 2):
+    """Mean of money as a double: the exact sum in cents over count x 100, divided once.
+
+    Both operands are exact integers below 2^53, so the one IEEE division rounds the exact
+    quotient; casting the sum to a double first and then dividing would round twice.
+    """
+    cents = (F.col(total) * F.lit(10**scale)).cast("long").cast("double")
+    return F.when(F.col(count) > 0, cents / (F.col(count).cast("double") * F.lit(float(10**scale))))
 
 
 def mart_avg_by_age_group(
