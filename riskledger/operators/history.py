@@ -180,17 +180,17 @@ def connected_components(spark: SparkSession, links: DataFrame, max_rounds: int
             F.col("dst").alias("node")
         ).agg(F.min("label").alias("__offer"))
         step = labels.join(offered, "node", "left").select(
-            "node", F.least("label", F.coalesce("__offer", "label")).alias("label")
+            "node", F.least("label", F.coalesce("__offer", "label")).alias("label"), F.col("label").alias("__old")
         )
         hop = step.select(F.col("node").alias("__via"), F.col("label").alias("__hop"))
+        new_label = F.least("label", F.coalesce("__hop", "label"))
+        # The change flag travels with the checkpointed labels, so convergence is read
+        # from the checkpoint without joining the old labels again.
         jumped = step.join(hop, step["label"] == hop["__via"], "left").select(
-            "node", F.least("label", F.coalesce("__hop", "label")).alias("label")
+            "node", new_label.alias("label"), (new_label != F.col("__old")).alias("__changed")
         ).checkpoint()
-        changed = jumped.join(labels.withColumnRenamed("label", "__old"), "node").where(
-            F.col("label") != F.col("__old")
-        ).limit(1).count()
-        labels = jumped
-        if changed == 0:
+        labels = jumped.select("node", "label")
+        if jumped.where(F.col("__changed")).limit(1).count() == 0:
             break
     return labels
 
