@@ -126,12 +126,35 @@ def month_start(d: Column | str) -> Column:
     return F.trunc(col_or_name(d), "month")
 
 
+def ntz_micros(ts: Column | str) -> Column:
+    """Microseconds since 1970-01-01 00:00 of a zone-less timestamp, read off its fields.
+
+    Built from the calendar date and the time of day, so no session time zone (and no
+    daylight-saving shift) enters the arithmetic.
+    """
+    t = col_or_name(ts)
+    days = F.datediff(t.cast("date"), F.lit("1970-01-01").cast("date")).cast("long")
+    seconds = F.extract(F.lit("SECOND"), t)
+    return (
+        days * F.lit(86_400_000_000)
+        + F.hour(t).cast("long") * F.lit(3_600_000_000)
+        + F.minute(t).cast("long") * F.lit(60_000_000)
+        + (seconds * F.lit(1_000_000)).cast("long")
+    )
+
+
 def gap_days(ts: Column | str, next_ts: Column | str) -> Column:
-    """Elapsed time between two timestamps in fractional 86,400-second days."""
-    micros = F.timestamp_diff("MICROSECOND", col_or_name(ts), col_or_name(next_ts))
+    """Elapsed time between two zone-less timestamps in fractional 86,400-second days."""
+    micros = ntz_micros(next_ts) - ntz_micros(ts)
     return micros.cast("double") / F.lit(86_400_000_000.0)
 
 
+def ntz_hour_start(ts: Column | str) -> Column:
+    """The zone-less timestamp truncated to its hour, without passing through a time zone."""
+    t = col_or_name(ts)
+    return F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.lit(0), F.lit(0))
+
+
 def utc_date(ts: Column | str) -> Column:
     """Calendar date of an instant in UTC, whatever the session time zone."""
     seconds = F.unix_seconds(col_or_name(ts))

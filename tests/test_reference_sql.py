@@ -36,3 +36,16 @@ def test_column_names_and_order_match(spark, sf0001, name):
     con = duck_for(sf0001)
     expected = [d[0] for d in con.execute(SQL[name]).description]
     assert QUERIES[name](spark, sf0001).columns == expected
+
+
+@pytest.mark.parametrize("name", ["offers_with_uniqueness", "offer_chains", "unique_offer_counts", "loss_development_triangle"])
+def test_results_do_not_depend_on_the_session_time_zone(spark, sf001, name):
+    con = duck_for(sf001)
+    expected = con.execute(SQL[name]).fetchall()
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        actual = QUERIES[name](spark, sf001).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert_same_rows(actual, expected, name)
