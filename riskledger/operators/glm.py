@@ -119,7 +119,8 @@ def coefficients(spark: SparkSession, fitted: list[tuple[str, float]]) -> DataFr
 
 def _collect_cells(stats: DataFrame, factors: Sequence[str]) -> list[dict]:
     # The cell table has one row per combination of factor levels: small by construction.
-    return [r.asDict() for r in stats.collect()]
+    # Sorting fixes the summation order, so the fitted coefficients repeat exactly.
+    return sorted((r.asDict() for r in stats.collect()), key=lambda c: tuple(str(c[f]) for f in factors))
 
 
 def poisson_glm(spark: SparkSession, rows: DataFrame, factors: Sequence[str], y: str, exposure: str,

@@ -61,7 +61,7 @@ def build_star(fct_policy_premium: DataFrame, stg_claims: DataFrame, stg_policie
     return Star(premiums=premiums, claims=claims)
 
 
-def _stacked(star: Star, by: Sequence[str], extra_counts: bool = False) -> DataFrame:
+def _stacked(star: Star, by: Sequence[str]) -> DataFrame:
     zero = F.lit(0).cast(MONEY)
     p = star.premiums.groupBy(*by).agg(
         F.sum("amt_written_premium").cast(MONEY).alias("w"),

@@ -64,13 +64,24 @@ def _models(spark: SparkSession, base: str, as_of=None) -> dict[str, DataFrame]:
 
 
 def not_null_counts(models: dict[str, DataFrame]) -> DataFrame:
-    """One row per not-null rule with its NULL row count (0 included)."""
-    parts = [
-        models[r.model]
-        .agg(F.count_if(F.col(r.column).isNull()).alias("null_rows"))
-        .select(F.lit(r.model).alias("model"), F.lit(r.column).alias("column_name"), "null_rows")
-        for r in NOT_NULL_RULES
-    ]
+    """One row per not-null rule with its NULL row count (0 included).
+
+    Rules on the same model share one aggregate (one scan of the model), whose single
+    result row is then unpivoted into one row per rule.
+    """
+    parts = []
+    for model in dict.fromkeys(r.model for r in NOT_NULL_RULES):
+        columns = [r.column for r in NOT_NULL_RULES if r.model == model]
+        counts = models[model].agg(
+            *[F.count_if(F.col(c).isNull()).alias(f"n{i}") for i, c in enumerate(columns)]
+        )
+        pairs = F.explode(
+            F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"n{i}").alias("null_rows"))
+                      for i, c in enumerate(columns)])
+        )
+        parts.append(counts.select(pairs.alias("p")).select(
+            F.lit(model).alias("model"), "p.column_name", F.col("p.null_rows").cast("long").alias("null_rows")
+        ))
     return _union(parts)
 
 
@@ -117,9 +128,11 @@ def run_rules(models: dict[str, DataFrame]) -> DataFrame:
             F.col("failures").cast("long").alias("failures"),
         )
 
-    parts = []
-    for r in NOT_NULL_RULES:
-        parts.append(summary(models[r.model], r, F.count_if(F.col(r.column).isNull())))
+    parts = [
+        not_null_counts(models).select(
+            "model", "column_name", F.lit("not_null").alias("rule"), F.col("null_rows").alias("failures")
+        )
+    ]
     for r in UNIQUE_RULES:
         parts.append(summary(quality.unique(models[r.model], r.column), r, F.count(F.lit(1))))
     for r in ACCEPTED_RULES:
