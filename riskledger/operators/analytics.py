@@ -218,7 +218,7 @@ def cumulative_claims_per_policy(claims: DataFrame, stg_policies: DataFrame) ->
         ["idd_pol_policy"],
         [F.col("d_claim_date"), F.col("claim_id")],
         {"claim_seq": F.lit(1).cast("long"), "cumulative_amount": F.col("amt_claim").cast(MONEY)},
-        month_start("d_claim_date"),
+        "d_claim_date",
     )
     return scanned.select(
         "claim_id",

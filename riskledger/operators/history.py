@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskledger.config import shared_root
@@ -35,16 +35,26 @@ def versions(policies: DataFrame) -> DataFrame:
     )
 
 
-def _by_version() -> Window:
-    # Versions of one policy are few after de-duplication, so a per-policy window is small.
-    return Window.partitionBy("policy_id").orderBy("policy_version")
+# Versions of one policy are split into buckets of this many version numbers, so even a
+# policy with an enormous number of versions is scanned by many tasks.
+VERSION_BUCKET = 1024
+
+
+def with_next_version(v: DataFrame) -> DataFrame:
+    """Adds ``__next``: the next higher version's row (number, load time, tracked columns).
+
+    A two-level scan (see ``riskledger.operators.sequences``): versions are unique per
+    policy after de-duplication, so ordering by the struct orders by version number.
+    """
+    packed = v.withColumn("__v", F.struct("policy_version", "loaded_at", *TRACKED_COLUMNS)).withColumn(
+        "__vb", F.floor(F.col("policy_version") / F.lit(VERSION_BUCKET)).cast("long")
+    )
+    return next_value(packed, ["policy_id"], ["__v"], "__v", "__vb", "__next").drop("__v", "__vb")
 
 
 def policy_version_changes(policies: DataFrame) -> DataFrame:
     """One row per pair of consecutive versions with the names of the columns that changed."""
-    v = versions(policies)
-    nxt = F.lead(F.struct("policy_version", *TRACKED_COLUMNS)).over(_by_version())
-    pairs = v.withColumn("__next", nxt).where(F.col("__next").isNotNull())
+    pairs = with_next_version(versions(policies)).where(F.col("__next").isNotNull())
     changed = F.filter(
         F.array(*[F.when(~F.col(c).eqNullSafe(F.col(f"__next.{c}")), F.lit(c)) for c in TRACKED_COLUMNS]),
         lambda x: x.isNotNull(),
@@ -60,9 +70,7 @@ def policy_version_changes(policies: DataFrame) -> DataFrame:
 
 def policy_history_scd2(policies: DataFrame) -> DataFrame:
     """One row per policy version with its validity interval and a current flag."""
-    v = versions(policies)
-    valid_to = F.lead("loaded_at").over(_by_version())
-    is_last = F.lead("policy_version").over(_by_version()).isNull()
+    v = with_next_version(versions(policies))
     return v.select(
         "policy_id",
         "policy_version",
@@ -74,8 +82,8 @@ def policy_history_scd2(policies: DataFrame) -> DataFrame:
         "policy_status",
         "written_premium",
         F.col("loaded_at").alias("valid_from"),
-        valid_to.alias("valid_to"),
-        is_last.alias("is_current"),
+        F.col("__next.loaded_at").alias("valid_to"),
+        F.col("__next").isNull().alias("is_current"),
     )
 
 
