@@ -92,9 +92,9 @@ def policy_history_scd2(policies: DataFrame) -> DataFrame:
 GROUP = ["__cust", "__code", "__variant"]
 
 
-def _month(c: Column) -> Column:
-    """Calendar month of a date: a bucket monotone in date order."""
-    return F.trunc(c, "month")
+def _day(c: Column) -> Column:
+    """A date as its own bucket: monotone in date order, fine enough to split a fleet."""
+    return c
 
 
 def renewal_links(stg_policies: DataFrame, max_gap_days: int = 31) -> DataFrame:
@@ -126,7 +126,7 @@ def renewal_links(stg_policies: DataFrame, max_gap_days: int = 31) -> DataFrame:
     # Next start after each start (in (start, id) order), for the consecutive-start links
     # and for a policy whose own start is the first one inside its window.
     starts = p.select(*GROUP, "__id", "__s", "__e", start_key.alias("__sk"))
-    with_next = next_value(starts, GROUP, [F.col("__s"), F.col("__id")], "__sk", _month(F.col("__s")), "__nsk")
+    with_next = next_value(starts, GROUP, [F.col("__s"), F.col("__id")], "__sk", _day(F.col("__s")), "__nsk")
 
     # (1) First start on or after end + 1 (running minimum over the descending date order).
     queries = p.select(*GROUP, "__id", "__e", (F.date_add("__e", 1)).alias("__d"), F.lit(1).alias("__kind"),
@@ -138,7 +138,7 @@ def renewal_links(stg_policies: DataFrame, max_gap_days: int = 31) -> DataFrame:
         GROUP,
         [F.col("__d").desc(), F.col("__kind").asc()],
         {"__first": F.col("__v")},
-        _month(F.col("__d")),
+        _day(F.col("__d")),
         kind="min",
         bucket_descending=True,
     ).where(F.col("__kind") == 1)
@@ -162,7 +162,7 @@ def renewal_links(stg_policies: DataFrame, max_gap_days: int = 31) -> DataFrame:
         GROUP,
         [F.col("__d").asc(), F.col("__kind").asc()],
         {"__last_end": F.col("__v")},
-        _month(F.col("__d")),
+        _day(F.col("__d")),
         kind="max",
     ).where(F.col("__kind") == 1)
     run_links = covered.where(
