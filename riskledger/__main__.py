@@ -20,7 +20,8 @@ from riskledger.plans import jobs, registry
 
 
 def _session() -> SparkSession:
-    return SparkSession.builder.appName("riskledger").getOrCreate()
+    # Batch runs need no web UI; a session that already exists keeps its own settings.
+    return SparkSession.builder.appName("riskledger").config("spark.ui.enabled", "false").getOrCreate()
 
 
 def main(argv: list[str] | None = None) -> int:
