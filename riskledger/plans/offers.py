@@ -26,10 +26,15 @@ def offer_to_policy_conversion(spark: SparkSession, base: str, window_days: int
     return ops.offer_to_policy_conversion(read_raw(spark, base, "offers"), policies, window_days)
 
 
+def offer_premium_spread(spark: SparkSession, base: str) -> DataFrame:
+    return ops.offer_premium_spread(read_raw(spark, base, "offers"))
+
+
 # Queries of this module that take (spark, folder of raw extracts).
 QUERY_NAMES = [
     "offers_with_uniqueness",
     "unique_offer_counts",
     "offer_chains",
     "offer_to_policy_conversion",
+    "offer_premium_spread",
 ]

@@ -59,3 +59,13 @@ SELECT offer_month, product_code, count(*) AS n_offers, count(*) FILTER (WHERE c
        CAST(count(*) FILTER (WHERE converted) AS DOUBLE) / count(*) AS conversion_rate
 FROM judged GROUP BY 1, 2""",
 )
+
+OFFER_PREMIUM_SPREAD_SQL = """
+WITH d AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY offer_id) AS k FROM offers) WHERE k = 1
+           AND customer_id IS NOT NULL AND coverage_hash IS NOT NULL)
+SELECT customer_id, coverage_hash, count(*) AS n_offers, min(premium_offered) AS min_premium,
+       max(premium_offered) AS max_premium, CAST(avg(premium_offered) AS DOUBLE) AS mean_premium,
+       CASE WHEN min(premium_offered) <> 0
+            THEN CAST(max(premium_offered) - min(premium_offered) AS DOUBLE) / CAST(min(premium_offered) AS DOUBLE)
+       END AS relative_spread
+FROM d GROUP BY customer_id, coverage_hash HAVING count(*) >= 2"""
