@@ -30,6 +30,10 @@ def offer_premium_spread(spark: SparkSession, base: str) -> DataFrame:
     return ops.offer_premium_spread(read_raw(spark, base, "offers"))
 
 
+def quote_repricing_by_source(spark: SparkSession, base: str) -> DataFrame:
+    return ops.quote_repricing_by_source(read_raw(spark, base, "offers"))
+
+
 # Queries of this module that take (spark, folder of raw extracts).
 QUERY_NAMES = [
     "offers_with_uniqueness",
@@ -37,4 +41,5 @@ QUERY_NAMES = [
     "offer_chains",
     "offer_to_policy_conversion",
     "offer_premium_spread",
+    "quote_repricing_by_source",
 ]

@@ -69,3 +69,14 @@ SELECT customer_id, coverage_hash, count(*) AS n_offers, min(premium_offered) AS
             THEN CAST(max(premium_offered) - min(premium_offered) AS DOUBLE) / CAST(min(premium_offered) AS DOUBLE)
        END AS relative_spread
 FROM d GROUP BY customer_id, coverage_hash HAVING count(*) >= 2"""
+
+QUOTE_REPRICING_BY_SOURCE_SQL = f"""
+WITH d AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY offer_id) AS k FROM offers) WHERE k = 1
+           AND {_GROUPED}),
+p AS (SELECT *, lag(premium_offered) OVER w AS prev_premium, lag(offer_id) OVER w AS prev_id
+      FROM d WINDOW w AS (PARTITION BY customer_id, coverage_hash ORDER BY offer_datetime, offer_id))
+SELECT sales_source, CAST(date_trunc('month', offer_datetime) AS DATE) AS offer_month,
+       count(*) AS n_repeat_quotes,
+       count(*) FILTER (WHERE premium_offered IS DISTINCT FROM prev_premium) AS n_repriced,
+       CAST(count(*) FILTER (WHERE premium_offered IS DISTINCT FROM prev_premium) AS DOUBLE) / count(*) AS repricing_rate
+FROM p WHERE prev_id IS NOT NULL GROUP BY 1, 2"""
