@@ -283,6 +283,48 @@ def loss_development_triangle(claims: DataFrame) -> DataFrame:
     return cells.withColumn("cumulative_amount", F.sum("incremental_amount").over(w).cast(MONEY))
 
 
+def chain_ladder_ultimates(cells: DataFrame, last_calendar_year: int, max_development_year: int) -> DataFrame:
+    """Chain-ladder projection of ultimate claims and reserves per accident year.
+
+    ``cells`` is the development triangle (``loss_development_triangle``). It is completed
+    with zero cells up to each year's latest observed development year: the latest
+    calendar year seen minus the accident year, capped at the largest development year
+    seen. Volume-weighted factors f_j = sum C(i, j+1) / sum C(i, j) over accident years
+    observed at j+1; a year's ultimate is its latest cumulative amount times the product
+    of the remaining factors (a factor with a zero base counts as 1). Everything runs on
+    the (accident year x development year) table, which the triangle has already reduced.
+    """
+    latest_dev = F.least(F.lit(last_calendar_year) - F.col("accident_year"), F.lit(max_development_year))
+    grid = cells.select("accident_year").distinct().select(
+        "accident_year",
+        latest_dev.alias("latest_dev"),
+        F.explode(F.sequence(F.lit(0), latest_dev)).alias("development_year"),
+    )
+    cells = cells.select("accident_year", "development_year", "incremental_amount")
+    w = Window.partitionBy("accident_year").orderBy("development_year").rowsBetween(Window.unboundedPreceding, 0)
+    cum = grid.join(cells, ["accident_year", "development_year"], "left").withColumn(
+        "cum", F.sum(F.coalesce("incremental_amount", F.lit(0).cast(MONEY))).over(w).cast(MONEY)
+    )
+    a = cum.select("accident_year", F.col("development_year").alias("j"), F.col("cum").alias("__from"))
+    b = cum.select("accident_year", (F.col("development_year") - 1).alias("j"), F.col("cum").alias("__to"))
+    factors = a.join(b, ["accident_year", "j"]).groupBy("j").agg(
+        F.sum("__to").cast("double").alias("__to"), F.sum("__from").cast("double").alias("__from")
+    ).select("j", F.when(F.col("__from") != 0, F.col("__to") / F.col("__from")).otherwise(F.lit(1.0)).alias("f"))
+    tail_w = Window.orderBy(F.col("j").desc()).rowsBetween(Window.unboundedPreceding, 0)
+    tails = factors.select(F.col("j").alias("latest_dev"), F.product("f").over(tail_w).alias("cdf"))
+    latest = cum.where(F.col("development_year") == F.col("latest_dev"))
+    out = latest.join(tails, "latest_dev", "left").withColumn("cdf", F.coalesce("cdf", F.lit(1.0)))
+    ultimate = F.col("cum").cast("double") * F.col("cdf")
+    return out.select(
+        F.col("accident_year").cast("int").alias("accident_year"),
+        F.col("latest_dev").cast("int").alias("latest_development_year"),
+        F.col("cum").alias("reported_amount"),
+        F.col("cdf").alias("development_factor"),
+        ultimate.alias("ultimate_amount"),
+        (ultimate - F.col("cum").cast("double")).alias("reserve"),
+    )
+
+
 def _months_between_starts(first: Column, last: Column) -> Column:
     """First days of every month from ``first``'s month to ``last``'s month (empty if reversed)."""
     a, b = month_start(first), month_start(last)

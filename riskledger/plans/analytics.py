@@ -72,6 +72,16 @@ def loss_development_triangle(spark: SparkSession, base: str) -> DataFrame:
     return analytics.loss_development_triangle(_claims(spark, base))
 
 
+def chain_ladder_ultimates(spark: SparkSession, base: str) -> DataFrame:
+    cells = analytics.loss_development_triangle(_claims(spark, base))
+    # Two scalars of the triangle: the latest calendar year and the longest delay seen.
+    bounds = cells.agg(
+        F.max(F.col("accident_year") + F.col("development_year")), F.max("development_year")
+    ).first()
+    last_calendar_year, max_dev = (bounds[0] or 0), (bounds[1] or 0)
+    return analytics.chain_ladder_ultimates(cells, int(last_calendar_year), int(max_dev))
+
+
 def earned_premium_by_month(spark: SparkSession, base: str, as_of=None) -> DataFrame:
     return analytics.earned_premium_by_month(_policies(spark, base), valuation_date(spark, as_of))
 
@@ -128,4 +138,5 @@ QUERY_NAMES = [
     "customer_360",
     "customer_duplicates",
     "claim_reporting_delay_by_product",
+    "chain_ladder_ultimates",
 ]

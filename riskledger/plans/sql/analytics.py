@@ -245,3 +245,32 @@ SELECT product_code, any_value(n) AS n_claims, avg(CAST(delay AS DOUBLE)) AS mea
        min(delay) FILTER (WHERE rn * 100 >= 90 * n) AS p90_delay_days
 FROM r GROUP BY product_code""",
 )
+
+CHAIN_LADDER_ULTIMATES_SQL = with_ctes(
+    _DISTINCT_CLAIMS,
+    body="""
+, cells AS (
+  SELECT CAST(year(claim_date) AS INTEGER) AS accident_year,
+         CAST(year(loaded_at AT TIME ZONE 'UTC') - year(claim_date) AS INTEGER) AS development_year,
+         sum(claim_amount) AS incremental_amount
+  FROM dclaims WHERE claim_date IS NOT NULL AND claim_amount IS NOT NULL GROUP BY 1, 2),
+b AS (SELECT max(accident_year + development_year) AS last_cal, max(development_year) AS max_dev FROM cells),
+spans AS (SELECT DISTINCT c.accident_year, least(b.last_cal - c.accident_year, b.max_dev) AS latest_dev
+          FROM cells c, b),
+grid AS (SELECT accident_year, latest_dev, unnest(generate_series(0, latest_dev)) AS development_year FROM spans),
+cum AS (SELECT g.accident_year, g.latest_dev, g.development_year,
+               CAST(sum(coalesce(c.incremental_amount, 0)) OVER (PARTITION BY g.accident_year ORDER BY g.development_year)
+                    AS DECIMAL(38,2)) AS cum
+        FROM grid g LEFT JOIN cells c USING (accident_year, development_year)),
+f AS (SELECT a.development_year AS j,
+             CASE WHEN sum(a.cum) <> 0 THEN CAST(sum(n.cum) AS DOUBLE) / CAST(sum(a.cum) AS DOUBLE) ELSE 1.0 END AS f
+      FROM cum a JOIN cum n ON a.accident_year = n.accident_year AND n.development_year = a.development_year + 1
+      GROUP BY a.development_year),
+tails AS (SELECT j AS latest_dev, product(f) OVER (ORDER BY j DESC ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+                 AS cdf FROM f)
+SELECT c.accident_year, CAST(c.latest_dev AS INTEGER) AS latest_development_year, c.cum AS reported_amount,
+       coalesce(t.cdf, 1.0) AS development_factor, CAST(c.cum AS DOUBLE) * coalesce(t.cdf, 1.0) AS ultimate_amount,
+       CAST(c.cum AS DOUBLE) * coalesce(t.cdf, 1.0) - CAST(c.cum AS DOUBLE) AS reserve
+FROM cum c LEFT JOIN tails t ON t.latest_dev = c.latest_dev
+WHERE c.development_year = c.latest_dev""",
+)

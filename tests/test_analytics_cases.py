@@ -124,3 +124,27 @@ def test_renewal_chains_match_all_pairs_union_find(spark):
     stg = staging.stg_policies(spark.createDataFrame(rows, POLICIES))
     got = {(r["idd_pol_policy"], r["chain_id"], r["chain_size"]) for r in history.renewal_chains(spark, stg).collect()}
     assert got == _brute_chains(rows)
+
+
+def test_chain_ladder_matches_a_direct_computation(spark):
+    from riskledger.sources.schemas import CLAIMS
+
+    # Incremental amounts per (accident year, years of delay) for three accident years.
+    triangle = {2020: [100, 50, 10], 2021: [200, 80], 2022: [300]}
+    rows, n = [], 0
+    for year, amounts in triangle.items():
+        for dev, amount in enumerate(amounts):
+            n += 1
+            rows.append((f"C-{n}", "P-1", dt.date(year, 6, 1), Decimal(amount),
+                         dt.datetime(year + dev, 7, 1, tzinfo=dt.timezone.utc)))
+    rows.append(rows[0])  # a repeated delivery counts once
+    cells = analytics.loss_development_triangle(spark.createDataFrame(rows, CLAIMS))
+    got = {r["accident_year"]: r for r in analytics.chain_ladder_ultimates(cells, 2022, 2).collect()}
+    cum = {y: [sum(a[: i + 1]) for i in range(len(a))] for y, a in triangle.items()}
+    f0 = (cum[2020][1] + cum[2021][1]) / (cum[2020][0] + cum[2021][0])
+    f1 = cum[2020][2] / cum[2020][1]
+    want = {2020: cum[2020][2], 2021: cum[2021][1] * f1, 2022: cum[2022][0] * f0 * f1}
+    for year, ultimate in want.items():
+        assert got[year]["ultimate_amount"] == pytest.approx(ultimate, rel=1e-12)
+        assert got[year]["reserve"] == pytest.approx(ultimate - cum[year][-1], rel=1e-9, abs=1e-9)
+    assert got[2022]["latest_development_year"] == 0 and got[2020]["latest_development_year"] == 2
