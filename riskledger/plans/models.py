@@ -61,6 +61,67 @@ def severity_rows(spark: SparkSession, base: str, as_of) -> DataFrame:
     return positive.join(per_policy, "idd_pol_policy", "inner").select(*FACTORS, F.col("amt_claim").alias("y"))
 
 
+def _coefficient_lookup(coefficients: DataFrame, factor: str):
+    """Map from a factor's levels to coefficients (levels without a term get 0: the reference)."""
+    pairs = [
+        (r["term"].split("=", 1)[1], r["coefficient"])
+        for r in coefficients.collect()
+        if r["term"].startswith(f"{factor}=")
+    ]
+    if not pairs:
+        return lambda level: F.lit(0.0)
+    mapping = F.create_map(*[F.lit(x) for pair in pairs for x in pair])
+    return lambda level: F.coalesce(mapping[level], F.lit(0.0))
+
+
+def _intercept(coefficients: DataFrame) -> float:
+    return next(r["coefficient"] for r in coefficients.collect() if r["term"] == "intercept")
+
+
+def premium_adequacy_by_segment(spark: SparkSession, base: str, as_of=None, penalty: float = 0.001) -> DataFrame:
+    """Earned premium against the losses the rating models expect, per customer segment and product code.
+
+    Both models are fitted as in ``claim_frequency_glm`` and ``claim_severity_glm``; each
+    policy's expected loss is its expected claim count (exposure x frequency) times the
+    expected severity of its cell. Coefficient tables have one row per factor level and
+    are applied as literal maps inside Spark expressions.
+    """
+    as_of = valuation_date(spark, as_of)
+    freq = glm.poisson_glm(spark, frequency_rows(spark, base, as_of), FACTORS, "y", "exposure", penalty)
+    sev = glm.gamma_glm(spark, severity_rows(spark, base, as_of), FACTORS, "y", penalty)
+    f_prod, f_age = _coefficient_lookup(freq, "product"), _coefficient_lookup(freq, "age_group")
+    s_prod, s_age = _coefficient_lookup(sev, "product"), _coefficient_lookup(sev, "age_group")
+    f0, s0 = _intercept(freq), _intercept(sev)
+
+    policies, per_policy = _factors(spark, base, as_of)
+    customers = staging.stg_customers(read_raw(spark, base, "customers")).select("idd_cus_customer", "segment")
+    fct = facts.fct_policy_premium(policies, as_of).where(
+        (F.col("cov_days_total") > 0) & (F.col("cov_days_elapsed") > 0)
+    )
+    rows = (
+        fct.join(per_policy, "idd_pol_policy", "inner")
+        .join(policies.select("idd_pol_policy", "product_code"), "idd_pol_policy", "inner")
+        .join(customers, "idd_cus_customer", "left")
+    )
+    exposure = F.col("cov_days_elapsed") / F.lit(365.25)
+    frequency = F.exp(F.lit(f0) + f_prod(F.col("product")) + f_age(F.col("age_group")))
+    severity = F.exp(F.lit(s0) + s_prod(F.col("product")) + s_age(F.col("age_group")))
+    scored = rows.select(
+        F.coalesce("segment", F.lit(MISSING_CUSTOMER)).alias("segment"),
+        "product_code",
+        F.col("amt_earned_premium").cast("decimal(18,2)").alias("earned"),
+        (exposure * frequency * severity).alias("expected_loss"),
+    )
+    return scored.groupBy("segment", "product_code").agg(
+        F.count(F.lit(1)).alias("n_policies"),
+        F.sum("earned").cast("decimal(38,2)").alias("earned_premium"),
+        F.sum("expected_loss").alias("expected_loss"),
+    ).withColumn(
+        "adequacy_ratio",
+        F.when(F.col("expected_loss") > 0, F.col("earned_premium").cast("double") / F.col("expected_loss")),
+    )
+
+
 def claim_frequency_glm(spark: SparkSession, base: str, as_of=None, penalty: float = 0.001) -> DataFrame:
     rows = frequency_rows(spark, base, valuation_date(spark, as_of))
     return glm.poisson_glm(spark, rows, FACTORS, "y", "exposure", penalty)
@@ -75,4 +136,5 @@ def claim_severity_glm(spark: SparkSession, base: str, as_of=None, penalty: floa
 QUERY_NAMES = [
     "claim_frequency_glm",
     "claim_severity_glm",
+    "premium_adequacy_by_segment",
 ]

@@ -148,3 +148,21 @@ def test_chain_ladder_matches_a_direct_computation(spark):
         assert got[year]["ultimate_amount"] == pytest.approx(ultimate, rel=1e-12)
         assert got[year]["reserve"] == pytest.approx(ultimate - cum[year][-1], rel=1e-9, abs=1e-9)
     assert got[2022]["latest_development_year"] == 0 and got[2020]["latest_development_year"] == 2
+
+
+def test_premium_adequacy_scores_every_policy_with_both_models(spark, sf0001):
+    from riskledger.plans import models
+
+    as_of = dt.date(2025, 6, 30)
+    out = models.premium_adequacy_by_segment(spark, sf0001, as_of=as_of)
+    freq = {r["term"]: r["coefficient"] for r in models.claim_frequency_glm(spark, sf0001, as_of=as_of).collect()}
+    sev = {r["term"]: r["coefficient"] for r in models.claim_severity_glm(spark, sf0001, as_of=as_of).collect()}
+    rows = models.frequency_rows(spark, sf0001, as_of).collect()
+
+    def eta(coef, r):
+        return coef["intercept"] + coef.get(f"product={r['product']}", 0.0) + coef.get(f"age_group={r['age_group']}", 0.0)
+
+    expected = sum(r["exposure"] * math.exp(eta(freq, r)) * math.exp(eta(sev, r)) for r in rows)
+    totals = out.agg({"expected_loss": "sum", "n_policies": "sum"}).first()
+    assert totals["sum(n_policies)"] == len(rows)
+    assert totals["sum(expected_loss)"] == pytest.approx(expected, rel=1e-9)
