@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskledger.config import shared_root
+from riskledger.functions.expressions import as_date, month_start
 from riskledger.operators.sequences import next_value, running_extreme
 from riskledger.operators.staging import latest_version
 
@@ -97,17 +98,9 @@ def _day(c: Column) -> Column:
     return c
 
 
-def renewal_links(stg_policies: DataFrame, max_gap_days: int = 31) -> DataFrame:
-    """A sparse set of (src, dst) links with the same connected components as renewals.
-
-    Policy B renews A when they share customer and product and B starts 1 to
-    ``max_gap_days`` days after A ends. The starts inside A's window form one run in
-    start order, so instead of emitting every (A, B) pair (quadratic for a fleet that
-    renews many policies at once) it suffices to link A to the first start in its window
-    and to link consecutive starts whenever some policy's window covers both. All
-    look-ups are running minima/maxima over date-ordered streams per (customer, product).
-    """
-    p = stg_policies.where(
+def _renewal_policies(stg_policies: DataFrame) -> DataFrame:
+    """Current policies that can take part in a renewal: customer, product and both dates set."""
+    return stg_policies.where(
         F.col("idd_cus_customer").isNotNull()
         & F.col("product_code").isNotNull()
         & F.col("product_variant").isNotNull()
@@ -121,16 +114,19 @@ def renewal_links(stg_policies: DataFrame, max_gap_days: int = 31) -> DataFrame:
         F.col("d_cov_start").alias("__s"),
         F.col("d_cov_end").alias("__e"),
     )
-    start_key = F.struct(F.col("__s").alias("s"), F.col("__id").alias("id"))
 
-    # Next start after each start (in (start, id) order), for the consecutive-start links
-    # and for a policy whose own start is the first one inside its window.
-    starts = p.select(*GROUP, "__id", "__s", "__e", start_key.alias("__sk"))
-    with_next = next_value(starts, GROUP, [F.col("__s"), F.col("__id")], "__sk", _day(F.col("__s")), "__nsk")
 
-    # (1) First start on or after end + 1 (running minimum over the descending date order).
+def _first_renewals(p: DataFrame, with_next: DataFrame, max_gap_days: int) -> DataFrame:
+    """(src, dst): each policy and the first other policy starting inside its renewal window.
+
+    The first start on or after end + 1 comes from a running minimum over the descending
+    date order of merged end and start events; when that start is the policy's own
+    (an inverted term), the next start after it is taken instead.
+    """
+    start_key = F.struct(F.col("__s").alias("s"), F.col("__id").alias("id"))
+    starts_type = with_next.schema["__sk"].dataType
     queries = p.select(*GROUP, "__id", "__e", (F.date_add("__e", 1)).alias("__d"), F.lit(1).alias("__kind"),
-                       F.lit(None).cast(starts.schema["__sk"].dataType).alias("__v"))
+                       F.lit(None).cast(starts_type).alias("__v"))
     events = p.select(*GROUP, F.col("__id"), F.col("__e"), F.col("__s").alias("__d"), F.lit(0).alias("__kind"),
                       start_key.alias("__v"))
     firsts = running_extreme(
@@ -148,6 +144,28 @@ def renewal_links(stg_policies: DataFrame, max_gap_days: int = 31) -> DataFrame:
     first_links = firsts.select(F.col("__id").alias("src"), candidate.alias("__c"), "__e").where(
         F.col("__c").isNotNull() & (F.col("__c.s") <= F.date_add("__e", max_gap_days))
     ).select("src", F.col("__c.id").alias("dst"))
+    return first_links
+
+
+def renewal_links(stg_policies: DataFrame, max_gap_days: int = 31) -> DataFrame:
+    """A sparse set of (src, dst) links with the same connected components as renewals.
+
+    Policy B renews A when they share customer and product and B starts 1 to
+    ``max_gap_days`` days after A ends. The starts inside A's window form one run in
+    start order, so instead of emitting every (A, B) pair (quadratic for a fleet that
+    renews many policies at once) it suffices to link A to the first start in its window
+    and to link consecutive starts whenever some policy's window covers both. All
+    look-ups are running minima/maxima over date-ordered streams per (customer, product).
+    """
+    p = _renewal_policies(stg_policies)
+    start_key = F.struct(F.col("__s").alias("s"), F.col("__id").alias("id"))
+    # Next start after each start (in (start, id) order), for the consecutive-start links
+    # and for a policy whose own start is the first one inside its window.
+    starts = p.select(*GROUP, "__id", "__s", "__e", start_key.alias("__sk"))
+    with_next = next_value(starts, GROUP, [F.col("__s"), F.col("__id")], "__sk", _day(F.col("__s")), "__nsk")
+
+    # (1) Each policy linked to the first start inside its window.
+    first_links = _first_renewals(p, with_next, max_gap_days)
 
     # (2) Consecutive starts s_i, s_j are covered by one window when the latest end on or
     # before s_i - 1 is at least s_j - max_gap_days.
@@ -211,3 +229,27 @@ def renewal_chains(spark: SparkSession, stg_policies: DataFrame, max_gap_days: i
         F.col("node").alias("idd_pol_policy"), F.col("label").alias("chain_id"), "chain_size"
     )
 
+
+
+def retention(stg_policies: DataFrame, as_of, max_gap_days: int = 31) -> DataFrame:
+    """Share of expiring policies renewed, per sales channel, product code and expiry month.
+
+    A policy expires in the month of its end date and counts once its renewal window has
+    closed (end + ``max_gap_days`` on or before ``as_of``); it is renewed when another
+    policy of the same customer, code and variant starts inside that window, the same
+    link ``renewal_chains`` uses.
+    """
+    p = _renewal_policies(stg_policies)
+    start_key = F.struct(F.col("__s").alias("s"), F.col("__id").alias("id"))
+    starts = p.select(*GROUP, "__id", "__s", "__e", start_key.alias("__sk"))
+    with_next = next_value(starts, GROUP, [F.col("__s"), F.col("__id")], "__sk", _day(F.col("__s")), "__nsk")
+    renewed = _first_renewals(p, with_next, max_gap_days).select(F.col("src").alias("idd_pol_policy")).distinct()
+    closed = stg_policies.where(
+        F.col("d_cov_end").isNotNull() & (F.date_add("d_cov_end", max_gap_days) <= as_date(as_of))
+    ).select("idd_pol_policy", "sales_channel", "product_code", month_start("d_cov_end").alias("expiry_month"))
+    flagged = closed.join(renewed.withColumn("__renewed", F.lit(1)), "idd_pol_policy", "left")
+    return (
+        flagged.groupBy("sales_channel", "product_code", "expiry_month")
+        .agg(F.count(F.lit(1)).alias("n_expiring"), F.count("__renewed").alias("n_renewed"))
+        .withColumn("retention_rate", F.col("n_renewed").cast("double") / F.col("n_expiring").cast("double"))
+    )

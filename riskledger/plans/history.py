@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskledger.config import valuation_date
 from riskledger.operators import history, staging
 from riskledger.sources.raw import read_raw
 
@@ -21,9 +22,15 @@ def renewal_chains(spark: SparkSession, base: str, max_gap_days: int = 31) -> Da
     return history.renewal_chains(spark, current, max_gap_days)
 
 
+def retention_by_channel(spark: SparkSession, base: str, as_of=None, max_gap_days: int = 31) -> DataFrame:
+    current = staging.stg_policies(read_raw(spark, base, "policies"))
+    return history.retention(current, valuation_date(spark, as_of), max_gap_days)
+
+
 # Queries of this module that take (spark, folder of raw extracts).
 QUERY_NAMES = [
     "policy_version_changes",
     "policy_history_scd2",
     "renewal_chains",
+    "retention_by_channel",
 ]

@@ -166,3 +166,28 @@ def test_premium_adequacy_scores_every_policy_with_both_models(spark, sf0001):
     totals = out.agg({"expected_loss": "sum", "n_policies": "sum"}).first()
     assert totals["sum(n_policies)"] == len(rows)
     assert totals["sum(expected_loss)"] == pytest.approx(expected, rel=1e-9)
+
+
+def test_retention_counts_policies_with_a_renewal_in_their_window(spark):
+    rnd = random.Random(9)
+    base = dt.date(2022, 1, 1)
+    rows = []
+    for i in range(80):
+        customer = rnd.randint(1, 6)
+        start = base + dt.timedelta(days=rnd.randint(0, 700))
+        rows.append(_policy(f"P-{i:03d}", customer, start, start + dt.timedelta(days=rnd.choice([30, 90, 364, -3])),
+                            variant=rnd.choice(["HomeBasic", "HomePlus"])))
+    as_of = dt.date(2024, 1, 31)
+    stg = staging.stg_policies(spark.createDataFrame(rows, POLICIES))
+    got = {(r["product_code"], r["expiry_month"]): (r["n_expiring"], r["n_renewed"])
+           for r in history.retention(stg, as_of).collect()}
+    want = {}
+    for a in rows:
+        if a[5] + dt.timedelta(days=31) > as_of:
+            continue
+        renewed = any(b[0] != a[0] and b[1:4] == a[1:4] and a[5] + dt.timedelta(days=1) <= b[4] <= a[5] + dt.timedelta(days=31)
+                      for b in rows)
+        key = (a[2], a[5].replace(day=1))
+        n, r = want.get(key, (0, 0))
+        want[key] = (n + 1, r + int(renewed))
+    assert got == want
