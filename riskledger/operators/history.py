@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskledger.config import shared_root
 from riskledger.functions.expressions import as_date, month_start
+from riskledger.operators.components import connected_components
 from riskledger.operators.sequences import next_value, running_extreme
 from riskledger.operators.staging import latest_version
 
@@ -189,38 +189,6 @@ def renewal_links(stg_policies: DataFrame, max_gap_days: int = 31) -> DataFrame:
     return first_links.unionByName(run_links).where(F.col("src") != F.col("dst"))
 
 
-def connected_components(spark: SparkSession, links: DataFrame, max_rounds: int = 64) -> DataFrame:
-    """Label every linked node with the smallest node id of its component.
-
-    Min-label propagation over both link directions plus pointer jumping (a node adopts
-    its label's label), so a path of length L settles in O(log L) rounds. Each round's
-    labels are checkpointed to the shared checkpoint folder to keep lineage short and
-    survive executor loss; the loop only reads one count per round.
-    """
-    shared_root(spark)
-    edges = links.select("src", "dst").unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    edges = edges.distinct().checkpoint()
-    labels = edges.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node")).checkpoint()
-    for _ in range(max_rounds):
-        offered = edges.join(labels.withColumnRenamed("node", "src"), "src").groupBy(
-            F.col("dst").alias("node")
-        ).agg(F.min("label").alias("__offer"))
-        step = labels.join(offered, "node", "left").select(
-            "node", F.least("label", F.coalesce("__offer", "label")).alias("label"), F.col("label").alias("__old")
-        )
-        hop = step.select(F.col("node").alias("__via"), F.col("label").alias("__hop"))
-        new_label = F.least("label", F.coalesce("__hop", "label"))
-        # The change flag travels with the checkpointed labels, so convergence is read
-        # from the checkpoint without joining the old labels again.
-        jumped = step.join(hop, step["label"] == hop["__via"], "left").select(
-            "node", new_label.alias("label"), (new_label != F.col("__old")).alias("__changed")
-        ).checkpoint()
-        labels = jumped.select("node", "label")
-        if jumped.where(F.col("__changed")).limit(1).count() == 0:
-            break
-    return labels
-
-
 def renewal_chains(spark: SparkSession, stg_policies: DataFrame, max_gap_days: int = 31) -> DataFrame:
     """Policies in renewal chains of two or more, with chain id (smallest id) and size."""
     labels = connected_components(spark, renewal_links(stg_policies, max_gap_days))
