@@ -62,7 +62,7 @@ def find_licences(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """
     known = known_licences(docs.sparkSession) if known is None else known
     # Never NULL, so that Spark adds no filter that computes the digests a second time.
-    digest = lambda text: F.coalesce(let(canonical(text), lambda words: F.when(F.length(words) > 0, F.sha2(words, 256)), F.lit(""))
+    digest = lambda text: F.coalesce(let(canonical(text), lambda words: F.when(F.length(words) > 0, F.sha2(words, 256))), F.lit(""))
     digests = known.select("licence", digest(F.col("text")).alias("digest")).where("length(digest) > 0").distinct()
     if digests.limit(MAX_BROADCAST + 1).count() <= MAX_BROADCAST:
         digests = F.broadcast(digests)
