@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskledger.llm.texts import saved
+
 MARK = 20
 CHUNK = 1 << 20
 
@@ -129,8 +131,8 @@ class _Seen:
     def __init__(self, length: int):
         self.length, self.mark, self.doc = length, None, None
 
-    def repeated(self, mark: int, place: int, context: bytes, doc) -> list[int]:
-        """Which windows of the context an earlier document holds, by offset."""
+    def repeated(self, mark: int, place: int, context: bytes, doc) -> list[list[int]]:
+        """Runs (offset, count) of the context's windows that an earlier document holds."""
         if mark != self.mark:
             self.mark, self.doc, self.windows, self.contexts, self.own = mark, doc, set(), set(), {}
         elif doc != self.doc:
@@ -138,20 +140,34 @@ class _Seen:
                 self.contexts.add((other, at))
                 self.windows.update((i - at, other[i : i + self.length]) for i in range(len(other) - self.length + 1))
             self.doc, self.own = doc, {}
-        count = range(len(context) - self.length + 1)
+        count = len(context) - self.length + 1
         if (context, place) in self.contexts:
-            return list(count)
+            return [[0, count]]
         self.own[context, place] = None
-        return [i for i in count if (i - place, context[i : i + self.length]) in self.windows] if self.windows else []
+        runs: list[list[int]] = []
+        for i in range(count) if self.windows else ():
+            if (i - place, context[i : i + self.length]) in self.windows:
+                if runs and sum(runs[-1]) == i:
+                    runs[-1][1] += 1
+                else:
+                    runs.append([i, 1])
+        return runs
+
+
+def first_texts(docs: DataFrame) -> DataFrame:
+    """The smallest doc_id of each distinct text."""
+    return docs.groupBy(F.unhex(F.sha2("data", 256)).alias("digest")).agg(F.min("doc_id").alias("doc_id")).select("doc_id")
 
 
-def repeated_strings(docs: DataFrame, length: int) -> DataFrame:
+def repeated_strings(docs: DataFrame, firsts: DataFrame, length: int) -> DataFrame:
     """doc_id and ``runs``: starts and lengths of runs of windows that earlier documents hold.
 
-    ``docs`` has columns doc_id and data (binary).
+    ``docs`` has columns doc_id and data (binary). Only the documents of ``firsts`` are looked
+    at: whatever a later copy of a text holds, an earlier document holds too.
     """
     ids = docs.schema["doc_id"].dataType.simpleString()
-    joined = docs.join(_repeated_marks(_marked(docs, length)), "doc_id").select("doc_id", "data", "nths")
+    distinct = docs.join(firsts, "doc_id", "left_semi")
+    joined = docs.join(_repeated_marks(_marked(distinct, length)), "doc_id").select("doc_id", "data", "nths")
     contexts = _contexts(joined, length)
 
     def run(batches: Iterator[pa.RecordBatch]):
@@ -160,16 +176,10 @@ def repeated_strings(docs: DataFrame, length: int) -> DataFrame:
             rows, starts, counts = [], [], []
             columns = [batch.column(k).to_pylist() for k in range(5)]
             for row, (mark, place, context, doc, start) in enumerate(zip(*columns)):
-                first = last = None
-                for i in seen.repeated(mark, place, context, doc):
-                    if last is not None and i == last + 1:
-                        last = i
-                        continue
-                    if first is not None:
-                        rows.append(row), starts.append(start + first), counts.append(last - first + 1)
-                    first = last = i
-                if first is not None:
-                    rows.append(row), starts.append(start + first), counts.append(last - first + 1)
+                for offset, count in seen.repeated(mark, place, context, doc):
+                    rows.append(row)
+                    starts.append(start + offset)
+                    counts.append(count)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(3).take(pa.array(rows, pa.int64())), pa.array(starts, pa.int64()), pa.array(counts, pa.int64())],
                 names=["doc_id", "start", "n"])
@@ -201,15 +211,23 @@ def remove_repeated_strings(docs: DataFrame, length: int = 50) -> DataFrame:
         raise ValueError(f"length must be at least {2 * MARK}")
     texts = docs.where("doc_id IS NOT NULL").select(
         "doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("data"))
-    joined = texts.join(repeated_strings(texts, length), "doc_id", "left").select("doc_id", "data", "runs")
+    firsts = saved(first_texts(texts))
+    joined = (
+        texts.join(repeated_strings(texts, firsts, length), "doc_id", "left")
+        .join(firsts.withColumn("is_first", F.lit(True)), "doc_id", "left")
+        .select("doc_id", "data", "runs", "is_first")
+    )
     ids = docs.schema["doc_id"].dataType.simpleString()
     spans_type = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
     def cut(batches):
         for batch in batches:
             sizes, spans, kept = [], [], []
-            for data, runs in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
-                gone = _removed(len(data), runs or [], length)
+            for data, runs, is_first in zip(*(batch.column(k).to_pylist() for k in (1, 2, 3))):
+                if is_first or len(data) < length:
+                    gone = _removed(len(data), runs or [], length)
+                else:
+                    gone = [(0, len(data))]
                 edges = [0, *(x for span in gone for x in span), len(data)]
                 sizes.append(len(data))
                 spans.append([{"start": a, "end": b} for a, b in gone])
