@@ -63,9 +63,6 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh, unique folder under the shared root for one run of one job."""
+    """A fresh, unique path under the shared root for one run of one job; Spark creates it."""
     root = shared_root(spark)
-    path = os.path.join(root, "riskledger", f"{purpose}-{uuid.uuid4().hex[:12]}")
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    return os.path.join(root, "riskledger", f"{purpose}-{uuid.uuid4().hex[:12]}")

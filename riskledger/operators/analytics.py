@@ -68,7 +68,9 @@ def _asinh_bucket(value: Column) -> Column:
     Money is in cents, so a bucket spans at most about 1.6% of its magnitude in distinct
     values, whatever the distribution of amounts.
     """
-    return F.floor(F.asinh(value.cast("double")) * F.lit(64.0)).cast("long")
+    x = value.cast("double")
+    # asinh of a large negative number loses its precision, so the sign is put back after.
+    return F.floor(F.signum(x) * F.asinh(F.abs(x)) * F.lit(64.0)).cast("long")
 
 
 def exact_quantiles(df: DataFrame, group: str, value: str, qs: dict[str, float]) -> DataFrame:
@@ -294,11 +296,15 @@ def chain_ladder_ultimates(cells: DataFrame, last_calendar_year: int, max_develo
     of the remaining factors (a factor with a zero base counts as 1). Everything runs on
     the (accident year x development year) table, which the triangle has already reduced.
     """
-    latest_dev = F.least(F.lit(last_calendar_year) - F.col("accident_year"), F.lit(max_development_year))
-    grid = cells.select("accident_year").distinct().select(
+    # Claims dated after the year they were loaded in have negative development years.
+    first_dev = F.least(F.col("first_dev"), F.lit(0))
+    latest_dev = F.greatest(
+        F.least(F.lit(last_calendar_year) - F.col("accident_year"), F.lit(max_development_year)), F.col("first_dev")
+    )
+    grid = cells.groupBy("accident_year").agg(F.min("development_year").alias("first_dev")).select(
         "accident_year",
         latest_dev.alias("latest_dev"),
-        F.explode(F.sequence(F.lit(0), latest_dev)).alias("development_year"),
+        F.explode(F.sequence(F.least(first_dev, latest_dev), latest_dev)).alias("development_year"),
     )
     cells = cells.select("accident_year", "development_year", "incremental_amount")
     w = Window.partitionBy("accident_year").orderBy("development_year").rowsBetween(Window.unboundedPreceding, 0)

@@ -40,19 +40,18 @@ stg_claims AS (
   SELECT claim_id, policy_id AS idd_pol_policy, claim_date AS d_claim_date, claim_amount AS amt_claim
   FROM claims)"""
 
+# Age bands as closed ranges of calendar-year ages.
 DIM_CUSTOMERS = STG_CUSTOMERS + f""",
+age_bands(low, high, label) AS (
+  VALUES (-9999, 17, '00-17'), (18, 24, '18-24'), (25, 34, '25-34'), (35, 44, '35-44'), (45, 54, '45-54'),
+         (55, 64, '55-64'), (65, 9999, '65+')),
+ages AS (
+  SELECT idd_cus_customer AS of_customer, CAST(date_part('year', {AS_OF}) - date_part('year', d_birth_date) AS BIGINT) AS age
+  FROM stg_customers),
 dim_customers AS (
   SELECT idd_cus_customer, first_name, last_name, gender, city, segment, d_created, country, d_birth_date,
-         CAST(year({AS_OF}) - year(d_birth_date) AS BIGINT) AS age_years,
-         CASE WHEN d_birth_date IS NULL THEN 'Unknown'
-              WHEN year({AS_OF}) - year(d_birth_date) < 18 THEN '00-17'
-              WHEN year({AS_OF}) - year(d_birth_date) < 25 THEN '18-24'
-              WHEN year({AS_OF}) - year(d_birth_date) < 35 THEN '25-34'
-              WHEN year({AS_OF}) - year(d_birth_date) < 45 THEN '35-44'
-              WHEN year({AS_OF}) - year(d_birth_date) < 55 THEN '45-54'
-              WHEN year({AS_OF}) - year(d_birth_date) < 65 THEN '55-64'
-              ELSE '65+' END AS age_group
-  FROM stg_customers)"""
+         age AS age_years, ifnull((SELECT label FROM age_bands WHERE age BETWEEN low AND high), 'Unknown') AS age_group
+  FROM stg_customers JOIN ages ON of_customer = idd_cus_customer)"""
 
 DIM_PRODUCTS = """
 dim_products AS (
@@ -60,28 +59,26 @@ dim_products AS (
          product_code, product_variant
   FROM (SELECT DISTINCT product_code, product_variant FROM stg_policies))"""
 
+# Product key of each current policy; a policy without variant has none. Days are counted from
+# the part of the term that lies on or before the valuation date.
 FCT_POLICY_PREMIUM = DIM_PRODUCTS + f""",
-fct_days AS (
-  SELECT p.idd_pol_policy, p.idd_cus_customer, d.idd_prd_product, p.d_cov_start, p.d_cov_end,
-         p.amt_written_premium,
-         CASE WHEN date_diff('day', p.d_cov_start, p.d_cov_end) + 1 <> 0
-              THEN CAST(date_diff('day', p.d_cov_start, p.d_cov_end) + 1 AS DOUBLE) END AS cov_days_total,
-         CAST(CASE WHEN {AS_OF} < p.d_cov_start THEN 0
-                   WHEN {AS_OF} >= p.d_cov_end THEN date_diff('day', p.d_cov_start, p.d_cov_end) + 1
-                   ELSE date_diff('day', p.d_cov_start, {AS_OF}) + 1 END AS BIGINT) AS cov_days_elapsed
-  FROM stg_policies p
-  LEFT JOIN dim_products d ON p.product_code = d.product_code AND p.product_variant = d.product_variant),
+keyed AS (
+  SELECT *, if(product_variant IS NULL, NULL, md5(product_code || '|' || product_variant)) AS idd_prd_product,
+         d_cov_end - d_cov_start + 1 AS term_days,
+         if(d_cov_start > {AS_OF}, 0, least(d_cov_end, {AS_OF}) - d_cov_start + 1) AS past_days
+  FROM stg_policies),
 fct_policy_premium AS (
-  SELECT *, round(CAST(amt_written_premium * cov_days_elapsed AS DOUBLE) / cov_days_total * 100) / 100 + 0.0
-            AS amt_earned_premium
-  FROM fct_days)"""
+  SELECT idd_pol_policy, idd_cus_customer, idd_prd_product, d_cov_start, d_cov_end, amt_written_premium,
+         CAST(nullif(term_days, 0) AS DOUBLE) AS cov_days_total, CAST(past_days AS BIGINT) AS cov_days_elapsed,
+         round(CAST(amt_written_premium * past_days AS DOUBLE) / nullif(term_days, 0) * 100) / 100 + 0.0
+           AS amt_earned_premium
+  FROM keyed)"""
 
 FACT_CLAIMS = """
 fact_claims AS (
-  SELECT c.claim_id, c.idd_pol_policy, p.idd_cus_customer, d.idd_prd_product, c.d_claim_date, c.amt_claim
-  FROM stg_claims c
-  LEFT JOIN stg_policies p ON c.idd_pol_policy = p.idd_pol_policy
-  LEFT JOIN dim_products d ON p.product_code = d.product_code AND p.product_variant = d.product_variant)"""
+  SELECT claim_id, idd_pol_policy, keyed.idd_cus_customer, keyed.idd_prd_product,
+         d_claim_date, amt_claim
+  FROM stg_claims LEFT JOIN keyed USING (idd_pol_policy))"""
 
 # Staged models, both facts and both dimensions.
 STAR = "WITH " + ",".join([STG_POLICIES, STG_CLAIMS, DIM_CUSTOMERS, FCT_POLICY_PREMIUM, FACT_CLAIMS])

@@ -44,32 +44,6 @@ SELECT idd_prd_product, sum(CAST(amt_earned_premium AS DECIMAL(18,2))) AS amt_to
        sum(amt_written_premium) AS amt_total_written_premium, count(*) AS n_policies
 FROM fct_policy_premium GROUP BY idd_prd_product"""
 )
-MART_CLAIM_RATIO_BY_PRODUCT_SQL = with_star(
-    """
-, cl AS (SELECT idd_prd_product, sum(amt_claim) AS s FROM fact_claims GROUP BY 1),
-pr AS (SELECT idd_prd_product, sum(CAST(amt_earned_premium AS DECIMAL(18,2))) AS e, sum(amt_written_premium) AS w
-       FROM fct_policy_premium GROUP BY 1)
-SELECT d.idd_prd_product, d.product_code, d.product_variant,
-       CAST(coalesce(cl.s, 0) AS DECIMAL(38,2)) AS amt_total_claims,
-       CAST(coalesce(pr.e, 0) AS DECIMAL(38,2)) AS amt_total_earned_premium,
-       CAST(coalesce(pr.w, 0) AS DECIMAL(38,2)) AS amt_total_written_premium,
-       CASE WHEN cl.s IS NOT NULL AND coalesce(pr.e, 0) <> 0
-            THEN round(CAST(cl.s AS DOUBLE) / CAST(pr.e AS DOUBLE) * 10000) / 10000 END AS claim_ratio
-FROM dim_products d LEFT JOIN cl ON d.idd_prd_product = cl.idd_prd_product
-LEFT JOIN pr ON d.idd_prd_product = pr.idd_prd_product"""
-)
-MART_AVG_BY_AGE_GROUP_SQL = with_star(
-    """
-, p AS (SELECT f.idd_pol_policy, f.amt_written_premium, dc.age_group
-        FROM fct_policy_premium f LEFT JOIN dim_customers dc ON f.idd_cus_customer = dc.idd_cus_customer),
-c AS (SELECT fc.idd_pol_policy, fc.amt_claim, dc.age_group
-      FROM fact_claims fc LEFT JOIN dim_customers dc ON fc.idd_cus_customer = dc.idd_cus_customer)
-SELECT coalesce(p.age_group, c.age_group) AS age_group,
-       CAST(avg(p.amt_written_premium) AS DOUBLE) AS avg_premium_per_policy,
-       CAST(avg(c.amt_claim) AS DOUBLE) AS avg_claim_per_claim
-FROM p FULL OUTER JOIN c ON p.idd_pol_policy = c.idd_pol_policy
-GROUP BY 1 ORDER BY 1 NULLS LAST"""
-)
 MART_AVG_BY_AGE_GROUP_PER_POLICY_SQL = with_star(
     """
 , p AS (SELECT dc.age_group, CAST(avg(f.amt_written_premium) AS DOUBLE) AS avg_premium_per_policy

@@ -83,6 +83,7 @@ def parse_claim_feed(lines: DataFrame) -> ParsedFeed:
         .when(F.coalesce(F.length(policy_id), F.lit(0)) == 0, F.lit("missing_policy_id"))
         .when(~F.coalesce(claim_date.rlike(DATE_PATTERN), F.lit(False)) | real_date.isNull(), F.lit("bad_date"))
         .when(~F.coalesce(claim_amount.rlike(AMOUNT_PATTERN), F.lit(False)), F.lit("bad_amount"))
+        .when(claim_amount.try_cast("decimal(18,2)").isNull(), F.lit("bad_amount"))
     )
     judged = joined.select(
         "line_id",
@@ -100,7 +101,7 @@ def parse_claim_feed(lines: DataFrame) -> ParsedFeed:
         "claim_id",
         "policy_id",
         "claim_date",
-        F.col("__amount_text").cast("decimal(18,2)").alias("claim_amount"),
+        F.col("__amount_text").try_cast("decimal(18,2)").alias("claim_amount"),
         "file_name",
         "line_no",
         "received_at",

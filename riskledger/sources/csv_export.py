@@ -27,6 +27,7 @@ CSV_OPTIONS = {
     "timestampFormat": TIMESTAMP_TZ_FORMAT,
     "timestampNTZFormat": TIMESTAMP_FORMAT,
     "encoding": "UTF-8",
+    "multiLine": "true",  # text values may hold line breaks
 }
 
 

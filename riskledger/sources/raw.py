@@ -49,6 +49,7 @@ def read_raw(spark: SparkSession, base: str, entity: str, fmt: str = "parquet")
             spark.read.option("header", True)
             .option("inferSchema", False)
             .option("escape", '"')
+            .option("multiLine", True)
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)
             .option("nullValue", "")

@@ -191,3 +191,13 @@ def test_retention_counts_policies_with_a_renewal_in_their_window(spark):
         n, r = want.get(key, (0, 0))
         want[key] = (n + 1, r + int(renewed))
     assert got == want
+
+
+def test_exact_quantiles_of_large_negative_amounts(spark):
+    from riskledger.operators.analytics import exact_quantiles
+
+    amounts = [-30_000_000 - 333 * i for i in range(3001)] + [-100_000_000_000]
+    rows = spark.createDataFrame([("A", float(x)) for x in amounts], "code string, x double").selectExpr(
+        "code", "cast(x as decimal(18,2)) x")
+    got = exact_quantiles(rows, "code", "x", {"p50": 0.5}).first()
+    assert int(got["p50"]) == sorted(amounts)[1500]

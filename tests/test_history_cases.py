@@ -39,3 +39,15 @@ def test_history_spanning_version_buckets_matches_window(spark):
     # Version 1024 arrived twice; the later load (premium 9.00) is kept.
     assert changes[(1023, 1024)] == (["written_premium"], Decimal("-1014.00"))
     assert changes[(1, 2)] == (["written_premium"], Decimal("1.00"))
+
+
+def test_a_long_chain_with_shuffled_ids_is_one_component(spark):
+    import random
+
+    from riskledger.operators.components import connected_components
+
+    ids = list(range(1000))
+    random.Random(7).shuffle(ids)
+    links = spark.createDataFrame([*zip(ids, ids[1:]), (2000, 2001), (5000, 5000)], "src long, dst long")
+    labels = dict(map(tuple, connected_components(spark, links).collect()))
+    assert labels == {i: 0 for i in range(1000)} | {2000: 2000, 2001: 2000}

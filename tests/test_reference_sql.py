@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import duck_for
+from duck_views import duck_for
 from helpers import assert_same_rows
 from riskledger.plans.registry import batch_queries
 from riskledger.plans.sql import reference_sql
@@ -31,7 +31,7 @@ def test_query_matches_reference_sql(spark, request, folder_fixture, name):
     assert_same_rows(actual, expected, name)
 
 
-@pytest.mark.parametrize("name", ["fct_policy_premium", "mart_claim_ratio_by_product", "offers_with_uniqueness"])
+@pytest.mark.parametrize("name", ["fct_policy_premium", "dim_policies", "offers_with_uniqueness"])
 def test_column_names_and_order_match(spark, sf0001, name):
     con = duck_for(sf0001)
     expected = [d[0] for d in con.execute(SQL[name]).description]
