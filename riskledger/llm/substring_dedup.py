@@ -2,7 +2,7 @@
 
 A byte goes when a string of ``length`` bytes covers it that also starts in a document with a
 smaller id. Instead of sorting every suffix of the corpus, only sampled suffixes are sorted:
-in each window of ``length`` bytes the smallest hash of 20 bytes marks one, so equal strings are
+in each window of ``length`` bytes the smallest hash of 18 bytes marks one, so equal strings are
 marked at the same place. Spark's external sort brings equal marks together, and the windows
 around a mark are settled from the bytes next to it.
 """
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from riskledger.llm.texts import saved
 
-MARK = 20
+MARK = 18
 CHUNK = 1 << 20
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -33,7 +33,7 @@ def _hashes(data: np.ndarray) -> np.ndarray:
         factor = _MIX * _MIX * _MIX * _MIX
         eight = four[:-4] * factor + four[4:]
         sixteen = eight[:-8] * (factor * factor) + eight[8:]
-        mixed = sixteen[:-4] * factor + four[16:]
+        mixed = sixteen[:-2] * (_MIX * _MIX) + two[16:]
         return (mixed ^ (mixed >> np.uint64(29))) * _MIX
 
 
@@ -106,7 +106,10 @@ def _repeated_marks(marked: DataFrame) -> DataFrame:
 
 
 def _contexts(texts: DataFrame, length: int) -> DataFrame:
-    """(mark, place, context, doc_id, start): the bytes of all windows that a repeated mark settles."""
+    """(mark, place, context, doc_id, start): the bytes of all windows that a repeated mark settles.
+
+    The bytes under the mark itself are left out, as its hash stands for them.
+    """
     ids = texts.schema["doc_id"].dataType.simpleString()
     names = ["mark", "place", "context", "doc_id", "start"]
 
@@ -116,17 +119,21 @@ def _contexts(texts: DataFrame, length: int) -> DataFrame:
                 places, hashes, firsts = marks(text, length)
                 ends = np.append(firsts[1:], len(text) - length + 1) + length - 1
                 nths = np.sort(nths.values.to_numpy())
-                starts = firsts[nths]
+                starts, middles = firsts[nths], places[nths]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(hashes[nths]), pa.array((places[nths] - starts).astype(np.int32)),
-                     pa.array([text[a:b] for a, b in zip(starts.tolist(), ends[nths].tolist())], pa.binary()),
+                    [pa.array(hashes[nths]), pa.array((middles - starts).astype(np.int32)),
+                     pa.array([text[a:m] + text[m + MARK : b] for a, m, b in zip(*(x.tolist() for x in (starts, middles, ends[nths])))],
+                              pa.binary()),
                      batch.column(0).take(pa.array([i] * len(nths))), pa.array(starts)], names=names)
 
     return texts.mapInArrow(run, f"mark bigint, place int, context binary, doc_id {ids}, start bigint")
 
 
 class _Seen:
-    """The windows around one mark in the documents read so far, in order of doc_id."""
+    """The windows around one mark in the documents read so far, in order of doc_id.
+
+    ``length`` is that of a window without the bytes under the mark.
+    """
 
     def __init__(self, length: int):
         self.length, self.mark, self.doc = length, None, None
@@ -171,7 +178,7 @@ def repeated_strings(docs: DataFrame, firsts: DataFrame, length: int) -> DataFra
     contexts = _contexts(joined, length)
 
     def run(batches: Iterator[pa.RecordBatch]):
-        seen = _Seen(length)
+        seen = _Seen(length - MARK)
         for batch in batches:
             rows, starts, counts = [], [], []
             columns = [batch.column(k).to_pylist() for k in range(5)]
