@@ -56,7 +56,8 @@ def classify(docs: DataFrame, trusted: DataFrame, share: float = TRUSTED_SHARE)
     """
     known = docs.select("doc_id", F.when(F.col("lang") != "", F.col("lang")).alias("lang"), "text")
     ids = trusted.select("doc_id").distinct()
-    good = known.join(ids, "doc_id", "left_semi")
+    # The number of trusted texts has no bound, so the join never sends their ids to every task.
+    good = known.join(ids.hint("shuffle_hash"), "doc_id", "left_semi")
     scored = saved(scores(known, language_model.fit(good.select(_shard(_fold()).alias("lang"), "text"))))
     limits = scored.join(ids, "doc_id", "left_semi").groupBy(F.col("lang").alias("of")).agg(
         F.percentile_approx("perplexity", share, 10_000).alias("threshold")
