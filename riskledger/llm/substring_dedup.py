@@ -65,23 +65,33 @@ def marks(data: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 def _marked(docs: DataFrame, length: int) -> DataFrame:
-    """(mark, doc_id, nth): every mark of every text, numbered within it."""
+    """(mark, doc_id): the different marks of every text."""
     ids = docs.schema["doc_id"].dataType.simpleString()
 
     def run(batches):
         for batch in batches:
             for i, text in enumerate(batch.column(1).to_pylist()):
-                hashes = marks(text, length)[1]
+                hashes = np.unique(marks(text, length)[1])
                 if len(hashes):
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(hashes), batch.column(0).take(pa.array([i] * len(hashes))),
-                         pa.array(np.arange(len(hashes), dtype=np.int32))], names=["mark", "doc_id", "nth"])
+                        [pa.array(hashes), batch.column(0).take(pa.array([i] * len(hashes)))], names=["mark", "doc_id"])
 
-    return docs.mapInArrow(run, f"mark bigint, doc_id {ids}, nth int")
+    return docs.mapInArrow(run, f"mark bigint, doc_id {ids}")
+
+
+def _short(hashes: np.ndarray) -> np.ndarray:
+    """The lower half of mark hashes, enough to find them again within one text."""
+    return hashes.astype(np.int32)
 
 
 def _repeated_marks(marked: DataFrame) -> DataFrame:
-    """doc_id and ``nths``, the text's marks that occur anywhere else."""
+    """doc_id and ``found``, the short hashes of the text's marks that other texts have too."""
+
+    def answer(rows: pa.Table) -> pa.RecordBatch:
+        rows = rows.combine_chunks()
+        docs = rows.column("doc_id").combine_chunks()
+        return pa.RecordBatch.from_arrays(
+            [docs, pa.array(_short(rows.column("mark").to_numpy()))], names=["doc_id", "short"])
 
     def run(batches):
         tail = None
@@ -95,14 +105,14 @@ def _repeated_marks(marked: DataFrame) -> DataFrame:
             head = twice[: len(hashes) - 1].copy()
             if tail is not None and tail.num_rows == 2:
                 head[0] = False
-            yield from table.slice(0, len(head)).filter(pa.array(head)).select(["doc_id", "nth"]).to_batches()
+            yield answer(table.slice(0, len(head)).filter(pa.array(head)))
             tail = table.slice(len(hashes) - kept).to_batches()[0]
         if tail is not None and tail.num_rows == 2:
-            yield pa.RecordBatch.from_arrays(tail.slice(1).columns[1:], names=["doc_id", "nth"])
+            yield answer(pa.Table.from_batches([tail.slice(1)]))
 
     ids = marked.schema["doc_id"].dataType.simpleString()
-    rows = marked.repartition("mark").sortWithinPartitions("mark").mapInArrow(run, f"doc_id {ids}, nth int")
-    return rows.groupBy("doc_id").agg(F.collect_list("nth").alias("nths"))
+    rows = marked.repartition("mark").sortWithinPartitions("mark").mapInArrow(run, f"doc_id {ids}, short int")
+    return rows.groupBy("doc_id").agg(F.collect_list("short").alias("found"))
 
 
 def _contexts(texts: DataFrame, length: int) -> DataFrame:
@@ -115,10 +125,10 @@ def _contexts(texts: DataFrame, length: int) -> DataFrame:
 
     def run(batches):
         for batch in batches:
-            for i, (text, nths) in enumerate(zip(batch.column(1).to_pylist(), batch.column(2))):
+            for i, (text, found) in enumerate(zip(batch.column(1).to_pylist(), batch.column(2))):
                 places, hashes, firsts = marks(text, length)
                 ends = np.append(firsts[1:], len(text) - length + 1) + length - 1
-                nths = np.sort(nths.values.to_numpy())
+                nths = np.flatnonzero(np.isin(_short(hashes), found.values.to_numpy()))
                 starts, middles = firsts[nths], places[nths]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(hashes[nths]), pa.array((middles - starts).astype(np.int32)),
@@ -174,7 +184,7 @@ def repeated_strings(docs: DataFrame, firsts: DataFrame, length: int) -> DataFra
     """
     ids = docs.schema["doc_id"].dataType.simpleString()
     distinct = docs.join(firsts, "doc_id", "left_semi")
-    joined = docs.join(_repeated_marks(_marked(distinct, length)), "doc_id").select("doc_id", "data", "nths")
+    joined = docs.join(_repeated_marks(_marked(distinct, length)), "doc_id").select("doc_id", "data", "found")
     contexts = _contexts(joined, length)
 
     def run(batches: Iterator[pa.RecordBatch]):
