@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from riskledger.llm.texts import map_texts, without
+from riskledger.llm.texts import map_texts, saved, without
 
 WORD = regex.compile(r"\p{L}+|'(?:s|t|re|ve|m|ll|d)|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
 
@@ -226,7 +226,11 @@ def pieces(vocabulary: str) -> list[str]:
 
 
 def frequent_words(docs: DataFrame, vocabulary: str, size: int) -> list[str]:
-    """The corpus's most frequent words, counted over every whole text."""
+    """The corpus's most frequent words, ``size`` at most, counted over every whole text.
+
+    Words are taken by levels of frequency, each whole or not at all, so only a level's size and
+    the chosen words reach the driver.
+    """
 
     def prepare_counts(batches):
         split = Words(vocabulary)
@@ -246,8 +250,15 @@ def frequent_words(docs: DataFrame, vocabulary: str, size: int) -> list[str]:
         yield flush()
 
     counts = docs.where("text IS NOT NULL").select("text").mapInArrow(prepare_counts, "word string, n bigint")
-    top = counts.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(size)
-    return [r["word"] for r in top.collect()]
+    level = F.floor(F.log2(F.sum("n")) * 16).alias("level")
+    levelled = saved(counts.groupBy("word").agg(level))
+    least, taken = None, 0
+    for row in levelled.groupBy("level").count().orderBy(F.desc("level")).collect():
+        taken += row["count"]
+        if taken > size:
+            break
+        least = row["level"]
+    return [] if least is None else sorted(r["word"] for r in levelled.where(F.col("level") >= least).collect())
 
 
 def _codec(docs: DataFrame, vocabulary_file: str | None, lexicon_size: int):
