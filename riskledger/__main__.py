@@ -1,11 +1,13 @@
 """Command line: run one query or job over a folder of raw extracts.
 
     python -m riskledger list
-    python -m riskledger run <query> <raw-folder> [--as-of yyyy-mm-dd] [--out folder] [--format parquet|csv]
-    python -m riskledger run-data-tests <raw-folder> [--as-of yyyy-mm-dd]
+    python -m riskledger run <query> <raw-folder> [--as-of yyyy-mm-dd] [--out folder]
+                             [--format parquet|csv] [--raw-format parquet|csv]
+    python -m riskledger run-data-tests <raw-folder> [--as-of yyyy-mm-dd] [--raw-format parquet|csv]
 
 ``run`` writes the query result to ``--out`` (or shows its first rows). ``run-data-tests``
 exits with status 1 when any declared data test fails; the results are saved either way.
+The valuation date is today's (UTC) unless ``--as-of`` or the session's settings name one.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
+from riskledger.config import AS_OF_CONF, RAW_FORMAT_CONF, today_utc
 from riskledger.plans import jobs, registry
 
 
@@ -37,18 +40,23 @@ def main(argv: list[str] | None = None) -> int:
     tests = sub.add_parser("run-data-tests")
     tests.add_argument("raw")
     tests.add_argument("--as-of")
+    for command in (run, tests):
+        command.add_argument("--raw-format", choices=["parquet", "csv"])
     args = parser.parse_args(argv)
 
     if args.command == "list":
         print("\n".join(sorted(registry.batch_queries())))
         return 0
     spark = _session()
+    if args.raw_format:
+        spark.conf.set(RAW_FORMAT_CONF, args.raw_format)
+    as_of = args.as_of or spark.conf.get(AS_OF_CONF, None) or today_utc()
     if args.command == "run-data-tests":
-        outcome = jobs.run_data_tests_at(spark, args.raw, args.as_of)
+        outcome = jobs.run_data_tests_at(spark, args.raw, as_of)
         outcome.results.show(50, truncate=False)
         return 0 if outcome.passed else 1
     fn = registry.batch_queries()[args.query]
-    kwargs = {"as_of": args.as_of} if args.as_of and "as_of" in inspect.signature(fn).parameters else {}
+    kwargs = {"as_of": as_of} if "as_of" in inspect.signature(fn).parameters else {}
     df = fn(spark, args.raw, **kwargs)
     if args.out:
         writer = df.write.mode("overwrite")

@@ -4,6 +4,7 @@ Settings are read from the Spark session so that a scheduler can set them per ru
 without code changes:
 
 * ``riskledger.as_of`` -- valuation date (``yyyy-mm-dd``) used when a job is not given one.
+* ``riskledger.raw_format`` -- ``parquet`` (default) or ``csv``, the format of the raw extracts.
 * ``spark.checkpoint.dir`` -- shared folder (e.g. on HDFS or object storage) where jobs
   write checkpoints, staging areas and stream state. On a cluster it must be set; only a
   ``local`` master falls back to a fresh temporary folder.
@@ -23,6 +24,7 @@ from pyspark.sql import SparkSession
 REPORTING_DATE = _dt.date(2025, 6, 30)
 
 AS_OF_CONF = "riskledger.as_of"
+RAW_FORMAT_CONF = "riskledger.raw_format"
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 

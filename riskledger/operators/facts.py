@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskledger.functions.expressions import (
@@ -40,10 +40,10 @@ def fact_claims(stg_claims: DataFrame, stg_policies: DataFrame) -> DataFrame:
     )
 
 
-def fct_policy_premium(stg_policies: DataFrame, as_of) -> DataFrame:
+def fct_policy_premium(stg_policies: DataFrame, as_of, *more: Column) -> DataFrame:
     """One row per current policy: written premium, term days and premium earned at ``as_of``.
 
-    Status and currency are ignored. Pure projection: no shuffle beyond staging.
+    ``more`` columns of the policy follow. Status and currency are ignored. Pure projection: no shuffle beyond staging.
     """
     total = coverage_days("d_cov_start", "d_cov_end")
     elapsed = elapsed_days("d_cov_start", "d_cov_end", as_of)
@@ -57,4 +57,5 @@ def fct_policy_premium(stg_policies: DataFrame, as_of) -> DataFrame:
         total.alias("cov_days_total"),
         elapsed.alias("cov_days_elapsed"),
         earned_premium(F.col("amt_written_premium"), elapsed, total).alias("amt_earned_premium"),
+        *more,
     )

@@ -11,10 +11,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskledger.functions.expressions import product_key, ratio
+from riskledger.operators.facts import fct_policy_premium
 
 MONEY = "decimal(38,2)"
 MEASURES = ["total_written_premium", "total_earned_premium", "total_claims", "claim_ratio"]
@@ -24,7 +25,7 @@ MEASURES = ["total_written_premium", "total_earned_premium", "total_claims", "cl
 class Star:
     """Premium and claim fact rows, each carrying the attributes a report slices by.
 
-    Attributes: ``product_code``, ``product_variant``, ``sales_channel`` and
+    Possible attributes: ``product_code``, ``product_variant``, ``sales_channel`` and
     ``underwriting_year`` (start year of the current policy), ``key_product_code`` (the
     code behind the fact's product key, NULL when the key is NULL), ``city`` and
     ``age_group`` (of the customer; NULL when unknown).
@@ -34,30 +35,45 @@ class Star:
     claims: DataFrame
 
 
-def build_star(fct_policy_premium: DataFrame, stg_claims: DataFrame, stg_policies: DataFrame, dim_customers: DataFrame) -> Star:
-    """Attach policy and customer attributes to both facts."""
-    policy_attrs = stg_policies.select(
-        "idd_pol_policy",
-        F.col("idd_cus_customer").alias("__policy_customer"),
-        "product_code",
-        "product_variant",
-        "sales_channel",
-        F.year("d_cov_start").alias("underwriting_year"),
-    )
-    customer_attrs = dim_customers.select("idd_cus_customer", "city", "age_group")
+CUSTOMER_ATTRIBUTES = ("city", "age_group")
+POLICY_ATTRIBUTES = ("product_code", "product_variant", "sales_channel", "underwriting_year", "key_product_code")
 
-    premiums = (
-        fct_policy_premium.join(policy_attrs.drop("__policy_customer"), "idd_pol_policy", "left")
-        .join(customer_attrs, "idd_cus_customer", "left")
-        .withColumn("key_product_code", F.when(F.col("idd_prd_product").isNotNull(), F.col("product_code")))
-    )
-    claims = (
-        stg_claims.join(policy_attrs, "idd_pol_policy", "left")
-        .withColumnRenamed("__policy_customer", "idd_cus_customer")
-        .withColumn("idd_prd_product", product_key("product_code", "product_variant"))
-        .join(customer_attrs, "idd_cus_customer", "left")
-        .withColumn("key_product_code", F.when(F.col("idd_prd_product").isNotNull(), F.col("product_code")))
-    )
+
+def _policy_attribute(name: str) -> Column:
+    if name == "underwriting_year":
+        return F.year("d_cov_start").alias(name)
+    if name == "key_product_code":
+        has_key = product_key("product_code", "product_variant").isNotNull()
+        return F.when(has_key, F.col("product_code")).alias(name)
+    return F.col(name)
+
+
+def build_star(
+    stg_policies: DataFrame,
+    stg_claims: DataFrame,
+    dim_customers: DataFrame,
+    as_of,
+    attributes: Sequence[str] = (*POLICY_ATTRIBUTES, *CUSTOMER_ATTRIBUTES),
+) -> Star:
+    """Both facts with the named attributes; nothing is joined that none of them needs.
+
+    Premium rows carry their policy's attributes from the policy row itself. Claims look
+    their policy up only for an attribute of it or of its customer.
+    """
+    unknown = set(attributes) - {*POLICY_ATTRIBUTES, *CUSTOMER_ATTRIBUTES}
+    if unknown:
+        raise ValueError(f"unknown attributes {sorted(unknown)}")
+    of_policy = [_policy_attribute(name) for name in POLICY_ATTRIBUTES if name in attributes]
+    of_customer = [name for name in CUSTOMER_ATTRIBUTES if name in attributes]
+
+    premiums = fct_policy_premium(stg_policies, as_of, *of_policy)
+    claims = stg_claims
+    if of_policy or of_customer:
+        claims = claims.join(stg_policies.select("idd_pol_policy", "idd_cus_customer", *of_policy), "idd_pol_policy", "left")
+    if of_customer:
+        customers = dim_customers.select("idd_cus_customer", *of_customer)
+        premiums = premiums.join(customers, "idd_cus_customer", "left")
+        claims = claims.join(customers, "idd_cus_customer", "left")
     return Star(premiums=premiums, claims=claims)
 
 

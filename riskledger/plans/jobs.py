@@ -50,13 +50,15 @@ def build_warehouse_at(spark: SparkSession, raw: RawTables, root: str, as_of) ->
     """Build, write and publish the ten models; returns (table_name, row_count) per table.
 
     A failure at any point leaves the previously published tables in place; a rerun
-    publishes a complete new set that replaces the old one whole.
+    publishes a complete new set that replaces the old one whole. In this session the
+    published tables can then be queried by name.
     """
     store = TableStore(spark, root)
     run_id = store.new_run_id()
     written = build_into(store, run_id, raw, as_of)
     counts = [(name, written[name].count()) for name in MODEL_NAMES]
     store.publish(run_id)
+    store.register_views(MODEL_NAMES, run_id)
     return _counts(spark, counts)
 
 
@@ -119,6 +121,7 @@ def gated_publish_at(spark: SparkSession, raw: RawTables, root: str, as_of) -> D
     outcome = evaluate_rules(spark, store, run_id)
     if outcome.passed:
         store.publish(run_id)
+        store.register_views(MODEL_NAMES, run_id)
     return spark.createDataFrame(
         [(len(checks.RULES), outcome.rules_failed, outcome.passed)], GATE_SCHEMA
     )

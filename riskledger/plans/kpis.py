@@ -8,16 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskledger.config import valuation_date
-from riskledger.operators import dimensions, facts, measures, staging
+from riskledger.operators import dimensions, measures, staging
 from riskledger.sources.raw import read_raw
 
 
-def star(spark: SparkSession, base: str, as_of=None) -> measures.Star:
+def star(spark: SparkSession, base: str, as_of=None, *attributes: str) -> measures.Star:
+    """The star of a raw folder with the attributes a report groups or slices by."""
     as_of = valuation_date(spark, as_of)
     policies = staging.stg_policies(read_raw(spark, base, "policies"))
     claims = staging.stg_claims(read_raw(spark, base, "claims"))
     customers = dimensions.dim_customers(staging.stg_customers(read_raw(spark, base, "customers")), as_of)
-    return measures.build_star(facts.fct_policy_premium(policies, as_of), claims, policies, customers)
+    return measures.build_star(policies, claims, customers, as_of, attributes)
 
 
 def kpi_totals(spark: SparkSession, base: str, as_of=None) -> DataFrame:
@@ -37,29 +38,31 @@ def kpi_sliced(
     age_groups: Sequence[str] | None = DEFAULT_SLICE["age_groups"],
     product_codes: Sequence[str] | None = DEFAULT_SLICE["product_codes"],
 ) -> DataFrame:
-    sliced = measures.slice_star(star(spark, base, as_of), policies, cities, age_groups, product_codes)
+    lists = {"city": cities, "age_group": age_groups, "key_product_code": product_codes}
+    needed = [name for name, chosen in lists.items() if chosen is not None]
+    sliced = measures.slice_star(star(spark, base, as_of, *needed), policies, cities, age_groups, product_codes)
     return measures.kpi_totals(sliced)
 
 
 def claim_ratio_by_product_code(spark: SparkSession, base: str, as_of=None) -> DataFrame:
-    out = measures.measures(star(spark, base, as_of), ["key_product_code"])
+    out = measures.measures(star(spark, base, as_of, "key_product_code"), ["key_product_code"])
     return out.withColumnRenamed("key_product_code", "product_code")
 
 
 def kpi_by_sales_channel(spark: SparkSession, base: str, as_of=None) -> DataFrame:
-    return measures.measures(star(spark, base, as_of), ["sales_channel"])
+    return measures.measures(star(spark, base, as_of, "sales_channel"), ["sales_channel"])
 
 
 def claim_ratio_by_age_group(spark: SparkSession, base: str, as_of=None) -> DataFrame:
-    return measures.by_age_group(star(spark, base, as_of))
+    return measures.by_age_group(star(spark, base, as_of, "age_group"))
 
 
 def kpi_rollup_by_product(spark: SparkSession, base: str, as_of=None) -> DataFrame:
-    return measures.rollup_by_product(star(spark, base, as_of))
+    return measures.rollup_by_product(star(spark, base, as_of, "product_code", "product_variant"))
 
 
 def kpi_cube_city_age_product(spark: SparkSession, base: str, as_of=None) -> DataFrame:
-    return measures.cube_city_age_product(star(spark, base, as_of))
+    return measures.cube_city_age_product(star(spark, base, as_of, "city", "age_group", "product_code"))
 
 
 def loss_ratio_by_underwriting_year(spark: SparkSession, base: str, as_of=None) -> DataFrame:
@@ -68,7 +71,8 @@ def loss_ratio_by_underwriting_year(spark: SparkSession, base: str, as_of=None)
     Each policy and each claim counts in the cohort of its current policy's start year;
     claims without a known policy form the NULL cohort.
     """
-    out = measures.measures(star(spark, base, as_of), ["underwriting_year", "product_code"])
+    by = ["underwriting_year", "product_code"]
+    out = measures.measures(star(spark, base, as_of, *by), by)
     return out.withColumn("underwriting_year", F.col("underwriting_year").cast("int"))
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from riskledger.config import RAW_FORMAT_CONF
 from riskledger.sources.schemas import RAW_SCHEMAS
 
 
@@ -34,13 +35,15 @@ def table_path(base: str, entity: str, fmt: str = "parquet") -> str:
     return os.path.join(base, f"{entity}.csv")
 
 
-def read_raw(spark: SparkSession, base: str, entity: str, fmt: str = "parquet") -> DataFrame:
+def read_raw(spark: SparkSession, base: str, entity: str, fmt: str | None = None) -> DataFrame:
     """Load one raw extract from ``base`` and conform it to its declared schema.
 
     ``fmt`` is ``parquet`` (``<base>/<entity>.parquet``) or ``csv`` (a headed CSV file or
-    folder ``<base>/<entity>.csv``, read as text and cast strictly).
+    folder ``<base>/<entity>.csv``, read as text and cast strictly). Without it the
+    session's ``riskledger.raw_format`` counts, and Parquet where that is unset.
     """
     schema = RAW_SCHEMAS[entity]
+    fmt = fmt or spark.conf.get(RAW_FORMAT_CONF, "parquet")
     path = table_path(base, entity, fmt)
     if fmt == "parquet":
         df = spark.read.parquet(path)
@@ -71,7 +74,7 @@ class RawTables:
     offers: DataFrame
 
     @classmethod
-    def load(cls, spark: SparkSession, base: str, fmt: str = "parquet") -> "RawTables":
+    def load(cls, spark: SparkSession, base: str, fmt: str | None = None) -> "RawTables":
         return cls(
             customers=read_raw(spark, base, "customers", fmt),
             policies=read_raw(spark, base, "policies", fmt),

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from riskledger.operators import dimensions, facts, measures, staging
+from riskledger.operators import dimensions, measures, staging
 from riskledger.sources.schemas import CLAIMS, CUSTOMERS, POLICIES, PRODUCT_RULES
 
 LOAD = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
@@ -57,7 +57,7 @@ def test_slicers_and_across_or_within_null_fails(spark):
                                     ("C-9", "X-9", dt.date(2025, 2, 1), Decimal("7.00"), LOAD)], CLAIMS)
     stg = staging.stg_policies(policies)
     dim_c = dimensions.dim_customers(staging.stg_customers(customers), AS_OF)
-    star = measures.build_star(facts.fct_policy_premium(stg, AS_OF), staging.stg_claims(claims), stg, dim_c)
+    star = measures.build_star(stg, staging.stg_claims(claims), dim_c, AS_OF)
 
     def written(**lists):
         return measures.kpi_totals(measures.slice_star(star, **lists)).first()

@@ -36,6 +36,12 @@ def test_scans_read_only_needed_columns(spark, sf0001):
     assert claim_scans and all("claim_date" not in line for line in claim_scans)
 
 
+def test_headline_figures_need_no_join(spark, sf0001):
+    plan = executed_plan(kpis.kpi_totals(spark, sf0001))
+    assert "Join" not in plan and "customers.parquet" not in plan
+    assert "customers.parquet" not in executed_plan(kpis.kpi_by_sales_channel(spark, sf0001))
+
+
 def test_history_and_checks_plans_are_clean(spark, sf0001):
     for df in (history.policy_version_changes(spark, sf0001), checks.check_suite(spark, sf0001)):
         plan = executed_plan(df)
