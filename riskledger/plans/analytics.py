@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskledger.config import valuation_date
-from riskledger.operators import analytics, facts, staging
+from riskledger.operators import analytics, facts, reserves, staging
 from riskledger.sources.raw import read_raw
 
 
@@ -82,6 +82,10 @@ def chain_ladder_ultimates(spark: SparkSession, base: str) -> DataFrame:
     return analytics.chain_ladder_ultimates(cells, int(last_calendar_year), int(max_dev))
 
 
+def ibnr_by_product(spark: SparkSession, base: str, as_of=None) -> DataFrame:
+    return reserves.ibnr_by_product(_claims(spark, base), _policies(spark, base), valuation_date(spark, as_of))
+
+
 def earned_premium_by_month(spark: SparkSession, base: str, as_of=None) -> DataFrame:
     return analytics.earned_premium_by_month(_policies(spark, base), valuation_date(spark, as_of))
 
@@ -139,4 +143,5 @@ QUERY_NAMES = [
     "customer_duplicates",
     "claim_reporting_delay_by_product",
     "chain_ladder_ultimates",
+    "ibnr_by_product",
 ]

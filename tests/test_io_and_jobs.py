@@ -12,6 +12,7 @@ from riskledger.plans import jobs
 from riskledger.sources import csv_export
 from riskledger.sources.catalog import TableStore
 from riskledger.sources.raw import RawTables, read_raw
+from riskledger.sources.schemas import CLAIMS, CUSTOMERS, OFFERS, POLICIES
 
 SCHEMA = T.StructType([
     T.StructField("s", T.StringType()),
@@ -86,3 +87,42 @@ def test_build_rerun_replaces_and_gate_keeps_published(spark, sf0001, tmp_dir):
     assert gate["rules_run"] == 17 and gate["published"] == (gate["rules_failed"] == 0)
     if not gate["published"]:
         assert store.current_run() == before
+
+
+def _small_tables(spark, claimed_policy: str) -> RawTables:
+    """One customer with one policy, one offer and one claim; made up for the test."""
+    at = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
+    start, end, amount = dt.date(2025, 1, 1), dt.date(2025, 12, 31), Decimal("100.00")
+    return RawTables(
+        customers=spark.createDataFrame(
+            [(1, "A", "B", dt.date(1990, 1, 1), "M", "Riga", "SME", dt.datetime(2020, 1, 1), "LV")], CUSTOMERS),
+        policies=spark.createDataFrame(
+            [("P-1", 1, "HOME", "HomeBasic", start, end, "Active", amount, amount, "EUR", "Online", 1, None, 1, at)], POLICIES),
+        claims=spark.createDataFrame([("C-1", claimed_policy, dt.date(2025, 2, 1), amount, at)], CLAIMS),
+        offers=spark.createDataFrame(
+            [(1, 1, "HOME", "HomeBasic", dt.datetime(2025, 1, 1), amount, "Online", amount, "0a", at)], OFFERS),
+    )
+
+
+def test_only_tables_that_pass_every_rule_are_published(spark, tmp_dir):
+    store = TableStore(spark, tmp_dir)
+    good = jobs.gated_publish_at(spark, _small_tables(spark, "P-1"), tmp_dir, "2025-06-30").first()
+    assert (good["rules_run"], good["rules_failed"], good["published"]) == (17, 0, True)
+    published = store.current_run()
+    assert published is not None and spark.table("fact_claims").first()["idd_pol_policy"] == "P-1"
+    bad = jobs.gated_publish_at(spark, _small_tables(spark, "P-unknown"), tmp_dir, "2025-06-30").first()
+    assert (bad["rules_failed"], bad["published"]) == (1, False)
+    assert store.current_run() == published and store.read("stg_claims").first()["idd_pol_policy"] == "P-1"
+
+
+def test_warehouse_builds_from_csv_and_is_queryable_by_name(spark, sf0001, tmp_dir):
+    raw = RawTables.load(spark, sf0001)
+    for name in ("customers", "policies", "claims", "offers"):
+        csv_export.write_csv(getattr(raw, name), f"{tmp_dir}/raw/{name}.csv")
+    spark.conf.set("riskledger.raw_format", "csv")
+    try:
+        counts = jobs.build_warehouse(spark, f"{tmp_dir}/raw", "2025-06-30", f"{tmp_dir}/out").collect()
+    finally:
+        spark.conf.unset("riskledger.raw_format")
+    assert {r["table_name"]: r["row_count"] for r in counts}["stg_offers"] == raw.offers.count()
+    assert all(spark.table(r["table_name"]).count() == r["row_count"] for r in counts)
