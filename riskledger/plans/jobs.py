@@ -8,6 +8,7 @@ wrote. Nothing is collected except per-table row counts and rule outcomes.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +30,51 @@ def _counts(spark: SparkSession, counts: list[tuple[str, int]]) -> DataFrame:
     return spark.createDataFrame(counts, COUNTS_SCHEMA)
 
 
+# ---------------------------------------------------------------- loading extracts
+
+
+EXTRACTS = ["customers", "policies", "claims", "offers"]
+
+
+def column_profile(name: str, table: DataFrame) -> DataFrame:
+    """Rows, filled and distinct values of each column of a table.
+
+    Equal values are counted before they are shuffled, so a value that fills most of a
+    column costs no more than others.
+    """
+
+    def text(field: T.StructField):
+        # Moments are compared as such, as their local times can repeat when clocks go back.
+        column = F.unix_micros(field.name) if isinstance(field.dataType, T.TimestampType) else F.col(field.name)
+        return F.struct(F.lit(field.name).alias("column_name"), column.cast("string").alias("value"))
+
+    cells = table.select(F.explode(F.array(*[text(f) for f in table.schema])).alias("cell")).select("cell.*")
+    counts = cells.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    sizes = counts.groupBy("column_name").agg(
+        F.sum("n").alias("n_rows"), F.sum(F.when(F.col("value").isNotNull(), F.col("n"))).alias("n_filled"),
+        F.count("value").alias("n_distinct"),
+    )
+    columns = table.sparkSession.createDataFrame([(c,) for c in table.columns], "column_name string")
+    zero = lambda c: F.coalesce(c, F.lit(0)).cast("long").alias(c)
+    return columns.join(sizes, "column_name", "left").select(
+        F.lit(name).alias("table_name"), "column_name", zero("n_rows"), zero("n_filled"), zero("n_distinct"))
+
+
+def load_extracts(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Load the headed CSV extracts of a folder into typed tables that can be queried by name.
+
+    Fields go by their header name, empty ones become NULL, and a value that doesn't fit its
+    column's type fails the run, which leaves the tables of the last load in place. Returns
+    the profile of every loaded column.
+    """
+    store = TableStore(spark, root or new_work_dir(spark, "extracts"))
+    run_id = store.new_run_id()
+    loaded = {name: store.write(run_id, name, read_raw(spark, folder, name, "csv")) for name in EXTRACTS}
+    store.publish(run_id)
+    store.register_views(EXTRACTS, run_id)
+    return reduce(DataFrame.unionByName, [column_profile(name, table) for name, table in loaded.items()])
+
+
 # ---------------------------------------------------------------- warehouse build
 
 

@@ -6,6 +6,7 @@ import datetime as dt
 import os
 from decimal import Decimal
 
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskledger.plans import jobs
@@ -126,3 +127,20 @@ def test_warehouse_builds_from_csv_and_is_queryable_by_name(spark, sf0001, tmp_d
         spark.conf.unset("riskledger.raw_format")
     assert {r["table_name"]: r["row_count"] for r in counts}["stg_offers"] == raw.offers.count()
     assert all(spark.table(r["table_name"]).count() == r["row_count"] for r in counts)
+
+
+def test_loaded_extracts_equal_the_raw_tables_but_for_empty_strings(spark, odd, tmp_dir):
+    raw = {name: read_raw(spark, odd, name) for name in jobs.EXTRACTS}
+    for name, table in raw.items():
+        csv_export.write_csv(table.select(*reversed(table.columns)), f"{tmp_dir}/raw/{name}.csv")
+    profile = {(r["table_name"], r["column_name"]): r[2:] for r in jobs.load_extracts(spark, f"{tmp_dir}/raw", f"{tmp_dir}/out").collect()}
+    for name, table in raw.items():
+        texts = {f.name for f in table.schema if isinstance(f.dataType, T.StringType)}
+        expected = table.select(*[F.nullif(c, F.lit("")).alias(c) if c in texts else c for c in table.columns])
+        loaded = spark.table(name)
+        assert loaded.schema == table.schema
+        assert loaded.exceptAll(expected).count() == 0 and expected.exceptAll(loaded).count() == 0
+        rows = expected.collect()
+        for column in table.columns:
+            filled = [r[column] for r in rows if r[column] is not None]
+            assert profile[name, column] == (len(rows), len(filled), len(set(filled)))
