@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskledger.functions.expressions import as_date, month_start
+from riskledger.functions.expressions import as_date, month_start, utc_date
 from riskledger.operators.components import connected_components
 from riskledger.operators.sequences import next_value, running_extreme
 from riskledger.operators.staging import latest_version
@@ -69,6 +69,48 @@ def policy_version_changes(policies: DataFrame) -> DataFrame:
     )
 
 
+# What decides between the rows of a policy, in this order; later columns are of no use here.
+TERMS = [
+    "policy_version", "loaded_at", "customer_id", "product_code", "product_variant", "start_date", "end_date",
+    "policy_status", "written_premium", "sum_insured",
+]
+
+
+def claims_with_terms_at_loss(claims: DataFrame, policies: DataFrame) -> DataFrame:
+    """Each claim with the policy terms that were on file on the day of loss.
+
+    ``claims`` holds one row per claim. Policy rows and claims are merged into one stream
+    per policy, ordered by day, and a claim takes the greatest row loaded up to its day: a
+    running maximum in two levels, so neither a policy with very many claims nor one with
+    very many versions is paired up or gathered in one task. Claims without a policy id or
+    date have no terms.
+    """
+    dated = F.col("policy_id").isNotNull() & F.col("claim_date").isNotNull()
+    wanted = claims.select("claim_id", "policy_id", "claim_date", "claim_amount")
+    loads = policies.select("policy_id", utc_date("loaded_at").alias("__day"), F.struct(*TERMS).alias("__row"))
+    losses = wanted.where(dated).select("policy_id", F.col("claim_date").alias("__day"), F.struct(*wanted.columns).alias("__claim"))
+    found = running_extreme(
+        losses.unionByName(loads, allowMissingColumns=True),
+        ["policy_id"],
+        [F.col("__day"), F.col("__row").isNull()],
+        {"__terms": F.col("__row")},
+        "__day",
+    ).where(F.col("__claim").isNotNull()).select("__claim.*", "__terms")
+    rows = found.unionByName(wanted.where(~dated), allowMissingColumns=True)
+    start, end, insured = (F.col(f"__terms.{c}") for c in ("start_date", "end_date", "sum_insured"))
+    covered = F.coalesce((F.col("claim_date") >= start) & (end.isNull() | (F.col("claim_date") <= end)), F.lit(False))
+    above = F.greatest(F.col("claim_amount") - insured, F.lit(0)).cast("decimal(18,2)")
+    return rows.select(
+        *wanted.columns,
+        "__terms.policy_version",
+        "__terms.start_date",
+        "__terms.end_date",
+        "__terms.sum_insured",
+        F.when(F.col("__terms").isNotNull(), covered).alias("in_cover"),
+        F.when(F.col("__terms").isNotNull() & F.col("claim_amount").isNotNull(), above).alias("amount_above_insured"),
+    )
+
+
 def policy_history_scd2(policies: DataFrame) -> DataFrame:
     """One row per policy version with its validity interval and a current flag."""
     v = with_next_version(versions(policies))

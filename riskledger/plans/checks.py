@@ -117,31 +117,54 @@ def negative_ages(models: dict[str, DataFrame]) -> DataFrame:
     )
 
 
-def run_rules(models: dict[str, DataFrame]) -> DataFrame:
-    """Seventeen rows: model, column_name, rule, failures, passed."""
-
-    def summary(df: DataFrame, r: Rule, measure) -> DataFrame:
-        return df.agg(measure.alias("failures")).select(
-            F.lit(r.model).alias("model"),
-            F.lit(r.column).alias("column_name"),
-            F.lit(r.rule).alias("rule"),
-            F.col("failures").cast("long").alias("failures"),
+def _failure_counts(totals: DataFrame, rules: list[Rule]) -> DataFrame:
+    """One row per rule from a single row whose columns f0, f1, ... count the rules' failures."""
+    rows = F.array(*[
+        F.struct(
+            F.lit(r.model).alias("model"), F.lit(r.column).alias("column_name"), F.lit(r.rule).alias("rule"),
+            F.coalesce(F.col(f"f{i}"), F.lit(0)).cast("long").alias("failures"),
         )
+        for i, r in enumerate(rules)
+    ])
+    return totals.select(F.inline(rows))
 
-    parts = [
-        not_null_counts(models).select(
-            "model", "column_name", F.lit("not_null").alias("rule"), F.col("null_rows").alias("failures")
-        )
-    ]
-    for r in UNIQUE_RULES:
-        parts.append(summary(quality.unique(models[r.model], r.column), r, F.count(F.lit(1))))
-    for r in ACCEPTED_RULES:
-        parts.append(summary(quality.accepted_values(models[r.model], r.column, r.values), r, F.count(F.lit(1))))
+
+def _key_and_row_failures(model: DataFrame, key: Rule) -> DataFrame:
+    """Failures of a model's unique key and of its row-level rules, counted in one pass.
+
+    Rows are first reduced per key value, which every task does for its own rows before the shuffle.
+    """
+    rows = [r for r in NOT_NULL_RULES + EXPRESSION_RULES if r.model == key.model]
+    fails = [F.col(r.column).isNull() if r.rule == "not_null" else F.col(r.column) < 0 for r in rows]
+    per_value = model.groupBy(F.col(key.column).alias("value")).agg(
+        F.count(F.lit(1)).alias("n"), *[F.count_if(fail).alias(f"n{i}") for i, fail in enumerate(fails, 1)]
+    )
+    repeated = F.count_if(F.col("value").isNotNull() & (F.col("n") > 1)).alias("f0")
+    totals = per_value.agg(repeated, *[F.sum(f"n{i}").alias(f"f{i}") for i in range(1, len(rows) + 1)])
+    return _failure_counts(totals, [key, *rows])
+
+
+def _unaccepted_counts(model: DataFrame, rules: list[Rule]) -> DataFrame:
+    """How many different values outside the accepted ones each of a model's columns has, in one pass."""
+    cells = F.array(*[
+        F.struct(F.lit(i).alias("i"), F.when(~F.col(r.column).isin(list(r.values)), F.col(r.column)).alias("value"))
+        for i, r in enumerate(rules)
+    ])
+    bad = model.select(F.inline(cells)).where(F.col("value").isNotNull()).distinct()
+    return _failure_counts(bad.agg(*[F.count_if(F.col("i") == i).alias(f"f{i}") for i in range(len(rules))]), rules)
+
+
+def run_rules(models: dict[str, DataFrame]) -> DataFrame:
+    """Seventeen rows: model, column_name, rule, failures, passed.
+
+    Rules of one model share its passes; only relationships, which join two models, have their own.
+    """
+    parts = [_key_and_row_failures(models[r.model], r) for r in UNIQUE_RULES]
+    for model in dict.fromkeys(r.model for r in ACCEPTED_RULES):
+        parts.append(_unaccepted_counts(models[model], [r for r in ACCEPTED_RULES if r.model == model]))
     for r in RELATIONSHIP_RULES:
         bad = quality.relationships(models[r.model], r.column, models[r.parent_model], r.parent_column)
-        parts.append(summary(bad, r, F.coalesce(F.sum("n_records"), F.lit(0))))
-    for r in EXPRESSION_RULES:
-        parts.append(summary(negative_ages(models), r, F.count(F.lit(1))))
+        parts.append(_failure_counts(bad.agg(F.sum("n_records").alias("f0")), [r]))
     return _union(parts).withColumn("passed", F.col("failures") == 0)
 
 

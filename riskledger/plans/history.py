@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from riskledger.config import valuation_date
-from riskledger.operators import history, staging
+from riskledger.operators import analytics, history, staging
 from riskledger.sources.raw import read_raw
 
 
@@ -27,10 +27,16 @@ def retention_by_channel(spark: SparkSession, base: str, as_of=None, max_gap_day
     return history.retention(current, valuation_date(spark, as_of), max_gap_days)
 
 
+def claims_with_terms_at_loss(spark: SparkSession, base: str) -> DataFrame:
+    claims = analytics.distinct_claims(read_raw(spark, base, "claims"))
+    return history.claims_with_terms_at_loss(claims, read_raw(spark, base, "policies"))
+
+
 # Queries of this module that take (spark, folder of raw extracts).
 QUERY_NAMES = [
     "policy_version_changes",
     "policy_history_scd2",
     "renewal_chains",
     "retention_by_channel",
+    "claims_with_terms_at_loss",
 ]

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from riskledger.config import new_work_dir, valuation_date
 from riskledger.operators import offers as offer_ops
-from riskledger.operators import quality
+from riskledger.operators import people, quality, staging
 from riskledger.plans import checks
 from riskledger.plans.warehouse import MODEL_NAMES, STAGED_NAMES, reporting_models, staged_models
 from riskledger.sources import claim_feed, csv_export
@@ -178,6 +178,31 @@ def gated_publish(spark: SparkSession, base: str, as_of=None, root: str | None =
     return gated_publish_at(spark, RawTables.load(spark, base), root, valuation_date(spark, as_of))
 
 
+# ---------------------------------------------------------------- merging customers
+
+
+def merge_duplicate_customers(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Merge repeated registrations and point all policies and offers at the surviving customer.
+
+    Publishes the tables ``surviving_ids``, ``customers``, ``policies`` and ``offers`` together and
+    returns one row per person with its numbers of records, current policies and offers.
+    """
+    store = TableStore(spark, root or new_work_dir(spark, "people"))
+    run_id = store.new_run_id()
+    customers, policies, offers = (read_raw(spark, base, name) for name in ("customers", "policies", "offers"))
+    survivors = store.write(run_id, "surviving_ids", people.surviving_ids(customers))
+    merged = store.write(run_id, "customers", people.merged_customers(customers, survivors))
+    for name, rows in {"policies": policies, "offers": offers}.items():
+        store.write(run_id, name, people.with_surviving_customer(rows, survivors))
+    store.publish(run_id)
+    held = staging.stg_policies(policies).select(F.col("idd_cus_customer").alias("customer_id"))
+    quoted = offers.select("offer_id", "customer_id").distinct()
+    counts = {"n_policies": held, "n_offers": quoted}
+    for name, ids in counts.items():
+        merged = merged.join(people.rows_per_person(ids, survivors, name), "customer_id", "left")
+    return merged.fillna(0, list(counts)).select(*customers.columns, "n_records", *counts)
+
+
 # ---------------------------------------------------------------- raw-data audit
 
 
@@ -285,6 +310,7 @@ QUERY_NAMES = [
     "build_warehouse",
     "run_data_tests",
     "gated_publish",
+    "merge_duplicate_customers",
     "audit_raw_data",
     "export_gold_csv",
     "flag_offer_uniqueness",

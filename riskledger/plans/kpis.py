@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as _dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskledger.config import valuation_date
-from riskledger.operators import dimensions, measures, staging
+from riskledger.operators import dimensions, measures, movement, staging
 from riskledger.sources.raw import read_raw
 
 
@@ -81,6 +82,19 @@ def exposure_counts(spark: SparkSession, base: str) -> DataFrame:
     return measures.exposure_counts(current, read_raw(spark, base, "product_rules"))
 
 
+def quarter_before(as_of: _dt.date) -> _dt.date:
+    """The last day of the month three months before a date."""
+    months = as_of.year * 12 + as_of.month - 3
+    return _dt.date(months // 12, months % 12 + 1, 1) - _dt.timedelta(days=1)
+
+
+def claim_ratio_movement(spark: SparkSession, base: str, previous=None, as_of=None) -> DataFrame:
+    """What moved each product's claim ratio since the previous report, a quarter earlier by default."""
+    as_of = valuation_date(spark, as_of)
+    previous = quarter_before(as_of) if previous is None else valuation_date(spark, previous)
+    return movement.claim_ratio_movement(read_raw(spark, base, "policies"), read_raw(spark, base, "claims"), previous, as_of)
+
+
 # Queries of this module that take (spark, folder of raw extracts).
 QUERY_NAMES = [
     "kpi_totals",
@@ -92,4 +106,5 @@ QUERY_NAMES = [
     "kpi_cube_city_age_product",
     "exposure_counts",
     "loss_ratio_by_underwriting_year",
+    "claim_ratio_movement",
 ]

@@ -1,13 +1,14 @@
-"""Claim frequency and severity models on product and customer age band."""
+"""Claim frequency and severity by product and customer age band, and how price moves quotes to policies."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskledger.config import valuation_date
+from riskledger.config import new_work_dir, valuation_date
 from riskledger.functions.expressions import as_date
-from riskledger.operators import dimensions, facts, glm, staging
+from riskledger.operators import dimensions, facts, glm, logistic, staging
+from riskledger.operators import offers as offer_ops
 from riskledger.sources.raw import read_raw
 
 FACTORS = ["product", "age_group"]
@@ -132,9 +133,41 @@ def claim_severity_glm(spark: SparkSession, base: str, as_of=None, penalty: floa
     return glm.gamma_glm(spark, rows, FACTORS, "y", penalty)
 
 
+def quote_rows(offers: DataFrame, stg_policies: DataFrame, window_days: int = 30) -> DataFrame:
+    """Per priced quote: ``y`` (1 when a policy followed), relative log price, product and source.
+
+    The price is set against the mean quote for the same coverage.
+    """
+    judged = offer_ops.with_conversion(
+        offers.select("offer_id", "customer_id", "product_code", "product_variant", "offer_datetime",
+                      "premium_offered", "sales_source", "coverage_hash")
+        .where(F.col("coverage_hash").isNotNull() & (F.col("premium_offered") > 0)),
+        stg_policies, window_days,
+    )
+    usual = judged.groupBy("coverage_hash").agg(
+        (F.sum("premium_offered").cast("double") / F.count(F.lit(1))).alias("usual")
+    )
+    return judged.join(usual, "coverage_hash").select(
+        F.col("converts").cast("int").alias("y"),
+        F.log(F.col("premium_offered").cast("double") / F.col("usual")).alias("price"),
+        F.coalesce("product_code", F.lit("")).alias("product"),
+        F.coalesce("sales_source", F.lit("")).alias("source"),
+    )
+
+
+def quote_conversion_model(spark: SparkSession, base: str, window_days: int = 30, penalty: float = 0.1) -> DataFrame:
+    """How a quote's chance of becoming a policy depends on its price, product and sales source."""
+    policies = staging.stg_policies(read_raw(spark, base, "policies"))
+    path = new_work_dir(spark, "quotes")
+    quote_rows(read_raw(spark, base, "offers"), policies, window_days).write.parquet(path)
+    fitted = logistic.fit(spark.read.parquet(path), "price", ["product", "source"], penalty)
+    return glm.coefficients(spark, fitted)
+
+
 # Queries of this module that take (spark, folder of raw extracts).
 QUERY_NAMES = [
     "claim_frequency_glm",
     "claim_severity_glm",
     "premium_adequacy_by_segment",
+    "quote_conversion_model",
 ]

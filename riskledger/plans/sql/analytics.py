@@ -274,3 +274,21 @@ SELECT c.accident_year, CAST(c.latest_dev AS INTEGER) AS latest_development_year
 FROM cum c LEFT JOIN tails t ON t.latest_dev = c.latest_dev
 WHERE c.development_year = c.latest_dev""",
 )
+
+# The day's terms by a plain join of each claim with all rows of its policy loaded so far.
+CLAIMS_WITH_TERMS_AT_LOSS_SQL = """
+WITH losses AS (SELECT DISTINCT claim_id, policy_id, claim_date, claim_amount FROM claims)
+SELECT c.claim_id, c.policy_id, c.claim_date, c.claim_amount,
+       p.policy_version, p.start_date, p.end_date, p.sum_insured,
+       CASE WHEN p.policy_id IS NOT NULL
+            THEN coalesce(c.claim_date BETWEEN p.start_date AND coalesce(p.end_date, DATE '9999-12-31'), false) END AS in_cover,
+       CASE WHEN p.policy_id IS NOT NULL AND c.claim_amount IS NOT NULL
+            THEN if(c.claim_amount > p.sum_insured, c.claim_amount - p.sum_insured, 0) END AS amount_above_insured
+FROM losses c LEFT JOIN policies p
+  ON p.policy_id = c.policy_id AND CAST(p.loaded_at AT TIME ZONE 'UTC' AS DATE) <= c.claim_date
+QUALIFY row_number() OVER (
+  PARTITION BY c.claim_id
+  ORDER BY p.policy_version DESC NULLS LAST, p.loaded_at DESC NULLS LAST, p.customer_id DESC NULLS LAST,
+           p.product_code DESC NULLS LAST, p.product_variant DESC NULLS LAST, p.start_date DESC NULLS LAST,
+           p.end_date DESC NULLS LAST, p.policy_status DESC NULLS LAST, p.written_premium DESC NULLS LAST,
+           p.sum_insured DESC NULLS LAST) = 1"""

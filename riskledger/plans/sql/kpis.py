@@ -83,3 +83,49 @@ GROUP BY cur.product_code, coalesce(r.count_rule, 'policies')"""
 LOSS_RATIO_BY_UNDERWRITING_YEAR_SQL = _star_query(
     f"SELECT underwriting_year, product_code, {_MEASURES} FROM star_rows GROUP BY underwriting_year, product_code"
 )
+
+
+def _known_policies(name: str, day: str) -> str:
+    """The current row of every policy as far as it was loaded by the end of a day."""
+    return f"""
+{name} AS (
+  SELECT policy_id, product_code, start_date, end_date, written_premium FROM policies
+  WHERE CAST(loaded_at AT TIME ZONE 'UTC' AS DATE) <= {day}
+  QUALIFY row_number() OVER (
+    PARTITION BY policy_id
+    ORDER BY policy_version DESC NULLS LAST, loaded_at DESC, customer_id DESC NULLS LAST,
+             product_code DESC NULLS LAST, product_variant DESC NULLS LAST, start_date DESC NULLS LAST,
+             end_date DESC NULLS LAST, policy_status DESC NULLS LAST, written_premium DESC NULLS LAST) = 1)"""
+
+
+def _earned_at(day: str) -> str:
+    """Premium earned by the end of a day, in cents rounded half away from zero."""
+    days = f"if(start_date > {day}, 0, least(end_date, {day}) - start_date + 1)"
+    return (f"CAST(round(CAST(written_premium * {days} AS DOUBLE) / nullif(end_date - start_date + 1, 0) * 100) / 100"
+            " AS DECIMAL(18,2))")
+
+
+_THEN, _NOW = "DATE '2025-03-31'", "DATE '2025-06-30'"
+
+CLAIM_RATIO_MOVEMENT_SQL = f"""
+WITH {_known_policies("old", _THEN)}, {_known_policies("cur", _NOW)},
+amounts AS (
+  SELECT cur.product_code, 'e_then' AS kind, {_earned_at(_THEN)} AS amount
+  FROM (SELECT * EXCLUDE (product_code) FROM old) JOIN (SELECT policy_id, product_code FROM cur) cur USING (policy_id)
+  UNION ALL SELECT product_code, 'e_restated', {_earned_at(_THEN)} FROM cur
+  UNION ALL SELECT product_code, 'e_now', {_earned_at(_NOW)} FROM cur
+  UNION ALL
+  SELECT cur.product_code,
+         CASE WHEN CAST(loaded_at AT TIME ZONE 'UTC' AS DATE) <= {_THEN} THEN 'c_then'
+              WHEN claim_date > {_THEN} THEN 'c_new' ELSE 'c_late' END,
+         claim_amount
+  FROM claims LEFT JOIN cur USING (policy_id) WHERE CAST(loaded_at AT TIME ZONE 'UTC' AS DATE) <= {_NOW}),
+sums AS (
+  SELECT product_code,
+         {", ".join(f"coalesce(sum(amount) FILTER (kind = '{k}'), 0) AS {k}"
+                    for k in ["e_then", "e_restated", "e_now", "c_then", "c_late", "c_new"])}
+  FROM amounts GROUP BY product_code)
+SELECT product_code, e_then, e_restated - e_then, e_now - e_restated, c_then, c_late, c_new,
+       CAST(c_then AS DOUBLE) / nullif(CAST(e_then AS DOUBLE), 0),
+       CAST(c_then + c_late + c_new AS DOUBLE) / nullif(CAST(e_now AS DOUBLE), 0)
+FROM sums"""

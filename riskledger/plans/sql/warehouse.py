@@ -54,3 +54,30 @@ SELECT coalesce(p.age_group, c.age_group) AS age_group, p.avg_premium_per_policy
 FROM p FULL OUTER JOIN c ON p.age_group IS NOT DISTINCT FROM c.age_group
 ORDER BY 1 NULLS LAST"""
 )
+
+# One record per person; people are told apart by trimmed, lower-case names and birth date.
+MERGE_DUPLICATE_CUSTOMERS_SQL = """
+WITH people AS (
+  SELECT *, CASE WHEN first_name IS NULL OR last_name IS NULL OR birth_date IS NULL THEN customer_id
+            ELSE min(customer_id) OVER (PARTITION BY
+              lower(regexp_replace(first_name, '^\\s+|\\s+$', '', 'g')),
+              lower(regexp_replace(last_name, '^\\s+|\\s+$', '', 'g')), birth_date) END AS person
+  FROM customers),
+held AS (
+  SELECT customer_id, count(*) AS n FROM (
+    SELECT customer_id FROM policies QUALIFY row_number() OVER (
+      PARTITION BY policy_id
+      ORDER BY policy_version DESC NULLS LAST, loaded_at DESC, customer_id DESC NULLS LAST) = 1)
+  GROUP BY customer_id),
+quoted AS (SELECT customer_id, count(DISTINCT offer_id) AS n FROM offers GROUP BY customer_id)
+SELECT person, first(first_name ORDER BY customer_id) FILTER (first_name IS NOT NULL),
+       first(last_name ORDER BY customer_id) FILTER (last_name IS NOT NULL),
+       first(birth_date ORDER BY customer_id) FILTER (birth_date IS NOT NULL),
+       first(gender ORDER BY customer_id) FILTER (gender IS NOT NULL),
+       first(city ORDER BY customer_id) FILTER (city IS NOT NULL),
+       first(segment ORDER BY customer_id) FILTER (segment IS NOT NULL),
+       first(created_at ORDER BY customer_id) FILTER (created_at IS NOT NULL),
+       first(country ORDER BY customer_id) FILTER (country IS NOT NULL),
+       count(*), coalesce(sum(held.n), 0), coalesce(sum(quoted.n), 0)
+FROM people LEFT JOIN held USING (customer_id) LEFT JOIN quoted USING (customer_id)
+GROUP BY person"""

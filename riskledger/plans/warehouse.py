@@ -59,11 +59,12 @@ def staged_models(raw: RawTables) -> dict[str, DataFrame]:
     }
 
 
-def reporting_models(staged: dict[str, DataFrame], as_of) -> dict[str, DataFrame]:
-    """The six reporting models, built from the staged models only."""
+def reporting_models(staged: dict[str, DataFrame], as_of, fact_claims: DataFrame | None = None) -> dict[str, DataFrame]:
+    """The six reporting models, built from the staged models only; a claim fact at hand is used as it is."""
     dim_customers = dimensions.dim_customers(staged["stg_customers"], as_of)
     dim_products = dimensions.dim_products(staged["stg_policies"])
-    fact_claims = facts.fact_claims(staged["stg_claims"], staged["stg_policies"])
+    if fact_claims is None:
+        fact_claims = facts.fact_claims(staged["stg_claims"], staged["stg_policies"])
     fct = facts.fct_policy_premium(staged["stg_policies"], as_of)
     return {
         "dim_customers": dim_customers,
