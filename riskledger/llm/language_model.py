@@ -1,174 +1,133 @@
-"""Character n-gram language models with modified Kneser-Ney smoothing.
+"""Word n-gram language models with modified Kneser-Ney smoothing, counted and applied by Spark.
 
-Characters are folded into 64 classes (letters without case, digits, spaces, groups of
-other letters and of symbols), so an n-gram of four is a 24-bit number. That bounds a
-language's model at 2^24 entries however large the corpus is, which makes it safe to send
-to every task; Spark counts the n-grams of all texts.
+A word is taken with its case and with all marks up to the next word, so text strewn with
+symbols or split by bars consists of words that ordinary text doesn't have. Texts are dealt
+into two folds by their content, and each is scored by the model of the other fold: no text
+is judged by a model that has counted it. Copies and most near-copies share a fold.
+
+Counts, smoothing terms and scores stay in tables, whatever their size. A text's
+log-probability is a sum over its words and word pairs, so scoring is one join of these to
+the model's terms by hash. Words are hashed by Python, whose seed Spark sets alike everywhere.
 """
 
 from __future__ import annotations
 
-import unicodedata
-from dataclasses import dataclass
+import re
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskledger.llm.texts import in_groups
-
-ORDER = 4
-CLASS_BITS = 6
-CLASSES = 1 << CLASS_BITS
-
-
-def _class_table() -> np.ndarray:
-    """The class of every 16-bit character: 0 space, 1-26 a-z, 27 digits, then by groups."""
-    table = np.zeros(1 << 16, np.uint8)
-    for code in range(1 << 16):
-        kind = unicodedata.category(chr(code))[0]
-        if "a" <= chr(code) <= "z":
-            table[code] = code - ord("a") + 1
-        elif kind == "N":
-            table[code] = 27
-        elif kind in "LM":
-            table[code] = 28 + code % 20
-        elif not chr(code).isspace():
-            table[code] = 48 + code % 16
-    return table
-
-
-class Classes:
-    """Turns texts into arrays of n-gram numbers."""
-
-    def __init__(self):
-        self.table = _class_table()
-
-    def ngrams(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The n-grams ending at each character of each text, and where each text starts."""
-        units = [np.frombuffer((" " * (ORDER - 1) + t.lower()).encode("utf-16-le", "surrogatepass"), "<u2") for t in texts]
-        sizes = np.array([len(u) for u in units], np.int64)
-        classes = self.table[np.concatenate(units)].astype(np.uint32)
-        grams = classes[ORDER - 1 :]
-        for back in range(1, ORDER):
-            grams = grams | (classes[ORDER - 1 - back : len(classes) - back] << np.uint32(CLASS_BITS * back))
-        starts = np.cumsum(sizes) - sizes
-        inside = np.ones(len(grams), bool)  # windows that reach from one text into the next
-        for back in range(1, ORDER):
-            inside[(starts[1:] - back)] = False
-        return grams[inside], starts - (ORDER - 1) * np.arange(len(texts))
-
-
-def count_ngrams(docs: DataFrame) -> DataFrame:
-    """(lang, gram, n) over every whole text; a NULL language is a language of its own."""
+from riskledger.llm.texts import saved
 
-    def count(batches):
-        classes, sums = Classes(), {}
+BETWEEN_WORDS = re.compile(r"\s+(?=\w)")
+
+# Thai, Japanese and Chinese are written without spaces; each character counts as a word.
+UNSPACED = re.compile("[฀-๿぀-ヿ㐀-鿿]")
+
+START, END, NONE = 1, 2, 0
+MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
+
+COUNTS = "text_key long, lang string, fold int, before long, word long, n int"
+
+
+def text_key() -> Column:
+    """What a text's scores are kept under: equal for equal texts of one language."""
+    return F.xxhash64("lang", "text")
 
-        def add(lang, grams, counts):
-            sums.setdefault(lang, []).append((grams, counts))
-            if len(sums[lang]) > 16:
-                sums[lang] = [_merged(sums[lang])]
 
+def words_of(text: str) -> list[str]:
+    if not text.isascii():
+        text = UNSPACED.sub(r" \g<0>", text)
+    return BETWEEN_WORDS.split(text.strip())
+
+
+def text_ngrams(text: str) -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:
+    """The text's fold, and its distinct words (after NONE) and word pairs with their counts."""
+    words = np.array([START, *map(hash, words_of(text)), END], np.int64)
+    mixed = words.view(np.uint64)
+    triples = mixed[:-2] * MIX[0] + mixed[1:-1] * MIX[1] + mixed[2:] * MIX[2]
+    _, one, n_one = np.unique(words, return_index=True, return_counts=True)
+    _, two, n_two = np.unique(mixed[:-1] * MIX[0] + mixed[1:] * MIX[1], return_index=True, return_counts=True)
+    before = np.concatenate([np.full(len(one), NONE), words[two]])
+    return int(triples.min() & np.uint64(1)), before, np.concatenate([words[one], words[two + 1]]), np.concatenate([n_one, n_two])
+
+
+def ngrams(docs: DataFrame) -> DataFrame:
+    """The columns of COUNTS for every text of a table with columns lang and text."""
+
+    def count(batches):
         for batch in batches:
-            langs, texts = (batch.column(i).to_pylist() for i in range(2))
-            by_lang: dict = {}
-            for lang, text in zip(langs, texts):
-                by_lang.setdefault(lang, []).append(text)
-            for lang, own in by_lang.items():
-                for a, b in in_groups(own):
-                    add(lang, *np.unique(classes.ngrams(own[a:b])[0], return_counts=True))
-        for lang, parts in sums.items():
-            grams, counts = _merged(parts)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([lang] * len(grams), pa.string()), pa.array(grams.astype(np.int32)), pa.array(counts)],
-                names=["lang", "gram", "n"])
-
-    texts = docs.where("length(text) > 0").select(F.col("lang").cast("string"), "text")
-    return texts.mapInArrow(count, "lang string, gram int, n bigint").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-
-
-def _merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    grams, at = np.unique(np.concatenate([g for g, _ in parts]), return_inverse=True)
-    return grams, np.bincount(at, np.concatenate([c for _, c in parts])).astype(np.int64)
-
-
-@dataclass
-class Model:
-    """One language's probabilities: per order, sorted n-grams with their log-probability and
-    sorted contexts with the log-weight that an n-gram unseen after them gives the next order."""
-
-    grams: list[np.ndarray]
-    log_p: list[np.ndarray]
-    contexts: list[np.ndarray]
-    log_weight: list[np.ndarray]
-
-    @classmethod
-    def fit(cls, grams: np.ndarray, counts: np.ndarray) -> Model:
-        """Interpolated modified Kneser-Ney; shorter n-grams count the characters seen before them."""
-        order = np.argsort(grams)
-        tables = [(grams[order].astype(np.uint32), counts[order].astype(float))]
-        for n in range(ORDER - 1, 0, -1):
-            shorter, types = np.unique(tables[0][0] & np.uint32((1 << CLASS_BITS * n) - 1), return_counts=True)
-            tables.insert(0, (shorter, types.astype(float)))
-        model, below = cls([], [], [], []), None
-        for n, (codes, c) in enumerate(tables, 1):
-            of = [max(float((c == k).sum()), 1.0) for k in (1, 2, 3, 4)]
-            y = of[0] / (of[0] + 2 * of[1])
-            cut = np.clip([k - (k + 1) * y * of[k] / of[k - 1] for k in (1, 2, 3)], 0.05, [0.95, 1.95, 2.95])
-            discount = cut[np.minimum(c, 3).astype(int) - 1]
-            contexts, at = np.unique(codes >> np.uint32(CLASS_BITS), return_inverse=True)
-            total = np.bincount(at, c)
-            weight = np.bincount(at, discount) / total
-            lower = 1 / CLASSES if below is None else below[np.searchsorted(
-                model.grams[-1], codes & np.uint32((1 << CLASS_BITS * (n - 1)) - 1))]
-            below = (c - discount) / total[at] + weight[at] * lower
-            for kept, new in zip((model.grams, model.log_p, model.contexts, model.log_weight),
-                                 (codes, np.log(below), contexts, np.log(weight))):
-                kept.append(new if new.dtype == np.uint32 else new.astype(np.float32))
-        return model
-
-    def score(self, grams: np.ndarray, n: int = ORDER) -> np.ndarray:
-        """The log-probability of each n-gram's last character after the others."""
-        if n == 0:
-            return np.full(len(grams), -np.log(CLASSES), np.float32)
-        codes = self.grams[n - 1]
-        at = np.minimum(np.searchsorted(codes, grams), len(codes) - 1)
-        out = self.log_p[n - 1][at]
-        missed = np.flatnonzero(codes[at] != grams)
-        if len(missed):
-            rest = grams[missed]
-            contexts = self.contexts[n - 1]
-            at = np.minimum(np.searchsorted(contexts, rest >> np.uint32(CLASS_BITS)), len(contexts) - 1)
-            weight = np.where(contexts[at] == rest >> np.uint32(CLASS_BITS), self.log_weight[n - 1][at], 0)
-            out[missed] = weight + self.score(rest & np.uint32((1 << CLASS_BITS * (n - 1)) - 1), n - 1)
-        return out
-
-
-def fit(docs: DataFrame) -> dict[str | None, Model]:
-    """A model per language from all texts of a table with columns lang and text."""
-    table = count_ngrams(docs).toArrow()
-    langs = table.column("lang").combine_chunks().dictionary_encode()
-    at = langs.indices.fill_null(-1).to_numpy(zero_copy_only=False)
-    grams, counts = table.column("gram").to_numpy().astype(np.uint32), table.column("n").to_numpy()
-    names = {i: name for i, name in enumerate(langs.dictionary.to_pylist())} | {-1: None}
-    return {names[i]: Model.fit(grams[at == i], counts[at == i]) for i in np.unique(at).tolist()}
-
-
-class Scorer:
-    """Scores texts inside one task."""
-
-    def __init__(self, models: dict[str | None, Model]):
-        self.models, self.classes = models, Classes()
-
-    def perplexity(self, langs: list[str | None], texts: list[str]) -> np.ndarray:
-        """Per character; NaN for an empty text or a language without a model."""
-        out = np.full(len(texts), np.nan)
-        for lang in set(langs) & set(self.models):
-            own = [i for i, (of, text) in enumerate(zip(langs, texts)) if of == lang and text]
-            if own:
-                grams, starts = self.classes.ngrams([texts[i] for i in own])
-                sums = np.add.reduceat(self.models[lang].score(grams).astype(float), starts)
-                out[own] = np.exp(-sums / np.diff([*starts, len(grams)]))
-        return out
+            for key, lang, text in zip(*(column.to_pylist() for column in batch.columns)):
+                fold, before, word, n = text_ngrams(text)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.repeat(key, len(n)), pa.repeat(pa.scalar(lang, pa.string()), len(n)), pa.repeat(pa.scalar(fold, pa.int32()), len(n)),
+                     pa.array(before), pa.array(word), pa.array(n.astype(np.int32))],
+                    names=["text_key", "lang", "fold", "before", "word", "n"])
+
+    texts = docs.where("length(text) > 0").select(text_key(), F.coalesce("lang", F.lit("")), "text")
+    return texts.mapInArrow(count, COUNTS)
+
+
+def _discounts(table: DataFrame, order: str) -> DataFrame:
+    """Per model, what is taken off counts n of one, two, and three or more: an array named ``order``."""
+    of = [F.greatest(F.count_if(F.col("n") == k), F.lit(1)) for k in (1, 2, 3, 4)]
+    y = of[0] / (of[0] + 2 * of[1])
+    cuts = [F.least(F.greatest(k - (k + 1) * y * of[k] / of[k - 1], F.lit(0.05)), F.lit(k - 0.05)) for k in (1, 2, 3)]
+    return table.groupBy("lang", "fold").agg(F.array(*cuts).alias(order))
+
+
+def _discounted(table: DataFrame) -> DataFrame:
+    cut = F.element_at("cuts", F.least("n", F.lit(3)).cast("int"))
+    return table.join(_discounts(table, "cuts"), ["lang", "fold"]).withColumn("cut", cut).drop("cuts")
+
+
+def fit(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The models of all languages and folds: their terms by n-gram, and the score of an unknown word.
+
+    Interpolated modified Kneser-Ney: pairs by their counts, words by how many words they follow.
+    """
+    model = ["lang", "fold"]
+    counted = ngrams(docs).where(F.col("before") != NONE).groupBy(*model, "before", "word").agg(F.sum("n").alias("n"))
+    pairs = _discounted(saved(counted))
+    contexts = pairs.groupBy(*model, "before").agg(F.sum("n").alias("total"), (F.sum("cut") / F.sum("n")).alias("weight"))
+    words = saved(_discounted(pairs.groupBy(*model, "word").agg(F.count(F.lit(1)).alias("n"))))
+    unknown = saved(words.groupBy(*model).agg(
+        F.sum("n").alias("all"), (F.sum("cut") / F.sum("n") / (F.count(F.lit(1)) + 1)).alias("p_unknown")
+    ))
+    words = words.join(unknown, model).withColumn("p", (F.col("n") - F.col("cut")) / F.col("all") + F.col("p_unknown"))
+    known = pairs.join(contexts, [*model, "before"]).join(words.select(*model, "word", "p"), [*model, "word"])
+    more = F.log1p((F.col("n") - F.col("cut")) / F.col("total") / F.col("weight") / F.col("p"))
+    term = lambda table, before, word, alone, paired: table.select(
+        F.xxhash64(*model, before, word).alias("gram"), alone.alias("alone"), paired.alias("paired"))
+    none, zero = F.lit(NONE).cast("long"), F.lit(0.0)
+    terms = (
+        term(words, none, F.col("word"), F.log(F.col("p") / F.col("p_unknown")), zero)
+        .unionByName(term(contexts, none, F.col("before"), zero, F.log("weight")))
+        .unionByName(term(known, F.col("before"), F.col("word"), zero, more))
+    )
+    return terms, unknown.select(*model, F.log("p_unknown").alias("least"))
+
+
+def scores(docs: DataFrame, models: tuple[DataFrame, DataFrame]) -> DataFrame:
+    """text_key, word_score and score of every text that has words and a model.
+
+    Both are mean negative log-probabilities per word: ``score`` of each word after the one
+    before it, ``word_score`` of the words alone. Copies of a text make its word pairs known,
+    but hardly its words, as these count by how many different words they follow.
+    """
+    terms, unknown = models
+    other = (1 - F.col("fold")).cast("int")
+    wanted = ngrams(docs).select(
+        "text_key", "lang", other.alias("fold"), F.xxhash64("lang", other, "before", "word").alias("gram"),
+        "n", F.when(F.col("before") != NONE, F.col("n")).otherwise(0).alias("length"),
+    )
+    total = lambda term: F.sum(F.col("n") * F.coalesce(term, F.lit(0.0)))
+    sums = wanted.join(terms, "gram", "left").groupBy("text_key", "lang", "fold").agg(
+        total("alone").alias("alone"), total("paired").alias("paired"), F.sum("length").alias("length")
+    )
+    alone = -(F.col("alone") / F.col("length") + F.col("least"))
+    return sums.join(unknown, ["lang", "fold"]).select(
+        "text_key", alone.alias("word_score"), (alone - F.col("paired") / F.col("length")).alias("score")
+    )

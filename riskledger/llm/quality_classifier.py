@@ -1,50 +1,23 @@
 """A quality classifier that asks how much a text reads like trusted text.
 
-Character n-gram models are counted over the trusted texts only, one per language. A document
-is rejected when its perplexity is above nearly all trusted texts'. Documents are dealt into
-two folds, and each is scored by the model of the other fold's trusted texts, so no text is
-judged by a model that has seen it and the threshold is a held-out one. The counts are sharded
-by fold and language: a text's n-grams are joined to one sorted shard, and the model's number
-space bounds every shard.
+Word n-gram models are counted over the trusted texts only, one per language and fold. A
+document is rejected when its perplexity is above nearly all trusted texts'. Each is scored by
+the model of the other fold's trusted texts, so no text is judged by a model that has seen it
+and the threshold is a held-out one.
 """
 
 from __future__ import annotations
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskledger.llm import language_model
-from riskledger.llm.texts import map_texts, saved
+from riskledger.llm.texts import saved
 
 # The share of trusted texts whose perplexity lies within the threshold.
 TRUSTED_SHARE = 0.995
 
 
-def _shard(fold: Column) -> Column:
-    return F.concat_ws(":", fold.cast("string"), F.coalesce("lang", F.lit("")))
-
-
-def _fold() -> Column:
-    return F.pmod(F.xxhash64("doc_id"), F.lit(2))
-
-
-def scores(docs: DataFrame, models: dict) -> DataFrame:
-    """doc_id, lang, perplexity and whether there is any text, per document."""
-    shared = docs.sparkSession.sparkContext.broadcast(models)
-
-    def prepare():
-        scorer = language_model.Scorer(shared.value)
-        return lambda texts, shards: [
-            pa.array(scorer.perplexity(shards, texts), from_pandas=True), pa.array([bool(t) for t in texts])
-        ]
-
-    sharded = docs.select("doc_id", "lang", "text", _shard(1 - _fold()).alias("shard"))
-    return map_texts(
-        sharded, prepare, "perplexity double, has_text boolean", inputs=("text", "shard"), keep=["doc_id", "lang"]
-    )
-
-
 def classify(docs: DataFrame, trusted: DataFrame, share: float = TRUSTED_SHARE) -> DataFrame:
     """doc_id, lang, perplexity, threshold and kept for every document.
 
@@ -58,11 +31,13 @@ def classify(docs: DataFrame, trusted: DataFrame, share: float = TRUSTED_SHARE)
     ids = trusted.select("doc_id").distinct()
     # The number of trusted texts has no bound, so the join never sends their ids to every task.
     good = known.join(ids.hint("shuffle_hash"), "doc_id", "left_semi")
-    scored = saved(scores(known, language_model.fit(good.select(_shard(_fold()).alias("lang"), "text"))))
+    scores = language_model.scores(known, language_model.fit(good))
+    keyed = known.select("doc_id", "lang", (F.length("text") > 0).alias("has_text"), language_model.text_key().alias("text_key"))
+    scored = saved(keyed.join(scores, "text_key", "left").withColumn("perplexity", F.exp("score")))
     limits = scored.join(ids, "doc_id", "left_semi").groupBy(F.col("lang").alias("of")).agg(
         F.percentile_approx("perplexity", share, 10_000).alias("threshold")
     )
     within = F.col("perplexity") <= F.col("threshold")
     return scored.join(limits, F.col("lang").eqNullSafe(F.col("of")), "left").select(
-        "doc_id", "lang", "perplexity", "threshold", (F.col("has_text") & F.coalesce(within, F.lit(True))).alias("kept")
+        "doc_id", "lang", "perplexity", "threshold", (F.coalesce("has_text", F.lit(False)) & F.coalesce(within, F.lit(True))).alias("kept")
     )

@@ -1,8 +1,9 @@
 """Quality rules: repetition and length limits, and perplexity bands per language.
 
-The perplexity comes from character n-gram models that Spark counts over the whole corpus,
-one per language. Texts far more predictable than their language's median (boilerplate,
-loops) and far less predictable (debris, wrong language) are rejected.
+The perplexity comes from word n-gram models that Spark counts over all texts that keep the
+repetition and length limits, per language. Texts far more predictable than others of their
+language (strings of common words) and far less predictable (debris, wrong language) are
+rejected.
 """
 
 from __future__ import annotations
@@ -60,22 +61,32 @@ def text_counts(text: str) -> tuple[int, int, int, int, int]:
     )
 
 
-def measured(docs: DataFrame, models: dict) -> DataFrame:
-    """doc_id, lang, the counts of COUNTS and the perplexity (NULL: cannot be told) per document."""
-    shared = docs.sparkSession.sparkContext.broadcast(models)
+def measured(docs: DataFrame) -> DataFrame:
+    """doc_id, lang, text_key, the counts of COUNTS and base_failed per document."""
 
     def prepare():
-        scorer = language_model.Scorer(shared.value)
+        return lambda texts: list(map(pa.array, np.array([text_counts(t) for t in texts], np.int64).reshape(-1, len(COUNTS)).T.copy()))
 
-        def compute(texts, langs):
-            counts = np.array([text_counts(t) for t in texts], np.int64).reshape(-1, len(COUNTS))
-            perplexity = scorer.perplexity([lang or None for lang in langs], texts)
-            return [*map(pa.array, counts.T.copy()), pa.array(perplexity, from_pandas=True)]
+    keyed = docs.select("doc_id", "lang", "text", language_model.text_key().alias("text_key"))
+    counts = map_texts(keyed, prepare, ", ".join(f"{c} bigint" for c in COUNTS), keep=["doc_id", "lang", "text_key"])
+    failed = (F.col("n_words") < MIN_WORDS) | (F.col("n_repeat_words") * 100 > F.col("n_words") * MAX_REPEAT_PERCENT)
+    return counts.withColumn("base_failed", failed)
 
-        return compute
 
-    added = ", ".join(f"{c} bigint" for c in COUNTS) + ", perplexity double"
-    return map_texts(docs, prepare, added, inputs=("text", "lang"), keep=["doc_id", "lang"])
+def _judged(docs: DataFrame, band: tuple[float, float]) -> DataFrame:
+    known = docs.withColumn("lang", F.when(F.col("lang") != "", F.col("lang")))
+    counts = saved(measured(known))
+    texts = known.select("lang", "text", language_model.text_key().alias("text_key"))
+    sound = texts.join(counts.where(~F.col("base_failed")).select("text_key").distinct(), "text_key", "left_semi")
+    measures = saved(counts.join(language_model.scores(known, language_model.fit(sound)), "text_key", "left"))
+    medians = measures.where(~F.col("base_failed")).groupBy(F.col("lang").alias("of")).agg(
+        F.percentile_approx(F.exp("score"), 0.5, 10_000).alias("median")
+    )
+    within = (F.exp("score") / F.col("median")).between(*band)
+    return measures.join(medians, F.col("lang").eqNullSafe(F.col("of")), "left").select(
+        "text_key", "doc_id", *COUNTS, F.exp("score").alias("perplexity"), "base_failed",
+        (~F.col("base_failed") & F.coalesce(within, F.lit(True))).alias("kept"),
+    )
 
 
 def judge(docs: DataFrame, band: tuple[float, float] = BAND) -> DataFrame:
@@ -83,22 +94,15 @@ def judge(docs: DataFrame, band: tuple[float, float] = BAND) -> DataFrame:
 
     base_failed marks texts under MIN_WORDS words (NULL and empty ones too) and texts with
     over MAX_REPEAT_PERCENT percent of their words in repeated windows. Of the others those
-    within their language's perplexity band are kept; an empty language counts as NULL, and
-    NULL is a language of its own.
+    within their language's perplexity band are kept. An empty language counts as NULL, and NULL is a language
+    of its own. Perplexity is per word, and NULL where it cannot be told. The verdict depends
+    on language and text only; documents without doc_id get one like any others.
     """
-    known = docs.withColumn("lang", F.when(F.col("lang") != "", F.col("lang")))
-    measures = saved(measured(known, language_model.fit(known)))
-    failed = (F.col("n_words") < MIN_WORDS) | (F.col("n_repeat_words") * 100 > F.col("n_words") * MAX_REPEAT_PERCENT)
-    medians = measures.where(~failed).groupBy(F.col("lang").alias("of")).agg(
-        F.percentile_approx("perplexity", 0.5, 10_000).alias("median")
-    )
-    share = F.col("perplexity") / F.col("median")
-    return measures.join(medians, F.col("lang").eqNullSafe(F.col("of")), "left").select(
-        "doc_id", *COUNTS, "perplexity", failed.alias("base_failed"),
-        (~failed & F.coalesce(share.between(*band), F.lit(True))).alias("kept"),
-    )
+    return _judged(docs, band).drop("text_key")
 
 
 def passing(docs: DataFrame, band: tuple[float, float] = BAND) -> DataFrame:
-    """The documents that the rules keep, with all their columns."""
-    return docs.join(judge(docs, band).where("kept").select("doc_id"), "doc_id", "left_semi")
+    """The documents that the rules keep, with all their columns, also those without doc_id."""
+    kept = _judged(docs, band).where("kept").select("text_key").distinct()
+    key = F.xxhash64(F.when(F.col("lang") != "", F.col("lang")), "text")
+    return docs.join(kept, key == kept["text_key"], "left_semi")
