@@ -3,7 +3,7 @@
 The perplexity comes from word n-gram models that Spark counts over all texts that keep the
 repetition and length limits, per language. Texts far more predictable than others of their
 language (strings of common words) and far less predictable (debris, wrong language) are
-rejected.
+rejected. How far is measured by the spread of the language's own texts.
 """
 
 from __future__ import annotations
@@ -19,8 +19,13 @@ from riskledger.llm.texts import map_texts, saved
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 
-# A text is kept when its perplexity lies between these multiples of its language's median.
-BAND = (0.75, 2.0)
+# A text is kept when its log-perplexity lies within this many standard deviations of its
+# language's median. The deviation is told from the median distance, which debris hardly moves.
+DEVIATIONS = 4.0
+PER_MEDIAN_DISTANCE = 1.4826
+
+# The least median distance, for languages with few or very uniform texts.
+LEAST_DISTANCE = 0.05
 
 SPACES = " \t\n\v\f\r"
 SYMBOLS = "#*$%&|<>"
@@ -73,36 +78,48 @@ def measured(docs: DataFrame) -> DataFrame:
     return counts.withColumn("base_failed", failed)
 
 
-def _judged(docs: DataFrame, band: tuple[float, float]) -> DataFrame:
+def _limits(measures: DataFrame, deviations: float) -> DataFrame:
+    """Per language the least and highest word_score and the highest score of texts to keep."""
+    middle = lambda value: F.percentile_approx(value, 0.5, 10_000)
+    names = ["word_score", "score"]
+    sound = measures.where(~F.col("base_failed"))
+    medians = sound.groupBy(F.col("lang").alias("of")).agg(*[middle(c).alias(f"{c}_median") for c in names])
+    far = {c: F.greatest(middle(F.abs(F.col(c) - F.col(f"{c}_median"))), F.lit(LEAST_DISTANCE)) * PER_MEDIAN_DISTANCE * deviations for c in names}
+    median = {c: F.first(f"{c}_median") for c in names}
+    return sound.join(medians, F.col("lang").eqNullSafe(F.col("of"))).groupBy("of").agg(
+        (median["word_score"] - far["word_score"]).alias("least_word_score"),
+        *[(median[c] + far[c]).alias(f"most_{c}") for c in names],
+    )
+
+
+def _judged(docs: DataFrame, deviations: float) -> DataFrame:
     known = docs.withColumn("lang", F.when(F.col("lang") != "", F.col("lang")))
     counts = saved(measured(known))
     texts = known.select("lang", "text", language_model.text_key().alias("text_key"))
     sound = texts.join(counts.where(~F.col("base_failed")).select("text_key").distinct(), "text_key", "left_semi")
     measures = saved(counts.join(language_model.scores(known, language_model.fit(sound)), "text_key", "left"))
-    medians = measures.where(~F.col("base_failed")).groupBy(F.col("lang").alias("of")).agg(
-        F.percentile_approx(F.exp("score"), 0.5, 10_000).alias("median")
-    )
-    within = (F.exp("score") / F.col("median")).between(*band)
-    return measures.join(medians, F.col("lang").eqNullSafe(F.col("of")), "left").select(
+    within = F.col("word_score").between(F.col("least_word_score"), F.col("most_word_score")) & (F.col("score") <= F.col("most_score"))
+    return measures.join(_limits(measures, deviations), F.col("lang").eqNullSafe(F.col("of")), "left").select(
         "text_key", "doc_id", *COUNTS, F.exp("score").alias("perplexity"), "base_failed",
         (~F.col("base_failed") & F.coalesce(within, F.lit(True))).alias("kept"),
     )
 
 
-def judge(docs: DataFrame, band: tuple[float, float] = BAND) -> DataFrame:
+def judge(docs: DataFrame, deviations: float = DEVIATIONS) -> DataFrame:
     """doc_id, the counts of COUNTS, perplexity, base_failed and kept, for every document.
 
     base_failed marks texts under MIN_WORDS words (NULL and empty ones too) and texts with
     over MAX_REPEAT_PERCENT percent of their words in repeated windows. Of the others those
-    within their language's perplexity band are kept. An empty language counts as NULL, and NULL is a language
+    within their language's limits are kept. The lower limit reads words alone, so a text is
+    not rejected for having copies. An empty language counts as NULL, and NULL is a language
     of its own. Perplexity is per word, and NULL where it cannot be told. The verdict depends
     on language and text only; documents without doc_id get one like any others.
     """
-    return _judged(docs, band).drop("text_key")
+    return _judged(docs, deviations).drop("text_key")
 
 
-def passing(docs: DataFrame, band: tuple[float, float] = BAND) -> DataFrame:
+def passing(docs: DataFrame, deviations: float = DEVIATIONS) -> DataFrame:
     """The documents that the rules keep, with all their columns, also those without doc_id."""
-    kept = _judged(docs, band).where("kept").select("text_key").distinct()
+    kept = _judged(docs, deviations).where("kept").select("text_key").distinct()
     key = F.xxhash64(F.when(F.col("lang") != "", F.col("lang")), "text")
     return docs.join(kept, key == kept["text_key"], "left_semi")
