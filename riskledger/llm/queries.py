@@ -31,9 +31,9 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def trusted_text_classifier(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's perplexity under models of the texts labelled good, and the verdict."""
+    """Every document's perplexity under models of the texts labelled good and not toxic, and the verdict."""
     labels = spark.read.parquet(f"{folder}/labels.parquet")
-    return quality_classifier.classify(documents(spark, folder), labels.where("quality = 1"))
+    return quality_classifier.classify(documents(spark, folder), labels.where("quality = 1 AND toxic = 0"))
 
 
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
