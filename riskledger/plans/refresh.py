@@ -1,8 +1,9 @@
 """Keeping the published warehouse up to date with what has arrived since the last run.
 
 Next to the ten models a refresh stores what the following one starts from: the current
-raw row of each policy, which ranks versions that arrive later, and how far each extract
-has been taken in.
+raw row of each policy, which ranks versions that arrive later, and the raw rows of each
+extract that have been taken in. New rows are told by comparing with these, not by their
+times, so late files and loads that were incomplete at the last refresh are taken in too.
 """
 
 from __future__ import annotations
@@ -32,6 +33,13 @@ def changed_rows(old: DataFrame, new: DataFrame) -> tuple[int, int]:
     return left[0] or 0, left[1] or 0
 
 
+def new_rows(rows: DataFrame, taken: DataFrame) -> DataFrame:
+    """The rows that are not among those taken; of repeated rows, as many as there are more of."""
+    both = rows.withColumn("__n", F.lit(1)).unionByName(taken.withColumn("__n", F.lit(-1)))
+    left = both.groupBy(*rows.columns).agg(F.sum("__n").alias("__n")).where("__n > 0")
+    return left.withColumn("__n", F.explode(F.sequence(F.lit(1).cast("long"), "__n"))).drop("__n")
+
+
 def rekeyed_claims(fact_claims: DataFrame, policies: DataFrame) -> DataFrame:
     """The claim fact with the keys of the given policies; claims of other policies stay as they are."""
     keys = facts.policy_lookup(policies).select("idd_pol_policy", F.struct("idd_cus_customer", "idd_prd_product").alias("keys"))
@@ -43,8 +51,8 @@ def rekeyed_claims(fact_claims: DataFrame, policies: DataFrame) -> DataFrame:
 def refresh_warehouse_at(spark: SparkSession, raw: RawTables, root: str, as_of) -> DataFrame:
     """Take in the raw rows that arrived since the last refresh and move the valuation date.
 
-    The first refresh of a folder takes in all rows. Every row needs an arrival time, and rows
-    that arrive later must carry a later one. All ten tables are published together, and only
+    The first refresh of a folder takes in all rows, later ones all rows not taken in before,
+    whatever their times. All ten tables are published together, and only
     if one of them changed. Returns table_name, row_count, rows_added and rows_removed.
     """
     store = TableStore(spark, root)
@@ -52,16 +60,11 @@ def refresh_warehouse_at(spark: SparkSession, raw: RawTables, root: str, as_of)
     old = (lambda name: store.read(name, before)) if before else None
 
     arrived = {}
-    for name, column in ARRIVAL.items():
-        rows = getattr(raw, name)
-        kind = rows.schema[column].dataType
-        marks = rows.select(F.col(column).alias("until"))
-        if old:
-            taken = old(f"taken_{name}")
-            rows = rows.where(F.col(column) > taken.scalar())
-            marks = rows.select(F.col(column).alias("until")).unionByName(taken)
-        arrived[name] = rows
-        store.write(run_id, f"taken_{name}", marks.agg(F.coalesce(F.max("until"), F.lit("0001-01-01").cast(kind)).alias("until")))
+    for name in ARRIVAL:
+        rows, taken = getattr(raw, name), old(f"taken_rows_{name}") if old else None
+        # Stored before use: an extract may still grow while the refresh runs.
+        arrived[name] = store.write(run_id, f"arrived_{name}", new_rows(rows, taken) if old else rows)
+        store.write(run_id, f"taken_rows_{name}", taken.unionByName(arrived[name]) if old else arrived[name])
 
     rows = arrived["policies"].unionByName(old("policy_rows")) if old else arrived["policies"]
     current = store.write(run_id, "policy_rows", staging.current_policy_rows(rows))

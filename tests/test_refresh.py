@@ -41,3 +41,22 @@ def test_extracts_that_start_empty_are_taken_in_later(spark, sf0001, tmp_dir):
     refresh.refresh_warehouse_at(spark, _until(raw, "1900-01-01"), tmp_dir, "2025-06-30")
     report = refresh.refresh_warehouse_at(spark, raw, tmp_dir, "2025-06-30").collect()
     assert {r["table_name"]: r["rows_added"] for r in report}["stg_offers"] == raw.offers.count()
+
+
+def test_late_rows_and_rows_of_an_incomplete_load_are_taken_in(spark, sf0001, tmp_dir):
+    raw, store = RawTables.load(spark, sf0001), TableStore(spark, tmp_dir)
+    same_time = {n: getattr(raw, n).withColumn(c, F.lit("2025-01-31").cast(getattr(raw, n).schema[c].dataType)) for n, c in refresh.ARRIVAL.items()}
+    # Half of the rows come later, with the arrival time of the others or, for claims, an older one.
+    later = {n: F.pmod(F.xxhash64(*rows.columns), F.lit(2)) == 1 for n, rows in same_time.items()}
+    same_time["claims"] = same_time["claims"].withColumn("loaded_at", F.when(later["claims"], F.col("loaded_at") - F.expr("INTERVAL 9 DAYS")).otherwise(F.col("loaded_at")))
+    late = F.col("loaded_at") < F.lit("2025-01-30").cast("timestamp")
+    first = RawTables(**{n: rows.where(~(late if n == "claims" else later[n])) for n, rows in same_time.items()})
+    refresh.refresh_warehouse_at(spark, first, tmp_dir, "2025-06-30")
+    refresh.refresh_warehouse_at(spark, RawTables(**same_time), tmp_dir, "2025-06-30")
+    for name, expected in build_models(RawTables(**same_time), "2025-06-30").as_dict().items():
+        assert refresh.changed_rows(expected, store.read(name)) == (0, 0), name
+
+
+def test_repeated_rows_count(spark):
+    rows = lambda *values: spark.createDataFrame([(v, None) for v in values], "a int, b int")
+    assert sorted(r["a"] for r in refresh.new_rows(rows(1, 1, 1, 2, 3), rows(1, 2, 4)).collect()) == [1, 1, 3]
