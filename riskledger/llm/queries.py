@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskledger.config import new_work_dir
 from riskledger.llm import (
     bpe,
+    collocations,
     decontaminate,
     licences,
     line_dedup,
@@ -15,6 +17,8 @@ from riskledger.llm import (
     secrets,
     simhash,
     substring_dedup,
+    vector_codes,
+    web_archive,
 )
 from riskledger.llm.texts import documents
 
@@ -75,3 +79,21 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", *[count(rule.kind) for rule in secrets.BASE_RULES],
         F.sha2(secrets.written(basic), 256).alias("base_sha256"), secrets.written(F.col("secrets")).alias("spans"),
     )
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's phrases whose words stand together most unlike chance."""
+    return collocations.collocations(documents(spark, folder))
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's code of 16 bytes and how far it is from what the code stands for."""
+    return vector_codes.code_errors(spark.read.parquet(f"{folder}/embeddings.parquet"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """All pages as read back from web archives that store equal payloads once."""
+    path = new_work_dir(spark, "archives")
+    web_archive.write_archives(spark.read.parquet(f"{folder}/pages.parquet"), path)
+    records = web_archive.resolve(web_archive.read_archives(spark, path))
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
