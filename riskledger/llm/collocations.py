@@ -1,8 +1,9 @@
 """Collocations: phrases whose words stand together far more often than chance would have it.
 
-Words are counted first, then pairs of frequent words, then longer phrases made up of frequent
-pairs; a bit table of fixed size tells what is frequent. What is left is a table of
-frequent phrases with their counts. It is merge-joined with itself in two sort orders, by the
+Words, then pairs of frequent words, then longer phrases made up of frequent pairs are counted
+by their hashes, packed in arrays. A bit table of fixed size keeps which hashes are frequent, and
+only phrases that it holds are counted by their words. What is left is a table of frequent
+phrases with their exact counts. It is merge-joined with itself in two sort orders, by the
 phrases' first parts and by their last ones, to set each phrase against its parts and against
 the longer phrases around it.
 """
@@ -19,8 +20,12 @@ from pyspark.sql import functions as F
 
 from riskledger.llm.texts import in_groups, saved
 
-# Size of the table that tells frequent phrases, as a power of two. Where phrases outnumber its
-# bits, more rare phrases are counted and dropped again; results stay the same.
+LONGEST = 5
+
+# Hashes have 42 bits: 10 for the group they are shuffled by and 32 for the place in it. Hashes
+# that share their upper TABLE_BITS share a bit of the table; where frequent phrases outnumber
+# its bits, more rare phrases are counted and dropped again, and results stay the same.
+HASH_BITS = 42
 TABLE_BITS = 27
 
 # A byte that UTF-8 text never holds stands for the marks between pieces.
@@ -29,6 +34,9 @@ _BREAKS = bytes.maketrans(b".,;:!?\n\v\f\r", BREAK * 10)
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
+# Language totals are joined in this many copies, so that one language spreads over many tasks.
+COPIES = 64
+
 
 def words_of(text: str) -> list[bytes]:
     """The text's words, with A-Z in lower case, and a BREAK after each piece."""
@@ -36,77 +44,62 @@ def words_of(text: str) -> list[bytes]:
     return (data.replace(BREAK, b" \xff ") + b" \xff").split()
 
 
-def _hashes(words: list[bytes]) -> np.ndarray:
-    """The words' hashes by Python, whose seed Spark sets alike in all tasks."""
-    return np.array(list(map(hash, words)), np.int64).view(np.uint64)
-
-
-def _slots(lang: str, hashes: np.ndarray, order: int) -> np.ndarray:
-    """The place in the bit table of the phrase of ``order`` words that starts at each word."""
-    n = len(hashes) - order + 1
-    keys = np.full(n, hash(lang), np.int64).view(np.uint64)
-    for k in range(order):
-        keys = (keys ^ keys >> np.uint64(32)) * _MIX + hashes[k : k + n]
-    return (keys ^ keys >> np.uint64(32)) * _MIX >> np.uint64(64 - TABLE_BITS)
-
+def _phrases(lang: str, words: list[bytes], table: np.ndarray, settled: int, longest: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Per order up to ``longest``: where phrases start that can be frequent, and their hashes.
 
-def _phrases(lang: str, words: list[bytes], orders: tuple[int, ...], frequent: np.ndarray | None) -> Iterator[bytes]:
-    """The phrases of these orders inside pieces all of whose shorter parts may be frequent.
-
-    ``frequent`` is the bit table of the phrases of one word less than the first order.
+    ``table`` knows the phrases of up to ``settled`` words; longer ones can be frequent if the
+    phrases inside them can. Words are hashed by Python, whose seed Spark sets alike in all tasks.
     """
-    if frequent is None:
-        yield from (w for w in words if w != BREAK)
-        return
-    size = orders[0] - 1
-    if len(words) < orders[-1]:
-        words = words + [BREAK] * orders[-1]
-    hashes = _hashes(words)
-    slots = _slots(lang, hashes, size)
-    known = frequent[slots >> np.uint64(6)] >> (slots & np.uint64(63)) & np.uint64(1) == 1
-    breaks = hashes == _hashes([BREAK])
-    for k in range(size):
-        known &= ~breaks[k : k + len(known)]
-    starts = known
-    for order in orders:
-        starts = starts[:-1] & known[order - size :]
-        yield from (b" ".join(words[i : i + order]) for i in np.flatnonzero(starts).tolist())
-
-
-def _counts(texts: DataFrame, orders: tuple[int, ...], frequent) -> DataFrame:
-    """lang, phrase and n, how often the phrases of these orders occur."""
+    hashes = np.array(list(map(hash, words)), np.int64).view(np.uint64)
+    can = hashes != np.uint64(hash(BREAK) % (1 << 64))
+    mixed = np.full(len(words) + 1, hash(lang), np.int64).view(np.uint64)
+    for order in range(1, min(longest, len(words)) + 1):
+        mixed = mixed[:-1] * _MIX + hashes[order - 1 :]
+        mixed ^= mixed >> np.uint64(32)
+        if order > 1:
+            can = can[:-1] & can[1:]
+        starts = np.flatnonzero(can)
+        keys = mixed[starts] * _MIX >> np.uint64(64 - HASH_BITS)
+        if order <= settled:
+            bits = keys >> np.uint64(HASH_BITS - TABLE_BITS)
+            held = table[bits >> np.uint64(6)] >> (bits & np.uint64(63)) & np.uint64(1) == 1
+            can[starts[~held]] = False
+            starts, keys = starts[held], keys[held]
+        yield order, starts, keys
+
+
+def _words_by_language(batches) -> Iterator[dict[str, list[bytes]]]:
+    for batch in batches:
+        langs, texts = batch.column(0).to_pylist(), batch.column(1).to_pylist()
+        for a, b in in_groups(texts):
+            words = defaultdict(list)
+            for lang, text in zip(langs[a:b], texts[a:b]):
+                words[lang] += words_of(text)
+            yield words
+
+
+def _add_frequent(texts: DataFrame, table: np.ndarray, settled: int, longest: int, least: int) -> None:
+    """Sets the bits of the phrases of more than ``settled`` words that may occur ``least`` times."""
+    known = texts.sparkSession.sparkContext.broadcast(table)
 
     def count(batches):
-        table = frequent and frequent.value
-        for batch in batches:
-            langs, contents = batch.column(0).to_pylist(), batch.column(1).to_pylist()
-            for a, b in in_groups(contents):
-                words = defaultdict(list)
-                for lang, text in zip(langs[a:b], contents[a:b]):
-                    words[lang] += words_of(text)
-                for lang, listed in words.items():
-                    found = Counter(_phrases(lang, listed, orders, table))
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.repeat(lang, len(found)), pa.array(list(found), pa.binary()).cast(pa.string()),
-                         pa.array(list(found.values()), pa.int64())], names=["lang", "phrase", "n"])
-
-    return texts.mapInArrow(count, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
-
-
-def _bit_table(phrases: DataFrame, order: int):
-    """The bits of all phrases, broadcast; its size is fixed by TABLE_BITS."""
-
-    def place(batches):
-        for batch in batches:
-            pairs = zip(*(column.to_pylist() for column in batch.columns))
-            slots = [_slots(lang, _hashes(phrase.encode().split(b" ")), order)[0] for lang, phrase in pairs]
-            yield pa.RecordBatch.from_arrays([pa.array(np.array(slots, np.int64))], names=["slot"])
-
-    slots = phrases.select("lang", "phrase").mapInArrow(place, "slot long")
-    bits = slots.groupBy(F.expr("slot div 64").alias("at")).agg(F.expr("bit_or(shiftleft(1L, int(slot % 64)))").alias("bits")).toArrow()
-    table = np.zeros(1 << TABLE_BITS - 6, np.uint64)
-    table[bits["at"].to_numpy()] = bits["bits"].to_numpy().view(np.uint64)
-    return phrases.sparkSession.sparkContext.broadcast(table)
+        for words in _words_by_language(batches):
+            found = [keys for lang, listed in words.items()
+                     for order, _, keys in _phrases(lang, listed, known.value, settled, longest) if order > settled]
+            keys, n = np.unique(np.concatenate([np.empty(0, np.uint64), *found]), return_counts=True)
+            shards = (keys >> np.uint64(32)).astype(np.int32)
+            cuts = np.append(np.flatnonzero(np.diff(shards, prepend=-1)), len(keys)).astype(np.int32)
+            split = lambda values: pa.ListArray.from_arrays(pa.array(cuts), pa.array(values))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(shards[cuts[:-1]]), split(keys.astype(np.uint32).view(np.int32)), split(n.astype(np.int32))],
+                names=["shard", "keys", "counts"])
+
+    packed = texts.mapInArrow(count, "shard int, keys array<int>, counts array<int>").repartition("shard")
+    counts = packed.select("shard", F.inline(F.arrays_zip("keys", "counts"))).groupBy("shard", "keys").agg(F.sum("counts").alias("n"))
+    bit = F.expr(f"shiftright(shiftleft(cast(shard as bigint), 32) | (keys & 4294967295L), {HASH_BITS - TABLE_BITS})")
+    bits = counts.where(F.col("n") >= least).select(bit.alias("bit")).groupBy(F.expr("bit div 64").alias("at")).agg(
+        F.expr("bit_or(shiftleft(1L, int(bit % 64)))").alias("bits")).toArrow()
+    table[bits["at"].to_numpy()] |= bits["bits"].to_numpy().view(np.uint64)
 
 
 def frequent_phrases(docs: DataFrame, least: int) -> tuple[DataFrame, DataFrame]:
@@ -116,14 +109,26 @@ def frequent_phrases(docs: DataFrame, least: int) -> tuple[DataFrame, DataFrame]
     the number of all word occurrences.
     """
     texts = docs.select(F.coalesce("lang", F.lit("und")), F.coalesce("text", F.lit("")))
-    counted = saved(_counts(texts, (1,), None).withColumn("rare", F.col("n") < least).groupBy(
-        "lang", F.when(~F.col("rare"), F.col("phrase")).alias("phrase")).agg(F.sum("n").alias("n")))
-    words = counted.where("phrase IS NOT NULL")
-    pairs = saved(_counts(texts, (2,), _bit_table(words, 1)).where(F.col("n") >= least))
-    longer = saved(_counts(texts, (3, 4, 5), _bit_table(pairs, 2)).where(F.col("n") >= least))
-    size = F.length(F.regexp_replace("phrase", "[^ ]+", "")) + 1
-    phrases = words.unionByName(pairs).unionByName(longer).withColumn("size", size)
-    return phrases, counted.groupBy("lang").agg(F.sum("n").alias("total"))
+    table = np.zeros(1 << TABLE_BITS - 6, np.uint64)
+    for settled, longest in ((0, 1), (1, 2), (2, LONGEST)):
+        _add_frequent(texts, table, settled, longest, least)
+    known = docs.sparkSession.sparkContext.broadcast(table)
+
+    def count(batches):
+        for words in _words_by_language(batches):
+            for lang, listed in words.items():
+                yield pa.RecordBatch.from_pydict(
+                    {"lang": [lang], "phrase": pa.nulls(1, pa.string()), "size": pa.array([0], pa.int32()), "n": [len(listed) - listed.count(BREAK)]})
+                for order, starts, _ in _phrases(lang, listed, known.value, LONGEST, LONGEST):
+                    found = Counter(b" ".join(listed[i : i + order]) for i in starts.tolist())
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.repeat(lang, len(found)), pa.array(list(found), pa.binary()).cast(pa.string()),
+                         pa.repeat(pa.scalar(order, pa.int32()), len(found)), pa.array(list(found.values()), pa.int64())],
+                        names=["lang", "phrase", "size", "n"])
+
+    counted = texts.mapInArrow(count, "lang string, phrase string, size int, n long")
+    exact = saved(counted.groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n")).where((F.col("n") >= least) | (F.col("size") == 0)))
+    return exact.where("size > 0"), exact.where("size = 0").select("lang", F.col("n").alias("total"))
 
 
 def score_phrases(phrases: DataFrame, totals: DataFrame) -> DataFrame:
@@ -141,10 +146,12 @@ def score_phrases(phrases: DataFrame, totals: DataFrame) -> DataFrame:
     cuts = longer.withColumn("k", F.explode(F.sequence(F.lit(1), F.col("size") - 1)))
     cuts = cuts.withColumn("first", first(F.col("k"))).withColumn("rest", rest(F.col("k")))
     in_prefix_order = cuts.join(part("first", "l"), ["lang", "first"])
-    in_suffix_order = in_prefix_order.join(part("rest", "r"), ["lang", "rest"]).join(totals, "lang")
+    in_suffix_order = in_prefix_order.join(part("rest", "r"), ["lang", "rest"])
+    spread = totals.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(COPIES - 1))))
+    measured = in_suffix_order.withColumn("copy", F.pmod(F.hash("phrase"), F.lit(COPIES))).join(spread, ["lang", "copy"])
     # Counts of up to 15 digits keep both products within the 38 digits of a decimal.
     score = F.expr("(cast(1000 * n as decimal(18)) * cast(total as decimal(15))) div (cast(l as decimal(15)) * cast(r as decimal(15)))")
-    weakest = in_suffix_order.groupBy("lang", "phrase").agg(
+    weakest = measured.groupBy("lang", "phrase").agg(
         F.first("n").alias("n"), F.first("total").alias("total"), F.min(F.struct(score.alias("score"), "k", "l", "r")).alias("cut"))
     inner = F.explode(F.array(first(F.col("size") - 1), rest(F.lit(1))))
     extended = longer.select("lang", inner.alias("phrase"), "n").groupBy("lang", "phrase").agg(F.max("n").alias("extended"))
@@ -162,7 +169,7 @@ def collocations(docs: DataFrame, least: int = 100, top: int = 2000) -> DataFram
     comes first by its bytes. Texts without language count as ``und``; NULL and empty texts hold
     no words, and an empty table gives an empty result.
     """
-    alone = score_phrases(*map(saved, frequent_phrases(docs, least))).where("extended < n")
+    alone = score_phrases(*frequent_phrases(docs, least)).where("extended < n")
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("n"), "phrase")
     ranked = alone.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
     return ranked.select("lang", F.col("rank").cast("long").alias("rank"), "phrase", F.col("n").alias("a"), "l", "r", F.col("total").alias("n"), "score")

@@ -55,4 +55,5 @@ def test_equals_a_plain_count(spark):
 
 def test_tables_without_frequent_phrases(spark):
     assert collocations(spark.createDataFrame([], SCHEMA)).count() == 0
-    assert collocations(spark.createDataFrame([(1, "en", "a b", None)], SCHEMA)).count() == 0
+    assert collocations(spark.createDataFrame([(1, "en", "", None)], SCHEMA)).count() == 0
+    assert collocations(spark.createDataFrame([(1, "en", "a b", None), (2, None, None, None)], SCHEMA)).count() == 0
