@@ -34,6 +34,9 @@ _BREAKS = bytes.maketrans(b".,;:!?\n\v\f\r", BREAK * 10)
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
+# A task passes its counts on when it holds this many different phrases.
+HELD_PHRASES = 500_000
+
 # Language totals are joined in this many copies, so that one language spreads over many tasks.
 COPIES = 64
 
@@ -102,6 +105,15 @@ def _add_frequent(texts: DataFrame, table: np.ndarray, settled: int, longest: in
     table[bits["at"].to_numpy()] |= bits["bits"].to_numpy().view(np.uint64)
 
 
+def _as_rows(counts: tuple[tuple[str, int], dict[bytes | None, int]]) -> pa.RecordBatch:
+    """lang, phrase, size and n of one language's phrases of one size."""
+    (lang, size), found = counts
+    return pa.RecordBatch.from_arrays(
+        [pa.repeat(lang, len(found)), pa.array(list(found), pa.binary()).cast(pa.string()),
+         pa.repeat(pa.scalar(size, pa.int32()), len(found)), pa.array(list(found.values()), pa.int64())],
+        names=["lang", "phrase", "size", "n"])
+
+
 def frequent_phrases(docs: DataFrame, least: int) -> tuple[DataFrame, DataFrame]:
     """All phrases of up to five words found ``least`` times or more, and each language's length.
 
@@ -115,16 +127,17 @@ def frequent_phrases(docs: DataFrame, least: int) -> tuple[DataFrame, DataFrame]
     known = docs.sparkSession.sparkContext.broadcast(table)
 
     def count(batches):
+        totals, found = Counter(), defaultdict(Counter)
         for words in _words_by_language(batches):
             for lang, listed in words.items():
-                yield pa.RecordBatch.from_pydict(
-                    {"lang": [lang], "phrase": pa.nulls(1, pa.string()), "size": pa.array([0], pa.int32()), "n": [len(listed) - listed.count(BREAK)]})
+                totals[lang] += len(listed) - listed.count(BREAK)
                 for order, starts, _ in _phrases(lang, listed, known.value, LONGEST, LONGEST):
-                    found = Counter(b" ".join(listed[i : i + order]) for i in starts.tolist())
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.repeat(lang, len(found)), pa.array(list(found), pa.binary()).cast(pa.string()),
-                         pa.repeat(pa.scalar(order, pa.int32()), len(found)), pa.array(list(found.values()), pa.int64())],
-                        names=["lang", "phrase", "size", "n"])
+                    found[lang, order].update(b" ".join(listed[i : i + order]) for i in starts.tolist())
+            if sum(map(len, found.values())) > HELD_PHRASES:
+                yield from map(_as_rows, found.items())
+                found.clear()
+        yield from map(_as_rows, found.items())
+        yield from (_as_rows(((lang, 0), {None: n})) for lang, n in totals.items())
 
     counted = texts.mapInArrow(count, "lang string, phrase string, size int, n long")
     exact = saved(counted.groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n")).where((F.col("n") >= least) | (F.col("size") == 0)))
