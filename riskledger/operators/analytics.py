@@ -536,7 +536,7 @@ def customer_360(
     )
 
 
-def _normalized(c: str) -> Column:
+def normalized_name(c: str) -> Column:
     """Trim Unicode white space at both ends and lower-case (letters with marks stay distinct)."""
     return F.lower(F.regexp_replace(F.col(c), r"(?U)^\s+|\s+$", ""))
 
@@ -549,7 +549,7 @@ def customer_duplicates(customers: DataFrame) -> DataFrame:
     """
     keyed = customers.where(
         F.col("first_name").isNotNull() & F.col("last_name").isNotNull() & F.col("birth_date").isNotNull()
-    ).select("customer_id", _normalized("first_name").alias("__f"), _normalized("last_name").alias("__l"), "birth_date")
+    ).select("customer_id", normalized_name("first_name").alias("__f"), normalized_name("last_name").alias("__l"), "birth_date")
     keys = ["__f", "__l", "birth_date"]
     groups = (
         keyed.groupBy(*keys)

@@ -6,9 +6,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskledger.plans import analytics, audits, checks, history, jobs, kpis, models, offers, refresh, warehouse
+from riskledger.plans import analytics, audits, checks, history, jobs, kpis, models, offers, portfolio, reach, refresh, warehouse
 
-_MODULES = [warehouse, offers, audits, checks, kpis, analytics, history, jobs, refresh, models]
+_MODULES = [warehouse, offers, audits, checks, kpis, analytics, history, jobs, refresh, models, portfolio, reach]
 
 
 def batch_queries() -> dict[str, Callable[..., DataFrame]]:

@@ -7,9 +7,9 @@ either. ``reference_sql()`` maps query names to their SQL.
 
 from __future__ import annotations
 
-from riskledger.plans.sql import analytics, kpis, offers, quality, warehouse
+from riskledger.plans.sql import analytics, kpis, offers, portfolio, quality, warehouse
 
-_MODULES = [warehouse, quality, kpis, offers, analytics]
+_MODULES = [warehouse, quality, kpis, offers, analytics, portfolio]
 
 
 def reference_sql() -> dict[str, str]:
