@@ -16,6 +16,9 @@ from riskledger.llm.texts import without
 
 WINDOW = 3
 
+# Columns used on the way, under names that documents don't have.
+STARTS, COVERED = "__window_starts", "__covered_lines"
+
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with the value computed once, however often the body uses it."""
@@ -59,20 +62,20 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     stay as they are, as do NULL texts and rows without doc_id; a text may become empty.
     Existing columns named like the added ones are replaced.
     """
-    base = without(docs, ["n_lines", "n_removed", "removed", "starts"])
-    joined = base.join(repeated_lines(docs), "doc_id", "left")
+    base = without(docs, ["n_lines", "n_removed", "removed"])
+    joined = base.join(repeated_lines(docs).withColumnRenamed("starts", STARTS), "doc_id", "left")
     shifted = lambda covered, by: F.transform(covered, lambda i: i + by)
     covered = F.array_sort(F.array_distinct(F.flatten(F.transform(
-        F.coalesce("starts", F.array().cast("array<int>")), lambda i: F.sequence(i, i + WINDOW - 1)))))
+        F.coalesce(STARTS, F.array().cast("array<int>")), lambda i: F.sequence(i, i + WINDOW - 1)))))
     runs = lambda c: F.arrays_zip(
         F.array_except(c, shifted(c, 1)).alias("first"), F.array_except(c, shifted(c, -1)).alias("last"))
     left = lambda lines: F.array_join(F.transform(
-        F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("covered")), lambda i: F.get(lines, i)), "\n")
-    marked = joined.withColumn("covered", covered)
-    text = F.when(F.col("starts").isNull(), F.col("text")).otherwise(let(lines_of(F.col("text")), left))
+        F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col(COVERED)), lambda i: F.get(lines, i)), "\n")
+    marked = joined.withColumn(COVERED, covered)
+    text = F.when(F.col(STARTS).isNull(), F.col("text")).otherwise(let(lines_of(F.col("text")), left))
     return marked.select(
         *[text.alias("text") if c.lower() == "text" else F.col(f"`{c}`") for c in base.columns],
         F.size(lines_of(F.col("text"))).alias("n_lines"),
-        F.size("covered").alias("n_removed"),
-        let(F.col("covered"), runs).cast("array<struct<first:int,last:int>>").alias("removed"),
+        F.size(COVERED).alias("n_removed"),
+        let(F.col(COVERED), runs).cast("array<struct<first:int,last:int>>").alias("removed"),
     )

@@ -74,7 +74,10 @@ def trigram_query(pattern: str) -> list[frozenset[str]]:
 
 
 def candidates(docs: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
-    """doc_id and ``kinds``, the rules whose trigram query the document's postings satisfy."""
+    """doc_id and ``kinds``, the rules whose trigram query the document's postings satisfy.
+
+    The table of wanted trigrams is broadcast; it is as small as the rules are few.
+    """
     clauses = [
         (rule.kind, number, trigram, len(trigrams))
         for rule in rules for number, trigrams in enumerate(trigram_query(rule.pattern)) for trigram in sorted(trigrams)
@@ -84,7 +87,7 @@ def candidates(docs: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
     held = let(F.lower("text"), lambda text: F.filter(known, lambda trigram: F.contains(text, trigram)))
     postings = docs.select("doc_id", F.explode(held).alias("trigram"))
     return (
-        postings.join(wanted, "trigram")
+        postings.join(F.broadcast(wanted), "trigram")
         .groupBy("doc_id", "kind", "clause").agg(F.count_distinct("trigram").alias("n"), F.first("needed").alias("needed"))
         .where("n = needed").groupBy("doc_id").agg(F.collect_set("kind").alias("kinds"))
     )
@@ -115,7 +118,7 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = BASE_RULES + SERVICE
 
     Each rule's matches are leftmost and don't overlap; matches whose group is too short are
     dropped after matching. Offsets count code points, the end is exclusive. NULL and empty
-    texts have no secrets.
+    texts have no secrets. Rows without doc_id are not in the index, so all rules read them.
     """
     unindexed = [r.kind for r in rules if frozenset() in trigram_query(r.pattern)]
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
@@ -124,7 +127,7 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = BASE_RULES + SERVICE
     none = F.array().cast("array<struct<start:int,place:int,end:int,kind:string>>")
     found = [
         _spans(F.col("text"), rule, place) if rule.kind in unindexed
-        else F.when(F.array_contains("kinds", rule.kind), _spans(F.col("text"), rule, place)).otherwise(none)
+        else F.when(F.array_contains("kinds", rule.kind) | F.col("doc_id").isNull(), _spans(F.col("text"), rule, place)).otherwise(none)
         for place, rule in enumerate(rules)
     ]
     return joined.select("doc_id", F.array_sort(F.flatten(F.array(*found))).alias("secrets"))

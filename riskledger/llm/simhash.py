@@ -245,6 +245,11 @@ def near_duplicates(docs: DataFrame, words_per_shingle: int = 3, distance: int =
 
 
 def one_of_each(docs: DataFrame, words_per_shingle: int = 3, distance: int = 3) -> DataFrame:
-    """The documents without near-duplicates: of each group, the one with the smallest id."""
+    """The documents without near-duplicates: of each group, the one with the smallest id.
+
+    Documents without doc_id all stay, as nothing tells which of them to keep.
+    """
     groups = near_duplicates(docs, words_per_shingle, distance)
-    return docs.join(groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id"), "doc_id", "left_semi")
+    first = groups.where(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias("first"))
+    nameless = docs.sparkSession.range(1).select(F.lit(None).cast(first.schema["first"].dataType).alias("first"))
+    return docs.join(first.union(nameless), F.col("doc_id").eqNullSafe(F.col("first")), "left_semi")

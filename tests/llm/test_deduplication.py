@@ -60,9 +60,17 @@ def test_later_three_line_windows_are_removed(spark):
         assert (got[i]["text"], got[i]["n_removed"]) == (want, len(gone)), i
 
 
-def test_columns_named_like_added_ones_are_replaced(spark):
-    docs = spark.createDataFrame([(1, "a", 5, "z")], "doc_id long, text string, N_Lines int, other string")
-    assert line_dedup.remove_repeated_lines(docs).columns == ["doc_id", "text", "other", "n_lines", "n_removed", "removed"]
+def test_columns_named_like_added_ones_are_replaced_and_others_kept(spark):
+    docs = spark.createDataFrame([(1, "a", 5, "y", "z")], "doc_id long, text string, N_Lines int, covered string, starts string")
+    got = line_dedup.remove_repeated_lines(docs)
+    assert got.columns == ["doc_id", "text", "covered", "starts", "n_lines", "n_removed", "removed"]
+    assert got.first()[:4] == (1, "a", "y", "z")
+
+
+def test_documents_without_id_stay(spark):
+    rows = [(None, "one text"), (None, "another one entirely"), (1, "a third text"), (2, "a third text"), (3, "and a fourth")]
+    got = simhash.one_of_each(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, got.collect()), key=str) == sorted([r for r in rows if r[0] != 2], key=str)
 
 
 def _fingerprint(text: str) -> int:
