@@ -18,7 +18,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from riskledger.config import AS_OF_CONF, RAW_FORMAT_CONF, today_utc
+from riskledger.config import RAW_FORMAT_CONF, valuation_date
 from riskledger.plans import jobs, registry
 
 
@@ -50,7 +50,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = _session()
     if args.raw_format:
         spark.conf.set(RAW_FORMAT_CONF, args.raw_format)
-    as_of = args.as_of or spark.conf.get(AS_OF_CONF, None) or today_utc()
+    as_of = valuation_date(spark, args.as_of)
     if args.command == "run-data-tests":
         outcome = jobs.run_data_tests_at(spark, args.raw, as_of)
         outcome.results.show(50, truncate=False)

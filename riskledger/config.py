@@ -3,7 +3,8 @@
 Settings are read from the Spark session so that a scheduler can set them per run
 without code changes:
 
-* ``riskledger.as_of`` -- valuation date (``yyyy-mm-dd``) used when a job is not given one.
+* ``riskledger.as_of`` -- valuation date (``yyyy-mm-dd``) used when a job is not given one. Where it is
+  unset, the environment variable ``RISKLEDGER_AS_OF`` counts, and without that the day of the run.
 * ``riskledger.raw_format`` -- ``parquet`` (default) or ``csv``, the format of the raw extracts.
 * ``spark.checkpoint.dir`` -- shared folder (e.g. on HDFS or object storage) where jobs
   write checkpoints, staging areas and stream state. On a cluster it must be set; only a
@@ -19,19 +20,16 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Valuation date of the reporting period the published jobs are set up for, used when
-# neither an argument nor the ``riskledger.as_of`` setting gives one.
-REPORTING_DATE = _dt.date(2025, 6, 30)
-
 AS_OF_CONF = "riskledger.as_of"
+AS_OF_VARIABLE = "RISKLEDGER_AS_OF"
 RAW_FORMAT_CONF = "riskledger.raw_format"
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def valuation_date(spark: SparkSession, as_of=None) -> _dt.date:
-    """Resolve the valuation date: explicit argument, then session setting, then the default."""
+    """Resolve the valuation date: explicit argument, session setting, environment variable, today."""
     if as_of is None:
-        as_of = spark.conf.get(AS_OF_CONF, None) or REPORTING_DATE
+        as_of = spark.conf.get(AS_OF_CONF, None) or os.environ.get(AS_OF_VARIABLE) or today_utc()
     if isinstance(as_of, _dt.datetime):
         return as_of.date()
     if isinstance(as_of, _dt.date):

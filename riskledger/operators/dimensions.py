@@ -62,15 +62,3 @@ def dim_policies(stg_policies: DataFrame, as_of) -> DataFrame:
         elapsed_days("d_cov_start", "d_cov_end", as_of).alias("elapsed_policy_days"),
         F.datediff("d_cov_end", as_date(as_of)).cast("long").alias("days_till_policy_expiry"),
     )
-
-
-def with_product_key(df: DataFrame, products: DataFrame) -> DataFrame:
-    """Look up ``idd_prd_product`` by code and variant; a NULL part never matches.
-
-    No broadcast is forced: adaptive execution broadcasts the dimension after measuring
-    it, and shuffles both sides when it is large.
-    """
-    lookup = products.select("idd_prd_product", "product_code", "product_variant").dropDuplicates(
-        ["product_code", "product_variant"]
-    )
-    return df.join(lookup, ["product_code", "product_variant"], "left")

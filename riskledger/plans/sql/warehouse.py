@@ -19,19 +19,6 @@ SELECT offer_id, customer_id AS idd_cus_customer, product_code, product_variant,
 FROM offers"""
 DIM_CUSTOMERS_SQL = with_ctes(DIM_CUSTOMERS, body="SELECT * FROM dim_customers")
 DIM_PRODUCTS_SQL = with_star("SELECT * FROM dim_products")
-DIM_POLICIES_SQL = with_ctes(
-    STG_POLICIES,
-    body=f"""
-SELECT idd_pol_policy, idd_cus_customer, product_code, product_variant, d_cov_start, d_cov_end, policy_status,
-       sales_channel, currency,
-       CASE WHEN date_diff('day', d_cov_start, d_cov_end) + 1 <> 0
-            THEN date_diff('day', d_cov_start, d_cov_end) + 1 END AS total_policy_term_days,
-       CAST(CASE WHEN {AS_OF} < d_cov_start THEN 0
-                 WHEN {AS_OF} >= d_cov_end THEN date_diff('day', d_cov_start, d_cov_end) + 1
-                 ELSE date_diff('day', d_cov_start, {AS_OF}) + 1 END AS BIGINT) AS elapsed_policy_days,
-       date_diff('day', {AS_OF}, d_cov_end) AS days_till_policy_expiry
-FROM stg_policies""",
-)
 FACT_CLAIMS_SQL = with_star("SELECT * FROM fact_claims")
 FCT_POLICY_PREMIUM_SQL = with_star("SELECT * FROM fct_policy_premium")
 CLAIMS_BY_PRODUCT_SQL = with_star(

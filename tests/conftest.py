@@ -25,6 +25,7 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.checkpoint.dir", checkpoints)
+        .config("riskledger.as_of", "2025-06-30")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -31,7 +31,7 @@ def test_query_matches_reference_sql(spark, request, folder_fixture, name):
     assert_same_rows(actual, expected, name)
 
 
-@pytest.mark.parametrize("name", ["fct_policy_premium", "dim_policies", "offers_with_uniqueness"])
+@pytest.mark.parametrize("name", ["fct_policy_premium", "offers_with_uniqueness"])
 def test_column_names_and_order_match(spark, sf0001, name):
     con = duck_for(sf0001)
     expected = [d[0] for d in con.execute(SQL[name]).description]

@@ -62,6 +62,25 @@ def test_age_cases(spark, birth, age, band):
     assert (got["age_years"], got["age_group"]) == (age, band)
 
 
+DATED_CASES = [
+    # start, end, term days, elapsed days, days until expiry
+    ("2025-07-01", "2026-06-30", 365, 0, 365),
+    ("2025-06-30", "2025-06-30", 1, 1, 0),
+    ("2025-01-01", "2025-12-31", 365, 181, 184),
+    ("2024-01-01", "2024-12-31", 366, 366, -181),
+    ("2025-03-01", "2025-02-28", None, 0, -122),
+    ("2025-03-11", "2025-03-01", -9, -9, -121),
+    ("2025-01-01", None, None, 181, None),
+]
+
+
+@pytest.mark.parametrize("start,end,term,elapsed,left", DATED_CASES)
+def test_policy_dimension_cases(spark, start, end, term, elapsed, left):
+    raw = spark.createDataFrame([policy("P-1", start, end)], POLICIES)
+    row = dimensions.dim_policies(staging.stg_policies(raw), AS_OF).first()
+    assert tuple(row) == ("P-1", 1, "AUTO", "CASCO", D(start), end and D(end), "Active", "Online", "EUR", term, elapsed, left)
+
+
 def test_latest_version_ranks_null_lowest_then_load_time(spark):
     rows = [
         policy("P-1", "2025-01-01", "2025-12-31", "100.00", version=1),
