@@ -37,6 +37,9 @@ _MIX = np.uint64(0x9E3779B97F4A7C15)
 # A task passes its counts on when it holds this many different phrases.
 HELD_PHRASES = 500_000
 
+# Exact counts are shuffled and added up in this many groups.
+SHARDS = 1024
+
 # Language totals are joined in this many copies, so that one language spreads over many tasks.
 COPIES = 64
 
@@ -105,13 +108,34 @@ def _add_frequent(texts: DataFrame, table: np.ndarray, settled: int, longest: in
     table[bits["at"].to_numpy()] |= bits["bits"].to_numpy().view(np.uint64)
 
 
-def _as_rows(counts: tuple[tuple[str, int], dict[bytes | None, int]]) -> pa.RecordBatch:
-    """lang, phrase, size and n of one language's phrases of one size."""
-    (lang, size), found = counts
+def _packed(found: Counter[bytes]) -> pa.RecordBatch:
+    """The counts of keys, one row per shard that the keys are dealt into."""
+    shards = np.array([hash(key) & SHARDS - 1 for key in found], np.int32)
+    order = np.argsort(shards, kind="stable")
+    cuts = np.append(np.flatnonzero(np.diff(shards[order], prepend=-1)), len(order)).astype(np.int32)
+    keys, n = pa.array(list(found), pa.binary()).take(pa.array(order)), np.array(list(found.values()), np.int64)[order]
     return pa.RecordBatch.from_arrays(
-        [pa.repeat(lang, len(found)), pa.array(list(found), pa.binary()).cast(pa.string()),
-         pa.repeat(pa.scalar(size, pa.int32()), len(found)), pa.array(list(found.values()), pa.int64())],
-        names=["lang", "phrase", "size", "n"])
+        [pa.array(shards[order][cuts[:-1]]), pa.ListArray.from_arrays(pa.array(cuts), keys), pa.ListArray.from_arrays(pa.array(cuts), pa.array(n))],
+        names=["shard", "keys", "counts"])
+
+
+def _added_up(batches) -> Iterator[pa.RecordBatch]:
+    """lang, phrase and n from packed counts that come in order of their shards."""
+
+    def rows(total: Counter[bytes]) -> pa.RecordBatch:
+        langs, phrases = zip(*(key.decode().rsplit("\t", 1) for key in total)) if total else ((), ())
+        return pa.RecordBatch.from_arrays(
+            [pa.array(langs, pa.string()), pa.array(phrases, pa.string()), pa.array(total.values(), pa.int64())], names=["lang", "phrase", "n"])
+
+    current, total = None, Counter()
+    for batch in batches:
+        for shard, keys, counts in zip(*(column.to_pylist() for column in batch.columns)):
+            if shard != current:
+                yield rows(total)
+                current, total = shard, Counter()
+            for key, n in zip(keys, counts):
+                total[key] += n
+    yield rows(total)
 
 
 def frequent_phrases(docs: DataFrame, least: int) -> tuple[DataFrame, DataFrame]:
@@ -127,21 +151,24 @@ def frequent_phrases(docs: DataFrame, least: int) -> tuple[DataFrame, DataFrame]
     known = docs.sparkSession.sparkContext.broadcast(table)
 
     def count(batches):
-        totals, found = Counter(), defaultdict(Counter)
+        found = Counter()
         for words in _words_by_language(batches):
             for lang, listed in words.items():
-                totals[lang] += len(listed) - listed.count(BREAK)
+                # Words and phrases hold no tabs. The empty phrase stands for all words.
+                start = lang.encode() + b"\t"
+                found[start] += len(listed) - listed.count(BREAK)
                 for order, starts, _ in _phrases(lang, listed, known.value, LONGEST, LONGEST):
-                    found[lang, order].update(b" ".join(listed[i : i + order]) for i in starts.tolist())
-            if sum(map(len, found.values())) > HELD_PHRASES:
-                yield from map(_as_rows, found.items())
+                    found.update(start + b" ".join(listed[i : i + order]) for i in starts.tolist())
+            if len(found) > HELD_PHRASES:
+                yield _packed(found)
                 found.clear()
-        yield from map(_as_rows, found.items())
-        yield from (_as_rows(((lang, 0), {None: n})) for lang, n in totals.items())
+        yield _packed(found)
 
-    counted = texts.mapInArrow(count, "lang string, phrase string, size int, n long")
-    exact = saved(counted.groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n")).where((F.col("n") >= least) | (F.col("size") == 0)))
-    return exact.where("size > 0"), exact.where("size = 0").select("lang", F.col("n").alias("total"))
+    packed = texts.mapInArrow(count, "shard int, keys array<binary>, counts array<long>")
+    counted = packed.repartition("shard").sortWithinPartitions("shard").mapInArrow(_added_up, "lang string, phrase string, n long")
+    exact = saved(counted.where((F.col("n") >= least) | (F.col("phrase") == "")))
+    size = F.length(F.regexp_replace("phrase", "[^ ]+", "")) + 1
+    return exact.where("phrase != ''").withColumn("size", size), exact.where("phrase = ''").select("lang", F.col("n").alias("total"))
 
 
 def score_phrases(phrases: DataFrame, totals: DataFrame) -> DataFrame:
