@@ -5,31 +5,46 @@ symbols or split by bars consists of words that ordinary text doesn't have. Text
 into two folds by their content, and each is scored by the model of the other fold: no text
 is judged by a model that has counted it. Copies and most near-copies share a fold.
 
-Counts, smoothing terms and scores stay in tables, whatever their size. A text's
-log-probability is a sum over its words and word pairs, so scoring is one join of these to
-the model's terms by hash. Words are hashed by Python, whose seed Spark sets alike everywhere.
+Every word pair of every text goes to a shard by its hash, once, in packed arrays. The shards
+hold the pair counts as sorted arrays. They exchange what they know of each word (how often it
+comes first, how many words it follows), then score the same pairs where they lie and send back
+one sum per text. Words are hashed by Python, whose seed Spark sets alike everywhere.
 """
 
 from __future__ import annotations
 
 import re
+from collections import defaultdict
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskledger.llm.texts import saved
-
 BETWEEN_WORDS = re.compile(r"\s+(?=\w)")
 
 # Thai, Japanese and Chinese are written without spaces; each character counts as a word.
 UNSPACED = re.compile("[฀-๿぀-ヿ㐀-鿿]")
 
-START, END, NONE = 1, 2, 0
+START, END = 1, 2
+WORD_BITS = np.uint64((1 << 48) - 1)
 MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
 
-COUNTS = "text_key long, lang string, fold int, before long, word long, n int"
+# There is a shard for this many characters of text, so a shard's memory doesn't follow the input.
+SHARD_CHARS = 50_000_000
+
+# A task passes its pairs on when it holds this many.
+HELD_PAIRS = 4_000_000
+
+# What is known of a word in one fold: how often it comes first in a pair, with how many words it
+# does so once, twice, and more often, and how many words it follows.
+FACTS = 5
+
+PAIRS = "lang string, shard int, chunk long, texts binary, folds binary, words binary, pairs binary, owners binary, n binary"
+WORDS = "lang string, part int, shard int, words binary, facts binary, sums array<long>"
+SUMS = "chunk long, texts binary, sums binary"
 
 
 def text_key() -> Column:
@@ -43,91 +58,198 @@ def words_of(text: str) -> list[str]:
     return BETWEEN_WORDS.split(text.strip())
 
 
-def text_ngrams(text: str) -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:
-    """The text's fold, and its distinct words (after NONE) and word pairs with their counts."""
-    words = np.array([START, *map(hash, words_of(text)), END], np.int64)
-    mixed = words.view(np.uint64)
-    triples = mixed[:-2] * MIX[0] + mixed[1:-1] * MIX[1] + mixed[2:] * MIX[2]
-    _, one, n_one = np.unique(words, return_index=True, return_counts=True)
-    _, two, n_two = np.unique(mixed[:-1] * MIX[0] + mixed[1:] * MIX[1], return_index=True, return_counts=True)
-    before = np.concatenate([np.full(len(one), NONE), words[two]])
-    return int(triples.min() & np.uint64(1)), before, np.concatenate([words[one], words[two + 1]]), np.concatenate([n_one, n_two])
+def text_pairs(text: str) -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:
+    """The text's fold, and first word, second word and count of its distinct word pairs."""
+    words = np.array([START, *map(hash, words_of(text)), END], np.int64).view(np.uint64)
+    triples = words[:-2] * MIX[0] + words[1:-1] * MIX[1] + words[2:] * MIX[2]
+    _, at, n = np.unique(words[:-1] * MIX[0] + words[1:] * MIX[1], return_index=True, return_counts=True)
+    return int(triples.min() & np.uint64(1)), words[at] & WORD_BITS, words[at + 1] & WORD_BITS, n
 
 
-def ngrams(docs: DataFrame) -> DataFrame:
-    """The columns of COUNTS for every text of a table with columns lang and text."""
+def _pack(values: np.ndarray) -> bytes:
+    """Whole numbers as compressed bytes, all lowest bytes first, then all second ones and so on."""
+    return zstandard.compress(np.ascontiguousarray(values, np.uint64).view(np.uint8).reshape(-1, 8).T.tobytes())
 
-    def count(batches):
-        for batch in batches:
-            for key, lang, text in zip(*(column.to_pylist() for column in batch.columns)):
-                fold, before, word, n = text_ngrams(text)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.repeat(key, len(n)), pa.repeat(pa.scalar(lang, pa.string()), len(n)), pa.repeat(pa.scalar(fold, pa.int32()), len(n)),
-                     pa.array(before), pa.array(word), pa.array(n.astype(np.int32))],
-                    names=["text_key", "lang", "fold", "before", "word", "n"])
 
-    texts = docs.where("length(text) > 0").select(text_key(), F.coalesce("lang", F.lit("")), "text")
-    return texts.mapInArrow(count, COUNTS)
+def _unpack(data: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(8, -1)
+    return np.ascontiguousarray(planes.T).view(np.uint64).ravel()
 
 
-def _discounts(table: DataFrame, order: str) -> DataFrame:
-    """Per model, what is taken off counts n of one, two, and three or more: an array named ``order``."""
-    of = [F.greatest(F.count_if(F.col("n") == k), F.lit(1)) for k in (1, 2, 3, 4)]
-    y = of[0] / (of[0] + 2 * of[1])
-    cuts = [F.least(F.greatest(k - (k + 1) * y * of[k] / of[k - 1], F.lit(0.05)), F.lit(k - 0.05)) for k in (1, 2, 3)]
-    return table.groupBy("lang", "fold").agg(F.array(*cuts).alias(order))
+def _gaps(ascending: np.ndarray) -> np.ndarray:
+    return np.diff(ascending, prepend=np.uint64(0))
 
 
-def _discounted(table: DataFrame) -> DataFrame:
-    cut = F.element_at("cuts", F.least("n", F.lit(3)).cast("int"))
-    return table.join(_discounts(table, "cuts"), ["lang", "fold"]).withColumn("cut", cut).drop("cuts")
+def _sharded(lang: str, texts: list[tuple], shards: int) -> Iterator[dict]:
+    """One row per shard for the pairs of some texts of one language."""
+    keys, folds, first, second, n = zip(*texts)
+    owner = np.repeat(np.arange(len(texts), dtype=np.uint32), [len(counts) for counts in n])
+    first, second, n = map(np.concatenate, (first, second, n))
+    shard = ((first * MIX[0] + second * MIX[1]) * MIX[2] >> np.uint64(32)) % np.uint64(shards)
+    keys = np.array(keys, np.int64).view(np.uint64)
+    for s in range(shards):
+        mine = np.flatnonzero(shard == s)
+        words, at = np.unique(np.concatenate([first[mine], second[mine]]), return_inverse=True)
+        pairs = at[: len(mine)].astype(np.uint64) * np.uint64(len(words)) + at[len(mine) :].astype(np.uint64)
+        order = np.argsort(pairs, kind="stable")
+        yield {
+            "lang": lang, "shard": s, "chunk": hash(keys.tobytes()), "texts": _pack(keys) if s == 0 else None,
+            "folds": zstandard.compress(bytes(folds)), "words": _pack(_gaps(words)), "pairs": _pack(_gaps(pairs[order])),
+            "owners": _pack(owner[mine][order]), "n": _pack(n[mine][order]),
+        }
 
 
-def fit(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The models of all languages and folds: their terms by n-gram, and the score of an unknown word.
+def packed_pairs(docs: DataFrame, shards: int) -> DataFrame:
+    """The columns of PAIRS for a table with text_key, lang, text and learn."""
+    schema = pa.schema([("lang", pa.string()), ("shard", pa.int32()), ("chunk", pa.int64()),
+                        *[(c, pa.binary()) for c in ("texts", "folds", "words", "pairs", "owners", "n")]])
 
-    Interpolated modified Kneser-Ney: pairs by their counts, words by how many words they follow.
-    """
-    model = ["lang", "fold"]
-    counted = ngrams(docs).where(F.col("before") != NONE).groupBy(*model, "before", "word").agg(F.sum("n").alias("n"))
-    pairs = _discounted(saved(counted))
-    contexts = pairs.groupBy(*model, "before").agg(F.sum("n").alias("total"), (F.sum("cut") / F.sum("n")).alias("weight"))
-    words = saved(_discounted(pairs.groupBy(*model, "word").agg(F.count(F.lit(1)).alias("n"))))
-    unknown = saved(words.groupBy(*model).agg(
-        F.sum("n").alias("all"), (F.sum("cut") / F.sum("n") / (F.count(F.lit(1)) + 1)).alias("p_unknown")
-    ))
-    words = words.join(unknown, model).withColumn("p", (F.col("n") - F.col("cut")) / F.col("all") + F.col("p_unknown"))
-    known = pairs.join(contexts, [*model, "before"]).join(words.select(*model, "word", "p"), [*model, "word"])
-    more = F.log1p((F.col("n") - F.col("cut")) / F.col("total") / F.col("weight") / F.col("p"))
-    term = lambda table, before, word, alone, paired: table.select(
-        F.xxhash64(*model, before, word).alias("gram"), alone.alias("alone"), paired.alias("paired"))
-    none, zero = F.lit(NONE).cast("long"), F.lit(0.0)
-    terms = (
-        term(words, none, F.col("word"), F.log(F.col("p") / F.col("p_unknown")), zero)
-        .unionByName(term(contexts, none, F.col("before"), zero, F.log("weight")))
-        .unionByName(term(known, F.col("before"), F.col("word"), zero, more))
-    )
-    return terms, unknown.select(*model, F.log("p_unknown").alias("least"))
-
-
-def scores(docs: DataFrame, models: tuple[DataFrame, DataFrame]) -> DataFrame:
+    def pack(batches):
+        held, size = defaultdict(list), 0
+        for batch in batches:
+            for key, lang, text, learn in zip(*(column.to_pylist() for column in batch.columns)):
+                fold, *pairs = text_pairs(text)
+                held[lang].append((key, fold + 2 * (not learn), *pairs))
+                size += len(pairs[0])
+                if size >= HELD_PAIRS:
+                    for of, texts in held.items():
+                        yield from (pa.RecordBatch.from_pylist([row], schema) for row in _sharded(of, texts, shards))
+                    held, size = defaultdict(list), 0
+        for of, texts in held.items():
+            yield from (pa.RecordBatch.from_pylist([row], schema) for row in _sharded(of, texts, shards))
+
+    texts = docs.where("length(text) > 0").select("text_key", F.coalesce("lang", F.lit("")), "text", F.coalesce("learn", F.lit(False)))
+    return texts.mapInArrow(pack, PAIRS)
+
+
+class Shard:
+    """The pairs of one shard and language: entries per text, and counts per fold of the learned texts."""
+
+    def __init__(self, rows: list[dict]):
+        self.words, at = np.unique(np.concatenate([np.cumsum(_unpack(r["words"]), dtype=np.uint64) for r in rows]), return_inverse=True)
+        self.folds = [np.frombuffer(zstandard.decompress(r["folds"]), np.uint8) for r in rows]
+        codes, kinds, ns, self.owners, start = [], [], [], [], 0
+        for row, folds in zip(rows, self.folds):
+            size = len(_unpack(row["words"]))
+            pairs, known = np.cumsum(_unpack(row["pairs"]), dtype=np.uint64), at[start : start + size].astype(np.uint64)
+            start += size
+            width = np.uint64(max(size, 1))
+            codes.append(known[pairs // width] * np.uint64(len(self.words)) + known[pairs % width])
+            self.owners.append(_unpack(row["owners"]).astype(np.int64))
+            kinds.append(folds[self.owners[-1]])
+            ns.append(_unpack(row["n"]).astype(np.int64))
+        self.kinds, self.n = np.concatenate(kinds), np.concatenate(ns)
+        self.pairs, self.at = np.unique(np.concatenate(codes), return_inverse=True)
+        self.first, self.second = (half.astype(np.int64) for half in np.divmod(self.pairs, np.uint64(max(len(self.words), 1))))
+        self.counts = [np.bincount(self.at, self.n * (self.kinds == fold), len(self.pairs)).astype(np.int64) for fold in (0, 1)]
+
+    def facts(self) -> np.ndarray:
+        """The FACTS of every word, first those of fold 0."""
+        sums = lambda word, values: np.bincount(word, values, len(self.words)).astype(np.int64)
+        return np.array([row for n in self.counts for row in (
+            sums(self.first, n), sums(self.first, n == 1), sums(self.first, n == 2), sums(self.first, n > 2), sums(self.second, n > 0))])
+
+
+def _how_many(counts: np.ndarray) -> list[int]:
+    """How many of the counts are 1, 2, 3 and 4."""
+    return np.bincount(np.minimum(counts, 5), minlength=6)[1:5].tolist()
+
+
+def discounts(of: np.ndarray) -> np.ndarray:
+    """What is taken off counts of zero, one, two, and three or more, given how many are 1, 2, 3 and 4."""
+    of = np.maximum(of, 1)
+    y = of[0] / (of[0] + 2 * of[1])
+    return np.array([0.0, *(min(max(k - (k + 1) * y * of[k] / of[k - 1], 0.05), k - 0.05) for k in (1, 2, 3))])
+
+
+def _told(table: pa.Table, shards: int) -> pa.Table:
+    """What a shard knows of its words, in parts by word."""
+    rows = table.to_pylist()
+    shard = Shard(rows)
+    facts, part = shard.facts(), shard.words % np.uint64(shards)
+    sums = [*_how_many(shard.counts[0]), *_how_many(shard.counts[1]), *[0] * 12]
+    return pa.Table.from_pylist([
+        {"lang": rows[0]["lang"], "part": p, "shard": rows[0]["shard"], "words": _pack(_gaps(shard.words[part == p])),
+         "facts": _pack(facts[:, part == p].ravel()), "sums": sums if p == 0 else [0] * 20} for p in range(shards)], _WORD_ROWS)
+
+
+_WORD_ROWS = pa.schema([("lang", pa.string()), ("part", pa.int32()), ("shard", pa.int32()), ("words", pa.binary()),
+                        ("facts", pa.binary()), ("sums", pa.list_(pa.int64()))])
+
+
+def _added(table: pa.Table) -> pa.Table:
+    """Adds up what all shards know of some words, and tells each shard the sums for its words."""
+    rows = table.to_pylist()
+    listed = [np.cumsum(_unpack(r["words"]), dtype=np.uint64) for r in rows]
+    words, at = np.unique(np.concatenate(listed), return_inverse=True)
+    facts = np.concatenate([_unpack(r["facts"]).reshape(2 * FACTS, -1) for r in rows], axis=1)
+    total = np.array([np.bincount(at, fact, len(words)) for fact in facts]).astype(np.int64)
+    sums = np.sum([r["sums"] for r in rows], axis=0)
+    for fold in (0, 1):
+        follows = total[fold * FACTS + 4]
+        sums[8 + 6 * fold : 14 + 6 * fold] = [*_how_many(follows), (follows > 2).sum(), follows.sum()]
+    ends = np.cumsum([len(w) for w in listed])
+    return pa.Table.from_pylist([
+        {**row, "facts": _pack(total[:, at[end - len(w) : end]].ravel()), "sums": sums.tolist() if i == 0 else [0] * 20}
+        for i, (row, w, end) in enumerate(zip(rows, listed, ends))], _WORD_ROWS)
+
+
+def _scored(pairs: pa.Table, told: pa.Table) -> pa.Table:
+    """Per text of a shard: log-probabilities of its words alone and after the word before, and their number."""
+    rows, known = pairs.to_pylist(), told.to_pylist()
+    shard = Shard(rows)
+    order = np.argsort(np.concatenate([np.cumsum(_unpack(r["words"]), dtype=np.uint64) for r in known]))
+    facts = np.concatenate([_unpack(r["facts"]).reshape(2 * FACTS, -1) for r in known], axis=1)[:, order].astype(np.float64)
+    sums, alone, paired = known[0]["totals"], np.full(len(shard.n), np.nan), np.full(len(shard.n), np.nan)
+    for fold in (0, 1):
+        total, once, twice, more, follows = facts[fold * FACTS : (fold + 1) * FACTS]
+        *few, many, every = sums[8 + 6 * fold : 14 + 6 * fold]
+        if not every:
+            continue
+        cut, cut_pairs = discounts(np.array(few)), discounts(np.array(sums[4 * fold : 4 * fold + 4]))
+        size = few[0] + few[1] + many
+        unknown = (cut[1] * few[0] + cut[2] * few[1] + cut[3] * many) / every / (size + 1)
+        word = (follows - cut[np.minimum(follows, 3).astype(int)]) / every + unknown
+        n, context = shard.counts[fold], np.maximum(total, 1)
+        weight = np.where(total > 0, (cut_pairs[1] * once + cut_pairs[2] * twice + cut_pairs[3] * more) / context, 1.0)
+        pair = (n - cut_pairs[np.minimum(n, 3)]) / context[shard.first] + weight[shard.first] * word[shard.second]
+        other = shard.kinds % 2 != fold
+        alone[other], paired[other] = np.log(word[shard.second])[shard.at[other]], np.log(pair)[shard.at[other]]
+    out, start = [], 0
+    for row, folds, owners in zip(rows, shard.folds, shard.owners):
+        mine = slice(start, start + len(owners))
+        start += len(owners)
+        n = shard.n[mine]
+        per_text = np.array([np.bincount(owners, v, len(folds)) for v in (n * alone[mine], n * paired[mine], n)])
+        out.append({"chunk": row["chunk"], "texts": row["texts"], "sums": zstandard.compress(per_text.tobytes())})
+    return pa.Table.from_pylist(out, pa.schema([("chunk", pa.int64()), ("texts", pa.binary()), ("sums", pa.binary())]))
+
+
+def _per_text(table: pa.Table) -> pa.Table:
+    rows = table.to_pylist()
+    # Equal chunks (of equal texts) are listed once per shard and copy; means stay the same.
+    keys = next(_unpack(r["texts"]) for r in rows if r["texts"] is not None).view(np.int64)
+    alone, paired, n = sum(np.frombuffer(zstandard.decompress(r["sums"])).reshape(3, -1) for r in rows)
+    known = ~np.isnan(alone)
+    return pa.table({"text_key": keys[known], "word_score": (-alone / n)[known], "score": (-paired / n)[known]})
+
+
+def scores(docs: DataFrame) -> DataFrame:
     """text_key, word_score and score of every text that has words and a model.
 
-    Both are mean negative log-probabilities per word: ``score`` of each word after the one
-    before it, ``word_score`` of the words alone. Copies of a text make its word pairs known,
-    but hardly its words, as these count by how many different words they follow.
+    ``docs`` has text_key, lang, text and learn; the models count the texts where learn is true.
+    They are interpolated modified Kneser-Ney: pairs by their counts, words by how many words
+    they follow. Both scores are mean negative log-probabilities per word: ``score`` of each word
+    after the one before it, ``word_score`` of the words alone. Copies of a text make its word
+    pairs known, but hardly its words. Repeated texts have one row.
     """
-    terms, unknown = models
-    other = (1 - F.col("fold")).cast("int")
-    wanted = ngrams(docs).select(
-        "text_key", "lang", other.alias("fold"), F.xxhash64("lang", other, "before", "word").alias("gram"),
-        "n", F.when(F.col("before") != NONE, F.col("n")).otherwise(0).alias("length"),
-    )
-    total = lambda term: F.sum(F.col("n") * F.coalesce(term, F.lit(0.0)))
-    sums = wanted.join(terms, "gram", "left").groupBy("text_key", "lang", "fold").agg(
-        total("alone").alias("alone"), total("paired").alias("paired"), F.sum("length").alias("length")
-    )
-    alone = -(F.col("alone") / F.col("length") + F.col("least"))
-    return sums.join(unknown, ["lang", "fold"]).select(
-        "text_key", alone.alias("word_score"), (alone - F.col("paired") / F.col("length")).alias("score")
-    )
+    chars = docs.agg(F.sum(F.length("text"))).first()[0] or 0
+    shards = 1 + chars // SHARD_CHARS
+    pairs = packed_pairs(docs, shards)
+    told = pairs.groupBy("lang", "shard").applyInArrow(lambda table: _told(table, shards), WORDS)
+    added = told.groupBy("lang", "part").applyInArrow(_added, WORDS)
+    totals = added.groupBy("lang").agg(F.array(*[F.sum(F.col("sums")[i]) for i in range(20)]).alias("totals"))
+    known = added.join(totals, "lang")
+    sums = pairs.groupBy("lang", "shard").cogroup(known.groupBy("lang", "shard")).applyInArrow(_scored, SUMS)
+    per_text = sums.groupBy("chunk").applyInArrow(_per_text, "text_key long, word_score double, score double")
+    return per_text.groupBy("text_key").agg(F.first("word_score").alias("word_score"), F.first("score").alias("score"))

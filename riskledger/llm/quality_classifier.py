@@ -29,10 +29,10 @@ def classify(docs: DataFrame, trusted: DataFrame, share: float = TRUSTED_SHARE)
     """
     known = docs.select("doc_id", F.when(F.col("lang") != "", F.col("lang")).alias("lang"), "text")
     ids = trusted.select("doc_id").distinct()
-    # The number of trusted texts has no bound, so the join never sends their ids to every task.
-    good = known.join(ids.hint("shuffle_hash"), "doc_id", "left_semi")
-    scores = language_model.scores(known, language_model.fit(good))
     keyed = known.select("doc_id", "lang", (F.length("text") > 0).alias("has_text"), language_model.text_key().alias("text_key"))
+    # Spark sends the ids to every task only where they are few; the texts then stay where they are.
+    marked = known.join(ids.withColumn("learn", F.lit(True)), "doc_id", "left")
+    scores = language_model.scores(marked.withColumn("text_key", language_model.text_key()))
     scored = saved(keyed.join(scores, "text_key", "left").withColumn("perplexity", F.exp("score")))
     limits = scored.join(ids, "doc_id", "left_semi").groupBy(F.col("lang").alias("of")).agg(
         F.percentile_approx("perplexity", share, 10_000).alias("threshold")

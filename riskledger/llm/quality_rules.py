@@ -8,6 +8,8 @@ rejected. How far is measured by the spread of the language's own texts.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -66,14 +68,14 @@ def text_counts(text: str) -> tuple[int, int, int, int, int]:
     )
 
 
-def measured(docs: DataFrame) -> DataFrame:
-    """doc_id, lang, text_key, the counts of COUNTS and base_failed per document."""
+def measured(docs: DataFrame, keep: Iterable[str]) -> DataFrame:
+    """The columns ``keep``, the counts of COUNTS and base_failed per document."""
 
     def prepare():
         return lambda texts: list(map(pa.array, np.array([text_counts(t) for t in texts], np.int64).reshape(-1, len(COUNTS)).T.copy()))
 
     keyed = docs.select("doc_id", "lang", "text", language_model.text_key().alias("text_key"))
-    counts = map_texts(keyed, prepare, ", ".join(f"{c} bigint" for c in COUNTS), keep=["doc_id", "lang", "text_key"])
+    counts = map_texts(keyed, prepare, ", ".join(f"{c} bigint" for c in COUNTS), keep=keep)
     failed = (F.col("n_words") < MIN_WORDS) | (F.col("n_repeat_words") * 100 > F.col("n_words") * MAX_REPEAT_PERCENT)
     return counts.withColumn("base_failed", failed)
 
@@ -94,10 +96,9 @@ def _limits(measures: DataFrame, deviations: float) -> DataFrame:
 
 def _judged(docs: DataFrame, deviations: float) -> DataFrame:
     known = docs.withColumn("lang", F.when(F.col("lang") != "", F.col("lang")))
-    counts = saved(measured(known))
-    texts = known.select("lang", "text", language_model.text_key().alias("text_key"))
-    sound = texts.join(counts.where(~F.col("base_failed")).select("text_key").distinct(), "text_key", "left_semi")
-    measures = saved(counts.join(language_model.scores(known, language_model.fit(sound)), "text_key", "left"))
+    counts = measured(known, ["doc_id", "lang", "text_key"])
+    texts = measured(known, ["lang", "text_key", "text"]).withColumn("learn", ~F.col("base_failed"))
+    measures = saved(counts.join(language_model.scores(texts), "text_key", "left"))
     within = F.col("word_score").between(F.col("least_word_score"), F.col("most_word_score")) & (F.col("score") <= F.col("most_score"))
     return measures.join(_limits(measures, deviations), F.col("lang").eqNullSafe(F.col("of")), "left").select(
         "text_key", "doc_id", *COUNTS, F.exp("score").alias("perplexity"), "base_failed",
