@@ -33,10 +33,10 @@ WORD_BITS = np.uint64((1 << 48) - 1)
 MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
 
 # There is a shard for this many characters of text, so a shard's memory doesn't follow the input.
-SHARD_CHARS = 50_000_000
+SHARD_CHARS = 80_000_000
 
 # A task passes its pairs on when it holds this many.
-HELD_PAIRS = 4_000_000
+HELD_PAIRS = 3_000_000
 
 # What is known of a word in one fold: how often it comes first in a pair, with how many words it
 # does so once, twice, and more often, and how many words it follows.
@@ -63,7 +63,7 @@ def text_pairs(text: str) -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:
     words = np.array([START, *map(hash, words_of(text)), END], np.int64).view(np.uint64)
     triples = words[:-2] * MIX[0] + words[1:-1] * MIX[1] + words[2:] * MIX[2]
     _, at, n = np.unique(words[:-1] * MIX[0] + words[1:] * MIX[1], return_index=True, return_counts=True)
-    return int(triples.min() & np.uint64(1)), words[at] & WORD_BITS, words[at + 1] & WORD_BITS, n
+    return int(triples.min() & np.uint64(1)), words[at] & WORD_BITS, words[at + 1] & WORD_BITS, n.astype(np.uint32)
 
 
 def _pack(values: np.ndarray) -> bytes:
@@ -104,6 +104,11 @@ def packed_pairs(docs: DataFrame, shards: int) -> DataFrame:
     schema = pa.schema([("lang", pa.string()), ("shard", pa.int32()), ("chunk", pa.int64()),
                         *[(c, pa.binary()) for c in ("texts", "folds", "words", "pairs", "owners", "n")]])
 
+    def rows(held: dict[str, list[tuple]]) -> Iterator[pa.RecordBatch]:
+        while held:
+            for row in _sharded(*held.popitem(), shards):
+                yield pa.RecordBatch.from_pylist([row], schema)
+
     def pack(batches):
         held, size = defaultdict(list), 0
         for batch in batches:
@@ -112,36 +117,40 @@ def packed_pairs(docs: DataFrame, shards: int) -> DataFrame:
                 held[lang].append((key, fold + 2 * (not learn), *pairs))
                 size += len(pairs[0])
                 if size >= HELD_PAIRS:
-                    for of, texts in held.items():
-                        yield from (pa.RecordBatch.from_pylist([row], schema) for row in _sharded(of, texts, shards))
-                    held, size = defaultdict(list), 0
-        for of, texts in held.items():
-            yield from (pa.RecordBatch.from_pylist([row], schema) for row in _sharded(of, texts, shards))
+                    yield from rows(held)
+                    size = 0
+        yield from rows(held)
 
     texts = docs.where("length(text) > 0").select("text_key", F.coalesce("lang", F.lit("")), "text", F.coalesce("learn", F.lit(False)))
     return texts.mapInArrow(pack, PAIRS)
 
 
+def _words(row: dict) -> np.ndarray:
+    return np.cumsum(_unpack(row["words"]), dtype=np.uint64)
+
+
 class Shard:
     """The pairs of one shard and language: entries per text, and counts per fold of the learned texts."""
 
     def __init__(self, rows: list[dict]):
-        self.words, at = np.unique(np.concatenate([np.cumsum(_unpack(r["words"]), dtype=np.uint64) for r in rows]), return_inverse=True)
-        self.folds = [np.frombuffer(zstandard.decompress(r["folds"]), np.uint8) for r in rows]
-        codes, kinds, ns, self.owners, start = [], [], [], [], 0
-        for row, folds in zip(rows, self.folds):
-            size = len(_unpack(row["words"]))
-            pairs, known = np.cumsum(_unpack(row["pairs"]), dtype=np.uint64), at[start : start + size].astype(np.uint64)
-            start += size
-            width = np.uint64(max(size, 1))
-            codes.append(known[pairs // width] * np.uint64(len(self.words)) + known[pairs % width])
-            self.owners.append(_unpack(row["owners"]).astype(np.int64))
-            kinds.append(folds[self.owners[-1]])
-            ns.append(_unpack(row["n"]).astype(np.int64))
-        self.kinds, self.n = np.concatenate(kinds), np.concatenate(ns)
-        self.pairs, self.at = np.unique(np.concatenate(codes), return_inverse=True)
-        self.first, self.second = (half.astype(np.int64) for half in np.divmod(self.pairs, np.uint64(max(len(self.words), 1))))
-        self.counts = [np.bincount(self.at, self.n * (self.kinds == fold), len(self.pairs)).astype(np.int64) for fold in (0, 1)]
+        self.words = np.unique(np.concatenate([_words(r) for r in rows]))
+        width, codes = np.uint64(max(len(self.words), 1)), []
+        for row in rows:
+            known = np.searchsorted(self.words, _words(row)).astype(np.uint64)
+            first, second = np.divmod(np.cumsum(_unpack(row["pairs"]), dtype=np.uint64), np.uint64(max(len(known), 1)))
+            codes.append(known[first] * width + known[second])
+        self.pairs = np.unique(np.concatenate(codes))
+        self.first, self.second = (half.astype(np.int32) for half in np.divmod(self.pairs, width))
+        self.counts, self.entries = np.zeros((2, len(self.pairs)), np.int64), []
+        while codes:
+            row = rows[len(self.entries)]
+            at = np.searchsorted(self.pairs, codes.pop(0)).astype(np.int32)
+            folds = np.frombuffer(zstandard.decompress(row["folds"]), np.uint8)
+            owners, n = _unpack(row["owners"]).astype(np.int32), _unpack(row["n"]).astype(np.int32)
+            for fold in (0, 1):
+                mine = folds[owners] == fold
+                np.add.at(self.counts[fold], at[mine], n[mine])
+            self.entries.append((folds, at, owners, n))
 
     def facts(self) -> np.ndarray:
         """The FACTS of every word, first those of fold 0."""
@@ -180,7 +189,7 @@ _WORD_ROWS = pa.schema([("lang", pa.string()), ("part", pa.int32()), ("shard", p
 def _added(table: pa.Table) -> pa.Table:
     """Adds up what all shards know of some words, and tells each shard the sums for its words."""
     rows = table.to_pylist()
-    listed = [np.cumsum(_unpack(r["words"]), dtype=np.uint64) for r in rows]
+    listed = [_words(r) for r in rows]
     words, at = np.unique(np.concatenate(listed), return_inverse=True)
     facts = np.concatenate([_unpack(r["facts"]).reshape(2 * FACTS, -1) for r in rows], axis=1)
     total = np.array([np.bincount(at, fact, len(words)) for fact in facts]).astype(np.int64)
@@ -190,37 +199,37 @@ def _added(table: pa.Table) -> pa.Table:
         sums[8 + 6 * fold : 14 + 6 * fold] = [*_how_many(follows), (follows > 2).sum(), follows.sum()]
     ends = np.cumsum([len(w) for w in listed])
     return pa.Table.from_pylist([
-        {**row, "facts": _pack(total[:, at[end - len(w) : end]].ravel()), "sums": sums.tolist() if i == 0 else [0] * 20}
+        {**row, "words": None, "facts": _pack(total[:, at[end - len(w) : end]].ravel()), "sums": sums.tolist() if i == 0 else [0] * 20}
         for i, (row, w, end) in enumerate(zip(rows, listed, ends))], _WORD_ROWS)
 
 
 def _scored(pairs: pa.Table, told: pa.Table) -> pa.Table:
     """Per text of a shard: log-probabilities of its words alone and after the word before, and their number."""
-    rows, known = pairs.to_pylist(), told.to_pylist()
-    shard = Shard(rows)
-    order = np.argsort(np.concatenate([np.cumsum(_unpack(r["words"]), dtype=np.uint64) for r in known]))
-    facts = np.concatenate([_unpack(r["facts"]).reshape(2 * FACTS, -1) for r in known], axis=1)[:, order].astype(np.float64)
-    sums, alone, paired = known[0]["totals"], np.full(len(shard.n), np.nan), np.full(len(shard.n), np.nan)
+    rows, known = pairs.to_pylist(), sorted(told.to_pylist(), key=lambda row: row["part"])
+    shard, sums = Shard(rows), known[0]["totals"]
+    # The parts list their words in ascending order.
+    order = np.argsort(np.argsort(shard.words % np.uint64(len(known)), kind="stable"))
+    facts = np.concatenate([_unpack(r["facts"]).astype(np.uint32).reshape(2 * FACTS, -1) for r in known], axis=1)
+    logs = []
     for fold in (0, 1):
-        total, once, twice, more, follows = facts[fold * FACTS : (fold + 1) * FACTS]
+        total, once, twice, more, follows = facts[fold * FACTS : (fold + 1) * FACTS, order].astype(np.int64)
         *few, many, every = sums[8 + 6 * fold : 14 + 6 * fold]
         if not every:
+            logs.append((np.full(len(shard.pairs), np.nan),) * 2)
             continue
         cut, cut_pairs = discounts(np.array(few)), discounts(np.array(sums[4 * fold : 4 * fold + 4]))
         size = few[0] + few[1] + many
         unknown = (cut[1] * few[0] + cut[2] * few[1] + cut[3] * many) / every / (size + 1)
-        word = (follows - cut[np.minimum(follows, 3).astype(int)]) / every + unknown
+        word = (follows - cut[np.minimum(follows, 3)]) / every + unknown
         n, context = shard.counts[fold], np.maximum(total, 1)
         weight = np.where(total > 0, (cut_pairs[1] * once + cut_pairs[2] * twice + cut_pairs[3] * more) / context, 1.0)
         pair = (n - cut_pairs[np.minimum(n, 3)]) / context[shard.first] + weight[shard.first] * word[shard.second]
-        other = shard.kinds % 2 != fold
-        alone[other], paired[other] = np.log(word[shard.second])[shard.at[other]], np.log(pair)[shard.at[other]]
-    out, start = [], 0
-    for row, folds, owners in zip(rows, shard.folds, shard.owners):
-        mine = slice(start, start + len(owners))
-        start += len(owners)
-        n = shard.n[mine]
-        per_text = np.array([np.bincount(owners, v, len(folds)) for v in (n * alone[mine], n * paired[mine], n)])
+        logs.append((np.log(word)[shard.second], np.log(pair)))
+    out = []
+    for row, (folds, at, owners, n) in zip(rows, shard.entries):
+        even = folds[owners] % 2 == 0
+        sums_of = lambda values: np.bincount(owners, values, len(folds))
+        per_text = np.array([*(sums_of(n * np.where(even, logs[1][i][at], logs[0][i][at])) for i in (0, 1)), sums_of(n)])
         out.append({"chunk": row["chunk"], "texts": row["texts"], "sums": zstandard.compress(per_text.tobytes())})
     return pa.Table.from_pylist(out, pa.schema([("chunk", pa.int64()), ("texts", pa.binary()), ("sums", pa.binary())]))
 
@@ -234,7 +243,12 @@ def _per_text(table: pa.Table) -> pa.Table:
     return pa.table({"text_key": keys[known], "word_score": (-alone / n)[known], "score": (-paired / n)[known]})
 
 
-def scores(docs: DataFrame) -> DataFrame:
+def shards_for(texts: DataFrame) -> int:
+    """In how many shards the pairs of a table's texts are kept."""
+    return 1 + (texts.agg(F.sum(F.length("text"))).first()[0] or 0) // SHARD_CHARS
+
+
+def scores(docs: DataFrame, shards: int) -> DataFrame:
     """text_key, word_score and score of every text that has words and a model.
 
     ``docs`` has text_key, lang, text and learn; the models count the texts where learn is true.
@@ -243,8 +257,6 @@ def scores(docs: DataFrame) -> DataFrame:
     after the one before it, ``word_score`` of the words alone. Copies of a text make its word
     pairs known, but hardly its words. Repeated texts have one row.
     """
-    chars = docs.agg(F.sum(F.length("text"))).first()[0] or 0
-    shards = 1 + chars // SHARD_CHARS
     pairs = packed_pairs(docs, shards)
     told = pairs.groupBy("lang", "shard").applyInArrow(lambda table: _told(table, shards), WORDS)
     added = told.groupBy("lang", "part").applyInArrow(_added, WORDS)

@@ -32,7 +32,7 @@ def classify(docs: DataFrame, trusted: DataFrame, share: float = TRUSTED_SHARE)
     keyed = known.select("doc_id", "lang", (F.length("text") > 0).alias("has_text"), language_model.text_key().alias("text_key"))
     # Spark sends the ids to every task only where they are few; the texts then stay where they are.
     marked = known.join(ids.withColumn("learn", F.lit(True)), "doc_id", "left")
-    scores = language_model.scores(marked.withColumn("text_key", language_model.text_key()))
+    scores = language_model.scores(marked.withColumn("text_key", language_model.text_key()), language_model.shards_for(known))
     scored = saved(keyed.join(scores, "text_key", "left").withColumn("perplexity", F.exp("score")))
     limits = scored.join(ids, "doc_id", "left_semi").groupBy(F.col("lang").alias("of")).agg(
         F.percentile_approx("perplexity", share, 10_000).alias("threshold")

@@ -98,7 +98,7 @@ def _judged(docs: DataFrame, deviations: float) -> DataFrame:
     known = docs.withColumn("lang", F.when(F.col("lang") != "", F.col("lang")))
     counts = measured(known, ["doc_id", "lang", "text_key"])
     texts = measured(known, ["lang", "text_key", "text"]).withColumn("learn", ~F.col("base_failed"))
-    measures = saved(counts.join(language_model.scores(texts), "text_key", "left"))
+    measures = saved(counts.join(language_model.scores(texts, language_model.shards_for(known)), "text_key", "left"))
     within = F.col("word_score").between(F.col("least_word_score"), F.col("most_word_score")) & (F.col("score") <= F.col("most_score"))
     return measures.join(_limits(measures, deviations), F.col("lang").eqNullSafe(F.col("of")), "left").select(
         "text_key", "doc_id", *COUNTS, F.exp("score").alias("perplexity"), "base_failed",
