@@ -33,10 +33,10 @@ WORD_BITS = np.uint64((1 << 48) - 1)
 MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
 
 # There is a shard for this many characters of text, so a shard's memory doesn't follow the input.
-SHARD_CHARS = 80_000_000
+SHARD_CHARS = 50_000_000
 
 # A task passes its pairs on when it holds this many.
-HELD_PAIRS = 3_000_000
+HELD_PAIRS = 2_000_000
 
 # What is known of a word in one fold: how often it comes first in a pair, with how many words it
 # does so once, twice, and more often, and how many words it follows.
