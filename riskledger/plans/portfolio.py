@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskledger.config import valuation_date
-from riskledger.operators import analytics, cover, credibility, facts, shifts, staging
+from riskledger.operators import analytics, annual_losses, cover, credibility, facts, shifts, staging
 from riskledger.sources.raw import read_raw
 
 
@@ -49,5 +49,16 @@ def claim_level_shifts(spark: SparkSession, base: str, as_of=None, penalty: floa
     return shifts.claim_level_shifts(shifts.weekly_claims(_policies(spark, base), claims, valuation_date(spark, as_of)), penalty)
 
 
+def annual_loss_distribution(spark: SparkSession, base: str, as_of=None) -> DataFrame:
+    """Draws possible years from the claims of the 365 days that end on the valuation date."""
+    as_of = valuation_date(spark, as_of)
+    year = F.col("claim_date").between(F.lit(as_of - dt.timedelta(364)), F.lit(as_of))
+    claims = analytics.claims_with_policy_product(read_raw(spark, base, "claims").where(year), _policies(spark, base))
+    return annual_losses.annual_loss_distribution(claims)
+
+
 # Queries of this module that take (spark, folder of raw extracts).
-QUERY_NAMES = ["double_insured_days", "policy_survival_by_channel", "claim_ratio_confidence", "credible_claim_ratio", "claim_level_shifts"]
+QUERY_NAMES = [
+    "double_insured_days", "policy_survival_by_channel", "claim_ratio_confidence", "credible_claim_ratio", "claim_level_shifts",
+    "annual_loss_distribution",
+]
