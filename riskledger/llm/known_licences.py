@@ -44,10 +44,16 @@ CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR
 OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.
 """
 
-TEXTS = {
-    "MIT": """MIT License
+# The headings that a licence's text may have, or none.
+TITLES = {
+    "MIT": ["", "MIT", "MIT License", "The MIT License", "The MIT License (MIT)", "MIT License (MIT)", "Released under the MIT License"],
+    "ISC": ["", "ISC", "ISC License", "The ISC License", "ISC License (ISC)"],
+    "BSD-2-Clause": ["", "BSD License", "The BSD License", "BSD 2-Clause License", "The BSD 2-Clause License", "Simplified BSD License"],
+    "BSD-3-Clause": ["", "BSD License", "The BSD License", "BSD 3-Clause License", "The BSD 3-Clause License", "New BSD License"],
+}
 
-Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
+TEXTS = {
+    "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
 documentation files (the "Software"), to deal in the Software without restriction, including without limitation
 the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and
 to permit persons to whom the Software is furnished to do so, subject to the following conditions:
@@ -61,9 +67,7 @@ AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY
 CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS
 IN THE SOFTWARE.
 """,
-    "ISC": """ISC License
-
-Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby
+    "ISC": """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby
 granted, provided that the above copyright notice and this permission notice appear in all copies.
 
 THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING
@@ -72,6 +76,66 @@ DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING F
 WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE
 USE OR PERFORMANCE OF THIS SOFTWARE.
 """,
-    "BSD-2-Clause": "BSD 2-Clause License\n\n" + _BSD_CONDITIONS + _BSD_DISCLAIMER,
-    "BSD-3-Clause": "BSD 3-Clause License\n\n" + _BSD_CONDITIONS + _BSD_THIRD + _BSD_DISCLAIMER,
+    "BSD-2-Clause": _BSD_CONDITIONS + _BSD_DISCLAIMER,
+    "BSD-3-Clause": _BSD_CONDITIONS + _BSD_THIRD + _BSD_DISCLAIMER,
+}
+
+# Digests (SHA-256) of the canonical forms of licences too long to hold here. There is one for the whole
+# text and, where it ends in advice on applying it, one without that; web addresses with http and https.
+DIGESTS = {
+    "Apache-2.0": [
+        "0d5838e6f6e5a374e58d608af5c01bc6a67cf18552dd7b346e5aef652b808ee9",
+        "0933e9fdf25f8a4aced10e10246650350123e13b939182f69b5ec6730ce2d793",
+        "3f3112fe3656909b8bf79c7ec7988f83a43b47aeadf2b7d62205aaf449d9f1be",
+        "93c166a0858ad5fc8ee860a087818d84b9afe007ed085d189dd32c12f841d3c6",
+    ],
+    "Artistic-1.0": [
+        "f7fec2048e2502b8b653a12ac095bcb0601f72bbd1d535b2e8adf8e097d2f915",
+    ],
+    "BSD-3-Clause": [
+        "21ce5e311a0ef74591e636cf6d0a236029bcaa0ee86324ac68d5748657aa8651",
+    ],
+    "CC0-1.0": [
+        "8cedc79bc218a56208c67b3e5e20647251232cf41eb2a191e67cb40be495ffb9",
+    ],
+    "GFDL-1.2": [
+        "f06741c6c5feec30d99f80228f0d9ea6b884eae0e790ab18a0f4257184befa86",
+        "37db86be8f16e9b8dfb0d63e1698ad2e07d54f312494c1cb2dbdb4fa37487f0f",
+    ],
+    "GFDL-1.3": [
+        "80229e90e6f40a551a447f33ef48bd361a8e3166d53f29a2d1537245e2064feb",
+        "7befa86e5ee53162018d597eee81db6c727f3e64fab4641af93e19deab1807b4",
+    ],
+    "GPL-1.0": [
+        "9e12a40a9b22c45d116f19e1746b08ea0b853519de3e03ceb780f2a36d5f388c",
+        "6375a768fd262bf5281905a9585411d2d0fb4ea15cb08cfcba49f73fedb82abc",
+    ],
+    "GPL-2.0": [
+        "b866f5427b78991db8012466b32f51c907f5e974fde5129a47372d0d0552e3a1",
+        "e4d14510e41435c3eb12c255b72546a3cb9943f06f209c72bc30a19095b08999",
+    ],
+    "GPL-3.0": [
+        "5272fb2d9117cba4ebb1b4a6612e61ab05ddddeff56bd30c3ac3798e23821b30",
+        "f7bb29d9a31c3a1a68ccff0d8d9053350dc0b10b52b62d46d0f2e36a41e32975",
+        "59a779feaae4de539260be3c8adb19c287a771586d211e12d93932777da37349",
+    ],
+    "LGPL-2.0": [
+        "96685b4d8003c3671feddcde58622afa814a3ac15dcc419f38b388aff5e16d1d",
+        "a07313094d4e63b099417491ebc80c933bf85c36d5afddbf13be9a11457c8513",
+    ],
+    "LGPL-2.1": [
+        "22bd2802b7b313faf9750f494c8f07c9eaa0e00ba5b9f7a300e8fa36cfd1319e",
+        "bfe8e5dc6cef43d0c4777d9c1891f596159cda682ef40545ad2105f66b9746f1",
+    ],
+    "LGPL-3.0": [
+        "aae2b222477171fb64e298e7965e768a9a6f85320646b266c94399ac029d42be",
+    ],
+    "MPL-1.1": [
+        "1cfb6cca26abe2169c9c61164807107b2d4a0b64955a2cf2de46fad3483acda1",
+        "fcb579371133afd771fed87cd5d8c6dc5648746c9945d4adf08ec5c79aba5c61",
+    ],
+    "MPL-2.0": [
+        "95f6a0d094cf3da6a140310541c7b576789031b600469b70877b34f97918e4c9",
+        "3dacd2c104719e7227969cbdcc7d581518827199e830b9379627eec0a32f8ab7",
+    ],
 }

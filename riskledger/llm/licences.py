@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskledger.llm.known_licences import NOTICES, TEXTS
+from riskledger.llm.known_licences import DIGESTS, NOTICES, TEXTS, TITLES
 from riskledger.llm.line_dedup import let, lines_of
 
 # The digests of up to this many known texts are sent to every task; more are joined by a shuffle.
@@ -47,8 +47,9 @@ def canonical(text: Column) -> Column:
 
 
 def known_licences(spark: SparkSession) -> DataFrame:
-    """licence and text of the licences and notices that come with the library."""
-    rows = [(name, text) for name, texts in NOTICES.items() for text in texts] + list(TEXTS.items())
+    """licence and text of the short licences and the notices that come with the library."""
+    rows = [(name, text) for name, texts in NOTICES.items() for text in texts]
+    rows += [(name, f"{title}\n\n{text}") for name, text in TEXTS.items() for title in TITLES[name]]
     return spark.createDataFrame(rows, "licence string, text string")
 
 
@@ -57,13 +58,17 @@ def find_licences(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
 
     A licence counts as a document's when the whole text is the licence, and as a line's
     when whole lines are (n of them). ``known`` has columns licence and text; by default the
-    library's own. Known texts without any word are passed over, so empty and NULL documents
+    library's own, which add the digests of long licences. Known texts without any word are passed over, so empty and NULL documents
     match nothing. A document in one line counts in both scopes.
     """
-    known = known_licences(docs.sparkSession) if known is None else known
+    spark = docs.sparkSession
     # Never NULL, so that Spark adds no filter that computes the digests a second time.
     digest = lambda text: F.coalesce(let(canonical(text), lambda words: F.when(F.length(words) > 0, F.sha2(words, 256))), F.lit(""))
-    digests = known.select("licence", digest(F.col("text")).alias("digest")).where("length(digest) > 0").distinct()
+    digests = (known_licences(spark) if known is None else known).select("licence", digest(F.col("text")).alias("digest"))
+    if known is None:
+        long = [(name, value) for name, values in DIGESTS.items() for value in values]
+        digests = digests.unionByName(spark.createDataFrame(long, "licence string, digest string"))
+    digests = digests.where("length(digest) > 0").distinct()
     if digests.limit(MAX_BROADCAST + 1).count() <= MAX_BROADCAST:
         digests = F.broadcast(digests)
     part = lambda scope, text: F.struct(F.lit(scope).alias("scope"), text.alias("text"))
