@@ -63,7 +63,8 @@ def anonymise_former_customers(
     The year of birth stays, so ages and every report by age, city or product stay the same. New
     files replace the old ones in the parts concerned, and no copy of these is written anywhere.
     The log is written first: a run that was cut off is made good by the next, and a run without
-    news writes nothing. Who returns after being anonymised stays so, as the details are gone.
+    news writes nothing. Spark swaps whole part folders at the end; should it be killed right then, take
+    the part concerned from the customer extract again. Who returns after being anonymised stays so, as the details are gone.
     """
     as_of = valuation_date(spark, as_of)
     table = stored_customers(spark, root)
