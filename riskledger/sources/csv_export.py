@@ -31,9 +31,13 @@ CSV_OPTIONS = {
 }
 
 
+# Text with line breaks keeps a file from being split, so one task reads a whole part.
+ROWS_PER_FILE = 500_000
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Replace the CSV output at ``path`` with the rows of ``df`` (a folder of parts)."""
-    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    df.write.mode("overwrite").options(**CSV_OPTIONS).option("maxRecordsPerFile", ROWS_PER_FILE).csv(path)
 
 
 # Marks a quoted empty field while reading, so it is not confused with NULL.

@@ -18,3 +18,12 @@ def test_quotes_repeated_within_weeks_share_spans(spark):
     assert offers._with_clock(quotes).select("__span").distinct().count() <= 3
     chains = offers.offer_chains(quotes).collect()
     assert sorted((r["horizon_days"], r["chain_start"], r["n_offers"]) for r in chains) == [(h, start, 60) for h in (1, 7, 30)]
+
+
+def test_csv_parts_are_bounded_and_read_back(spark, tmp_dir, monkeypatch):
+    monkeypatch.setattr(csv_export, "ROWS_PER_FILE", 10, raising=False)
+    path = os.path.join(tmp_dir, "export")
+    rows = spark.range(45).select("id", F.concat(F.lit("a\n"), F.col("id").cast("string")).alias("text")).coalesce(1)
+    csv_export.write_csv(rows, path)
+    assert len([f for f in os.listdir(path) if f.endswith(".csv")]) == 5
+    assert sorted(csv_export.read_csv(spark, path, rows.schema).collect()) == sorted(rows.collect())
