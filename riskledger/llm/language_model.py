@@ -5,21 +5,24 @@ symbols or split by bars consists of words that ordinary text doesn't have. Text
 into two folds by their content, and each is scored by the model of the other fold: no text
 is judged by a model that has counted it. Copies and most near-copies share a fold.
 
-Every word pair of every text goes to a shard by its hash, once, in packed arrays. The shards
+Every word pair of every text goes to a shard, once, in packed arrays. The shards
 hold the pair counts as sorted arrays. They exchange what they know of each word (how often it
 comes first, how many words it follows), then score the same pairs where they lie and send back
-one sum per text. Words are hashed by Python, whose seed Spark sets alike everywhere.
+one sum per text. Words are hashed by Python, whose seed Spark sets alike everywhere. Common
+words, told from a sample, get small numbers instead, which pack better; scores don't depend on
+which words those are.
 """
 
 from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,6 +41,16 @@ SHARD_CHARS = 50_000_000
 # A task passes its pairs on when it holds this many.
 HELD_PAIRS = 2_000_000
 
+# Common words are told from texts of about this many characters, and so many of them are numbered.
+SAMPLE_CHARS = 15_000_000
+MOST_COMMON = 400_000
+
+# All pairs that begin with one word share a shard, except for this many most common words per shard.
+SPLIT_WORDS = 8
+
+# Sums of log-probabilities are sent as whole numbers of this fraction, which take less room than floats.
+LOG_UNITS = 2.0**30
+
 # What is known of a word in one fold: how often it comes first in a pair, with how many words it
 # does so once, twice, and more often, and how many words it follows.
 FACTS = 5
@@ -58,14 +71,72 @@ def words_of(text: str) -> list[str]:
     return BETWEEN_WORDS.split(text.strip())
 
 
+def _hashes(text: str) -> np.ndarray:
+    return np.array([START, *map(hash, words_of(text)), END], np.int64).view(np.uint64)
+
+
 def text_pairs(text: str) -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:
     """The text's fold, and first word, second word and count of its distinct word pairs."""
-    words = np.array([START, *map(hash, words_of(text)), END], np.int64).view(np.uint64)
+    words = _hashes(text)
     triples = words[:-2] * MIX[0] + words[1:-1] * MIX[1] + words[2:] * MIX[2]
     _, at, n = np.unique(words[:-1] * MIX[0] + words[1:] * MIX[1], return_index=True, return_counts=True)
     return int(triples.min() & np.uint64(1)), words[at] & WORD_BITS, words[at + 1] & WORD_BITS, n.astype(np.uint32)
 
 
+def common_words(docs: DataFrame, chars: int) -> np.ndarray:
+    """The most common words of a sample of texts that hold ``chars`` characters, most common first."""
+
+    def count(batches):
+        for batch in batches:
+            words = [_hashes(text) & WORD_BITS for text in batch.column(0).to_pylist()]
+            if words:
+                yield pa.RecordBatch.from_arrays([*map(pa.array, _counted(np.concatenate(words)))], names=["word", "n"])
+
+    texts = docs.where("length(text) > 0").select("text")
+    texts = texts.sample(SAMPLE_CHARS / chars, seed=1) if chars > SAMPLE_CHARS else texts
+    counts = texts.mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    return counts.orderBy(F.desc("n"), "word").limit(MOST_COMMON).select("word").toArrow()["word"].to_numpy().view(np.uint64)
+
+
+def _counted(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    words, n = np.unique(words, return_counts=True)
+    return words.view(np.int64), n
+
+
+class Numbering:
+    """Small numbers for common words and larger ones for all others, and the shards of word pairs."""
+
+    def __init__(self, context: SparkContext, common: np.ndarray, shards: int):
+        numbers = np.argsort(common).astype(np.uint32)
+        self.known = context.broadcast((common[numbers], numbers))
+        self.shards, self.n_split = np.uint64(shards), min(SPLIT_WORDS * shards, len(common))
+
+    def of(self, words: np.ndarray) -> np.ndarray:
+        common, numbers = self.known.value
+        others = words + np.uint64(len(common))
+        if not len(common):
+            return others
+        at = np.minimum(np.searchsorted(common, words), len(common) - 1)
+        return np.where(common[at] == words, numbers[at], others)
+
+    def split(self, first: np.ndarray) -> np.ndarray:
+        """Whether the pairs that begin with a word are spread over all shards."""
+        return first < self.n_split
+
+    def home(self, first: np.ndarray) -> np.ndarray:
+        """The shard of all pairs that begin with a word, where they are not spread."""
+        return (first * MIX[2] >> np.uint64(32)) % self.shards
+
+    def shard(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        return np.where(self.split(first), self.home(first * MIX[0] + second * MIX[1]), self.home(first))
+
+
+def _groups(keys: np.ndarray, n: int) -> list[np.ndarray]:
+    """Where each of the keys 0 to n - 1 stands, in ascending order."""
+    order = np.argsort(keys.astype(np.uint16 if n <= 1 << 16 else np.uint32), kind="stable")
+    return np.split(order, np.cumsum(np.bincount(keys.astype(np.int64), minlength=n))[:-1])
+
+
 def _pack(values: np.ndarray) -> bytes:
     """Whole numbers as compressed bytes, all lowest bytes first, then all second ones and so on."""
     return zstandard.compress(np.ascontiguousarray(values, np.uint64).view(np.uint8).reshape(-1, 8).T.tobytes())
@@ -80,15 +151,13 @@ def _gaps(ascending: np.ndarray) -> np.ndarray:
     return np.diff(ascending, prepend=np.uint64(0))
 
 
-def _sharded(lang: str, texts: list[tuple], shards: int) -> Iterator[dict]:
+def _sharded(lang: str, texts: list[tuple], numbering: Numbering) -> Iterator[dict]:
     """One row per shard for the pairs of some texts of one language."""
     keys, folds, first, second, n = zip(*texts)
     owner = np.repeat(np.arange(len(texts), dtype=np.uint32), [len(counts) for counts in n])
-    first, second, n = map(np.concatenate, (first, second, n))
-    shard = ((first * MIX[0] + second * MIX[1]) * MIX[2] >> np.uint64(32)) % np.uint64(shards)
+    first, second, n = numbering.of(np.concatenate(first)), numbering.of(np.concatenate(second)), np.concatenate(n)
     keys = np.array(keys, np.int64).view(np.uint64)
-    for s in range(shards):
-        mine = np.flatnonzero(shard == s)
+    for s, mine in enumerate(_groups(numbering.shard(first, second), int(numbering.shards))):
         words, at = np.unique(np.concatenate([first[mine], second[mine]]), return_inverse=True)
         pairs = at[: len(mine)].astype(np.uint64) * np.uint64(len(words)) + at[len(mine) :].astype(np.uint64)
         order = np.argsort(pairs, kind="stable")
@@ -99,20 +168,21 @@ def _sharded(lang: str, texts: list[tuple], shards: int) -> Iterator[dict]:
         }
 
 
-def packed_pairs(docs: DataFrame, shards: int) -> DataFrame:
+def packed_pairs(docs: DataFrame, numbering: Numbering, fit: Callable[[str], bool] | None = None) -> DataFrame:
     """The columns of PAIRS for a table with text_key, lang, text and learn."""
     schema = pa.schema([("lang", pa.string()), ("shard", pa.int32()), ("chunk", pa.int64()),
                         *[(c, pa.binary()) for c in ("texts", "folds", "words", "pairs", "owners", "n")]])
 
     def rows(held: dict[str, list[tuple]]) -> Iterator[pa.RecordBatch]:
         while held:
-            for row in _sharded(*held.popitem(), shards):
+            for row in _sharded(*held.popitem(), numbering):
                 yield pa.RecordBatch.from_pylist([row], schema)
 
     def pack(batches):
         held, size = defaultdict(list), 0
         for batch in batches:
             for key, lang, text, learn in zip(*(column.to_pylist() for column in batch.columns)):
+                learn = learn and (fit is None or fit(text))
                 fold, *pairs = text_pairs(text)
                 held[lang].append((key, fold + 2 * (not learn), *pairs))
                 size += len(pairs[0])
@@ -125,6 +195,12 @@ def packed_pairs(docs: DataFrame, shards: int) -> DataFrame:
     return texts.mapInArrow(pack, PAIRS)
 
 
+def _distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct values in ascending order, sorted in place: faster than np.unique, and in less memory."""
+    values.sort()
+    return values[np.concatenate([[True], values[1:] != values[:-1]])[: len(values)]]
+
+
 def _words(row: dict) -> np.ndarray:
     return np.cumsum(_unpack(row["words"]), dtype=np.uint64)
 
@@ -133,13 +209,13 @@ class Shard:
     """The pairs of one shard and language: entries per text, and counts per fold of the learned texts."""
 
     def __init__(self, rows: list[dict]):
-        self.words = np.unique(np.concatenate([_words(r) for r in rows]))
+        self.words = _distinct(np.concatenate([_words(r) for r in rows]))
         width, codes = np.uint64(max(len(self.words), 1)), []
         for row in rows:
             known = np.searchsorted(self.words, _words(row)).astype(np.uint64)
             first, second = np.divmod(np.cumsum(_unpack(row["pairs"]), dtype=np.uint64), np.uint64(max(len(known), 1)))
             codes.append(known[first] * width + known[second])
-        self.pairs = np.unique(np.concatenate(codes))
+        self.pairs = _distinct(np.concatenate(codes))
         self.first, self.second = (half.astype(np.int32) for half in np.divmod(self.pairs, width))
         self.counts, self.entries = np.zeros((2, len(self.pairs)), np.int64), []
         while codes:
@@ -175,19 +251,22 @@ def _told(table: pa.Table, shards: int) -> pa.Table:
     """What a shard knows of its words, in parts by word."""
     rows = table.to_pylist()
     shard = Shard(rows)
-    facts, part = shard.facts(), shard.words % np.uint64(shards)
+    facts, parts = shard.facts(), _groups(shard.words % np.uint64(shards), shards)
     sums = [*_how_many(shard.counts[0]), *_how_many(shard.counts[1]), *[0] * 12]
     return pa.Table.from_pylist([
-        {"lang": rows[0]["lang"], "part": p, "shard": rows[0]["shard"], "words": _pack(_gaps(shard.words[part == p])),
-         "facts": _pack(facts[:, part == p].ravel()), "sums": sums if p == 0 else [0] * 20} for p in range(shards)], _WORD_ROWS)
+        {"lang": rows[0]["lang"], "part": p, "shard": rows[0]["shard"], "words": _pack(_gaps(shard.words[part])),
+         "facts": _pack(facts[:, part].ravel()), "sums": sums if p == 0 else [0] * 20} for p, part in enumerate(parts)], _WORD_ROWS)
 
 
 _WORD_ROWS = pa.schema([("lang", pa.string()), ("part", pa.int32()), ("shard", pa.int32()), ("words", pa.binary()),
                         ("facts", pa.binary()), ("sums", pa.list_(pa.int64()))])
 
 
-def _added(table: pa.Table) -> pa.Table:
-    """Adds up what all shards know of some words, and tells each shard the sums for its words."""
+def _added(table: pa.Table, numbering: Numbering) -> pa.Table:
+    """Adds up what all shards know of some words, and tells each shard the sums for its words.
+
+    How often a word comes first is told only to shards that may hold such pairs.
+    """
     rows = table.to_pylist()
     listed = [_words(r) for r in rows]
     words, at = np.unique(np.concatenate(listed), return_inverse=True)
@@ -197,14 +276,16 @@ def _added(table: pa.Table) -> pa.Table:
     for fold in (0, 1):
         follows = total[fold * FACTS + 4]
         sums[8 + 6 * fold : 14 + 6 * fold] = [*_how_many(follows), (follows > 2).sum(), follows.sum()]
-    ends = np.cumsum([len(w) for w in listed])
-    return pa.Table.from_pylist([
-        {**row, "words": None, "facts": _pack(total[:, at[end - len(w) : end]].ravel()), "sums": sums.tolist() if i == 0 else [0] * 20}
-        for i, (row, w, end) in enumerate(zip(rows, listed, ends))], _WORD_ROWS)
+    ends, out = np.cumsum([len(w) for w in listed]), []
+    for row, w, end in zip(rows, listed, ends):
+        facts = total[:, at[end - len(w) : end]].reshape(2, FACTS, -1)
+        facts[:, :4] *= numbering.split(w) | (numbering.home(w) == row["shard"])
+        out.append({**row, "words": None, "facts": _pack(facts.ravel()), "sums": [0] * 20 if out else sums.tolist()})
+    return pa.Table.from_pylist(out, _WORD_ROWS)
 
 
 def _scored(pairs: pa.Table, told: pa.Table) -> pa.Table:
-    """Per text of a shard: log-probabilities of its words alone and after the word before, and their number."""
+    """Per text of a shard: negative log-probabilities of its words alone and after the word before, and their number."""
     rows, known = pairs.to_pylist(), sorted(told.to_pylist(), key=lambda row: row["part"])
     shard, sums = Shard(rows), known[0]["totals"]
     # The parts list their words in ascending order.
@@ -215,7 +296,7 @@ def _scored(pairs: pa.Table, told: pa.Table) -> pa.Table:
         total, once, twice, more, follows = facts[fold * FACTS : (fold + 1) * FACTS, order].astype(np.int64)
         *few, many, every = sums[8 + 6 * fold : 14 + 6 * fold]
         if not every:
-            logs.append((np.full(len(shard.pairs), np.nan),) * 2)
+            logs.append((np.full(len(shard.words), np.nan), np.full(len(shard.pairs), np.nan)))
             continue
         cut, cut_pairs = discounts(np.array(few)), discounts(np.array(sums[4 * fold : 4 * fold + 4]))
         size = few[0] + few[1] + many
@@ -224,13 +305,17 @@ def _scored(pairs: pa.Table, told: pa.Table) -> pa.Table:
         n, context = shard.counts[fold], np.maximum(total, 1)
         weight = np.where(total > 0, (cut_pairs[1] * once + cut_pairs[2] * twice + cut_pairs[3] * more) / context, 1.0)
         pair = (n - cut_pairs[np.minimum(n, 3)]) / context[shard.first] + weight[shard.first] * word[shard.second]
-        logs.append((np.log(word)[shard.second], np.log(pair)))
+        logs.append((np.log(word), np.log(pair)))
     out = []
     for row, (folds, at, owners, n) in zip(rows, shard.entries):
         even = folds[owners] % 2 == 0
         sums_of = lambda values: np.bincount(owners, values, len(folds))
-        per_text = np.array([*(sums_of(n * np.where(even, logs[1][i][at], logs[0][i][at])) for i in (0, 1)), sums_of(n)])
-        out.append({"chunk": row["chunk"], "texts": row["texts"], "sums": zstandard.compress(per_text.tobytes())})
+        per_text = np.array([*(
+            sums_of(n * np.where(even, logs[1][i][which], logs[0][i][which])) * -LOG_UNITS for i, which in enumerate((shard.second[at], at))
+        ), sums_of(n)])
+        # Texts without a model count as having no words.
+        whole = np.where(np.isnan(per_text).any(axis=0), 0, np.rint(np.maximum(per_text, 0))).astype(np.uint64)
+        out.append({"chunk": row["chunk"], "texts": row["texts"], "sums": _pack(whole.ravel())})
     return pa.Table.from_pylist(out, pa.schema([("chunk", pa.int64()), ("texts", pa.binary()), ("sums", pa.binary())]))
 
 
@@ -238,30 +323,33 @@ def _per_text(table: pa.Table) -> pa.Table:
     rows = table.to_pylist()
     # Equal chunks (of equal texts) are listed once per shard and copy; means stay the same.
     keys = next(_unpack(r["texts"]) for r in rows if r["texts"] is not None).view(np.int64)
-    alone, paired, n = sum(np.frombuffer(zstandard.decompress(r["sums"])).reshape(3, -1) for r in rows)
-    known = ~np.isnan(alone)
-    return pa.table({"text_key": keys[known], "word_score": (-alone / n)[known], "score": (-paired / n)[known]})
+    sums = sum(_unpack(r["sums"]).reshape(3, -1) for r in rows)
+    known = sums[2] > 0
+    alone, paired, n = sums[:, known]
+    return pa.table({"text_key": keys[known], "word_score": alone / n / LOG_UNITS, "score": paired / n / LOG_UNITS})
 
 
-def shards_for(texts: DataFrame) -> int:
-    """In how many shards the pairs of a table's texts are kept."""
-    return 1 + (texts.agg(F.sum(F.length("text"))).first()[0] or 0) // SHARD_CHARS
+def shards_for(texts: DataFrame) -> Numbering:
+    """In how many shards the pairs of a table's texts are kept, and how their words are numbered there."""
+    chars = texts.agg(F.sum(F.length("text"))).first()[0] or 0
+    return Numbering(texts.sparkSession.sparkContext, common_words(texts, chars), 1 + chars // SHARD_CHARS)
 
 
-def scores(docs: DataFrame, shards: int) -> DataFrame:
+def scores(docs: DataFrame, numbering: Numbering, fit: Callable[[str], bool] | None = None) -> DataFrame:
     """text_key, word_score and score of every text that has words and a model.
 
-    ``docs`` has text_key, lang, text and learn; the models count the texts where learn is true.
+    ``docs`` has text_key, lang, text and learn; the models count the texts where learn is true and,
+    where ``fit`` is given, that function is too.
     They are interpolated modified Kneser-Ney: pairs by their counts, words by how many words
     they follow. Both scores are mean negative log-probabilities per word: ``score`` of each word
     after the one before it, ``word_score`` of the words alone. Copies of a text make its word
     pairs known, but hardly its words. Repeated texts have one row.
     """
-    pairs = packed_pairs(docs, shards)
-    told = pairs.groupBy("lang", "shard").applyInArrow(lambda table: _told(table, shards), WORDS)
-    added = told.groupBy("lang", "part").applyInArrow(_added, WORDS)
+    pairs = packed_pairs(docs, numbering, fit)
+    told = pairs.groupBy("lang", "shard").applyInArrow(lambda table: _told(table, int(numbering.shards)), WORDS)
+    added = told.groupBy("lang", "part").applyInArrow(lambda table: _added(table, numbering), WORDS)
     totals = added.groupBy("lang").agg(F.array(*[F.sum(F.col("sums")[i]) for i in range(20)]).alias("totals"))
-    known = added.join(totals, "lang")
+    known = added.join(F.broadcast(totals), "lang")
     sums = pairs.groupBy("lang", "shard").cogroup(known.groupBy("lang", "shard")).applyInArrow(_scored, SUMS)
     per_text = sums.groupBy("chunk").applyInArrow(_per_text, "text_key long, word_score double, score double")
     return per_text.groupBy("text_key").agg(F.first("word_score").alias("word_score"), F.first("score").alias("score"))

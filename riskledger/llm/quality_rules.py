@@ -68,6 +68,16 @@ def text_counts(text: str) -> tuple[int, int, int, int, int]:
     )
 
 
+def too_short_or_repeated(n_words, n_repeat_words):
+    """Whether a text fails the limits, for numbers as well as for columns."""
+    return (n_words < MIN_WORDS) | (n_repeat_words * 100 > n_words * MAX_REPEAT_PERCENT)
+
+
+def within_limits(text: str) -> bool:
+    words = text.encode("utf-8", "replace").split()
+    return not too_short_or_repeated(len(words), repeated_words(words))
+
+
 def measured(docs: DataFrame, keep: Iterable[str]) -> DataFrame:
     """The columns ``keep``, the counts of COUNTS and base_failed per document."""
 
@@ -76,8 +86,7 @@ def measured(docs: DataFrame, keep: Iterable[str]) -> DataFrame:
 
     keyed = docs.select("doc_id", "lang", "text", language_model.text_key().alias("text_key"))
     counts = map_texts(keyed, prepare, ", ".join(f"{c} bigint" for c in COUNTS), keep=keep)
-    failed = (F.col("n_words") < MIN_WORDS) | (F.col("n_repeat_words") * 100 > F.col("n_words") * MAX_REPEAT_PERCENT)
-    return counts.withColumn("base_failed", failed)
+    return counts.withColumn("base_failed", too_short_or_repeated(F.col("n_words"), F.col("n_repeat_words")))
 
 
 def _limits(measures: DataFrame, deviations: float) -> DataFrame:
@@ -97,8 +106,9 @@ def _limits(measures: DataFrame, deviations: float) -> DataFrame:
 def _judged(docs: DataFrame, deviations: float) -> DataFrame:
     known = docs.withColumn("lang", F.when(F.col("lang") != "", F.col("lang")))
     counts = measured(known, ["doc_id", "lang", "text_key"])
-    texts = measured(known, ["lang", "text_key", "text"]).withColumn("learn", ~F.col("base_failed"))
-    measures = saved(counts.join(language_model.scores(texts, language_model.shards_for(known)), "text_key", "left"))
+    texts = known.select(language_model.text_key().alias("text_key"), "lang", "text", F.lit(True).alias("learn"))
+    scores = language_model.scores(texts, language_model.shards_for(known), within_limits)
+    measures = saved(counts.join(scores, "text_key", "left"))
     within = F.col("word_score").between(F.col("least_word_score"), F.col("most_word_score")) & (F.col("score") <= F.col("most_score"))
     return measures.join(_limits(measures, deviations), F.col("lang").eqNullSafe(F.col("of")), "left").select(
         "text_key", "doc_id", *COUNTS, F.exp("score").alias("perplexity"), "base_failed",
