@@ -11,6 +11,9 @@ comes first, how many words it follows), then score the same pairs where they li
 one sum per text. Words are hashed by Python, whose seed Spark sets alike everywhere. Common
 words, told from a sample, get small numbers instead, which pack better; scores don't depend on
 which words those are.
+
+Where a table names the texts to learn from, its keys meet the keys of the packed texts, and each
+shard is told one bit per text. So whole texts are never shuffled.
 """
 
 from __future__ import annotations
@@ -55,8 +58,9 @@ LOG_UNITS = 2.0**30
 # does so once, twice, and more often, and how many words it follows.
 FACTS = 5
 
-PAIRS = "lang string, shard int, chunk long, texts binary, folds binary, words binary, pairs binary, owners binary, n binary"
-WORDS = "lang string, part int, shard int, words binary, facts binary, sums array<long>"
+PAIRS = "lang string, shard int, chunk long, texts binary, marks binary, folds binary, words binary, pairs binary, owners binary, n binary"
+WORDS = "lang string, part int, shard int, words binary, facts binary, sums array<long>, learned map<long, binary>"
+LEARNED = "lang string, chunk long, learned binary"
 SUMS = "chunk long, texts binary, sums binary"
 
 
@@ -153,25 +157,26 @@ def _gaps(ascending: np.ndarray) -> np.ndarray:
 
 def _sharded(lang: str, texts: list[tuple], numbering: Numbering) -> Iterator[dict]:
     """One row per shard for the pairs of some texts of one language."""
-    keys, folds, first, second, n = zip(*texts)
+    keys, marks, folds, first, second, n = zip(*texts)
     owner = np.repeat(np.arange(len(texts), dtype=np.uint32), [len(counts) for counts in n])
     first, second, n = numbering.of(np.concatenate(first)), numbering.of(np.concatenate(second)), np.concatenate(n)
-    keys = np.array(keys, np.int64).view(np.uint64)
+    keys, marks = (np.array(of, np.int64).view(np.uint64) for of in (keys, marks))
+    chunk = hash(keys.tobytes() + marks.tobytes())
     for s, mine in enumerate(_groups(numbering.shard(first, second), int(numbering.shards))):
         words, at = np.unique(np.concatenate([first[mine], second[mine]]), return_inverse=True)
         pairs = at[: len(mine)].astype(np.uint64) * np.uint64(len(words)) + at[len(mine) :].astype(np.uint64)
         order = np.argsort(pairs, kind="stable")
         yield {
-            "lang": lang, "shard": s, "chunk": hash(keys.tobytes()), "texts": _pack(keys) if s == 0 else None,
+            "lang": lang, "shard": s, "chunk": chunk, "texts": _pack(keys) if s == 0 else None, "marks": _pack(marks) if s == 0 else None,
             "folds": zstandard.compress(bytes(folds)), "words": _pack(_gaps(words)), "pairs": _pack(_gaps(pairs[order])),
             "owners": _pack(owner[mine][order]), "n": _pack(n[mine][order]),
         }
 
 
 def packed_pairs(docs: DataFrame, numbering: Numbering, fit: Callable[[str], bool] | None = None) -> DataFrame:
-    """The columns of PAIRS for a table with text_key, lang, text and learn."""
+    """The columns of PAIRS for a table with text_key, lang, text, learn and, where texts are marked, mark."""
     schema = pa.schema([("lang", pa.string()), ("shard", pa.int32()), ("chunk", pa.int64()),
-                        *[(c, pa.binary()) for c in ("texts", "folds", "words", "pairs", "owners", "n")]])
+                        *[(c, pa.binary()) for c in ("texts", "marks", "folds", "words", "pairs", "owners", "n")]])
 
     def rows(held: dict[str, list[tuple]]) -> Iterator[pa.RecordBatch]:
         while held:
@@ -181,20 +186,45 @@ def packed_pairs(docs: DataFrame, numbering: Numbering, fit: Callable[[str], boo
     def pack(batches):
         held, size = defaultdict(list), 0
         for batch in batches:
-            for key, lang, text, learn in zip(*(column.to_pylist() for column in batch.columns)):
+            for key, lang, text, learn, mark in zip(*(column.to_pylist() for column in batch.columns)):
                 learn = learn and (fit is None or fit(text))
                 fold, *pairs = text_pairs(text)
-                held[lang].append((key, fold + 2 * (not learn), *pairs))
+                held[lang].append((key, mark, fold + 2 * (not learn), *pairs))
                 size += len(pairs[0])
                 if size >= HELD_PAIRS:
                     yield from rows(held)
                     size = 0
         yield from rows(held)
 
-    texts = docs.where("length(text) > 0").select("text_key", F.coalesce("lang", F.lit("")), "text", F.coalesce("learn", F.lit(False)))
+    mark = F.col("mark") if "mark" in docs.columns else F.lit(0).cast("long")
+    texts = docs.where("length(text) > 0").select("text_key", F.coalesce("lang", F.lit("")), "text", F.coalesce("learn", F.lit(False)), mark)
     return texts.mapInArrow(pack, PAIRS)
 
 
+def _listed(table: pa.Table) -> pa.Table:
+    """The marks of all texts of a shard's chunks, which only the first shard lists."""
+    rows = [(r["lang"], r["chunk"], _unpack(r["marks"]).view(np.int64)) for r in table.to_pylist() if r["marks"] is not None]
+    parts = [pa.table({"lang": [lang] * len(marks), "chunk": np.full(len(marks), chunk), "at": np.arange(len(marks), dtype=np.int32), "mark": marks})
+             for lang, chunk, marks in rows]
+    return pa.concat_tables(parts) if parts else pa.schema(
+        [("lang", pa.string()), ("chunk", pa.int64()), ("at", pa.int32()), ("mark", pa.int64())]).empty_table()
+
+
+def _bits(table: pa.Table) -> pa.Table:
+    """One row per chunk, with a bit set for each of its texts that is listed."""
+    at = table["at"].to_numpy()
+    bits = np.zeros(at.max() + 1, np.uint8)
+    bits[at] = 1
+    return table.select(["lang", "chunk"]).slice(0, 1).append_column("learned", pa.array([np.packbits(bits).tobytes()]))
+
+
+def learned_texts(pairs: DataFrame, trusted: DataFrame, shards: int) -> DataFrame:
+    """For every shard, the columns of LEARNED for the chunks that hold texts with a mark of ``trusted``."""
+    listed = pairs.groupBy("lang", "shard").applyInArrow(_listed, "lang string, chunk long, at int, mark long")
+    found = listed.join(trusted, "mark", "left_semi").groupBy("lang", "chunk").applyInArrow(_bits, LEARNED)
+    return found.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
+
+
 def _distinct(values: np.ndarray) -> np.ndarray:
     """The distinct values in ascending order, sorted in place: faster than np.unique, and in less memory."""
     values.sort()
@@ -206,9 +236,12 @@ def _words(row: dict) -> np.ndarray:
 
 
 class Shard:
-    """The pairs of one shard and language: entries per text, and counts per fold of the learned texts."""
+    """The pairs of one shard and language: entries per text, and counts per fold of the learned texts.
+
+    ``learned`` has bits for the texts of each chunk; without it, all texts that are fit are learned.
+    """
 
-    def __init__(self, rows: list[dict]):
+    def __init__(self, rows: list[dict], learned: dict[int, bytes] | None = None):
         self.words = _distinct(np.concatenate([_words(r) for r in rows]))
         width, codes = np.uint64(max(len(self.words), 1)), []
         for row in rows:
@@ -222,6 +255,9 @@ class Shard:
             row = rows[len(self.entries)]
             at = np.searchsorted(self.pairs, codes.pop(0)).astype(np.int32)
             folds = np.frombuffer(zstandard.decompress(row["folds"]), np.uint8)
+            if learned is not None:
+                bits = np.frombuffer(learned.get(row["chunk"], b"\0"), np.uint8)
+                folds = folds + 2 * (1 - np.unpackbits(bits, count=len(folds)))
             owners, n = _unpack(row["owners"]).astype(np.int32), _unpack(row["n"]).astype(np.int32)
             for fold in (0, 1):
                 mine = folds[owners] == fold
@@ -247,19 +283,19 @@ def discounts(of: np.ndarray) -> np.ndarray:
     return np.array([0.0, *(min(max(k - (k + 1) * y * of[k] / of[k - 1], 0.05), k - 0.05) for k in (1, 2, 3))])
 
 
-def _told(table: pa.Table, shards: int) -> pa.Table:
-    """What a shard knows of its words, in parts by word."""
+def _told(table: pa.Table, shards: int, learned: dict[int, bytes] | None = None) -> pa.Table:
+    """What a shard knows of its words, in parts by word. The first part also keeps ``learned`` for the shard."""
     rows = table.to_pylist()
-    shard = Shard(rows)
+    shard = Shard(rows, learned)
     facts, parts = shard.facts(), _groups(shard.words % np.uint64(shards), shards)
     sums = [*_how_many(shard.counts[0]), *_how_many(shard.counts[1]), *[0] * 12]
     return pa.Table.from_pylist([
         {"lang": rows[0]["lang"], "part": p, "shard": rows[0]["shard"], "words": _pack(_gaps(shard.words[part])),
-         "facts": _pack(facts[:, part].ravel()), "sums": sums if p == 0 else [0] * 20} for p, part in enumerate(parts)], _WORD_ROWS)
+         "facts": _pack(facts[:, part].ravel()), "sums": sums if p == 0 else [0] * 20, "learned": learned if p == 0 else None} for p, part in enumerate(parts)], _WORD_ROWS)
 
 
 _WORD_ROWS = pa.schema([("lang", pa.string()), ("part", pa.int32()), ("shard", pa.int32()), ("words", pa.binary()),
-                        ("facts", pa.binary()), ("sums", pa.list_(pa.int64()))])
+                        ("facts", pa.binary()), ("sums", pa.list_(pa.int64())), ("learned", pa.map_(pa.int64(), pa.binary()))])
 
 
 def _added(table: pa.Table, numbering: Numbering) -> pa.Table:
@@ -287,7 +323,8 @@ def _added(table: pa.Table, numbering: Numbering) -> pa.Table:
 def _scored(pairs: pa.Table, told: pa.Table) -> pa.Table:
     """Per text of a shard: negative log-probabilities of its words alone and after the word before, and their number."""
     rows, known = pairs.to_pylist(), sorted(told.to_pylist(), key=lambda row: row["part"])
-    shard, sums = Shard(rows), known[0]["totals"]
+    learned = known[0]["learned"]
+    shard, sums = Shard(rows, None if learned is None else dict(learned)), known[0]["totals"]
     # The parts list their words in ascending order.
     order = np.argsort(np.argsort(shard.words % np.uint64(len(known)), kind="stable"))
     facts = np.concatenate([_unpack(r["facts"]).astype(np.uint32).reshape(2 * FACTS, -1) for r in known], axis=1)
@@ -335,21 +372,31 @@ def shards_for(texts: DataFrame) -> Numbering:
     return Numbering(texts.sparkSession.sparkContext, common_words(texts, chars), 1 + chars // SHARD_CHARS)
 
 
-def scores(docs: DataFrame, numbering: Numbering, fit: Callable[[str], bool] | None = None) -> DataFrame:
+def scores(
+    docs: DataFrame, numbering: Numbering, fit: Callable[[str], bool] | None = None, trusted: DataFrame | None = None
+) -> DataFrame:
     """text_key, word_score and score of every text that has words and a model.
 
     ``docs`` has text_key, lang, text and learn; the models count the texts where learn is true and,
-    where ``fit`` is given, that function is too.
+    where ``fit`` is given, that function is too. Where ``trusted`` is given, a table of marks, ``docs``
+    also has a mark (long) and only texts whose mark is in that table are counted.
     They are interpolated modified Kneser-Ney: pairs by their counts, words by how many words
     they follow. Both scores are mean negative log-probabilities per word: ``score`` of each word
     after the one before it, ``word_score`` of the words alone. Copies of a text make its word
     pairs known, but hardly its words. Repeated texts have one row.
     """
+    shards = int(numbering.shards)
     pairs = packed_pairs(docs, numbering, fit)
-    told = pairs.groupBy("lang", "shard").applyInArrow(lambda table: _told(table, int(numbering.shards)), WORDS)
+    by_shard = pairs.groupBy("lang", "shard")
+    if trusted is None:
+        told = by_shard.applyInArrow(lambda table: _told(table, shards), WORDS)
+    else:
+        learned = learned_texts(pairs, trusted, shards)
+        bits = lambda table: dict(zip(table["chunk"].to_pylist(), table["learned"].to_pylist()))
+        told = by_shard.cogroup(learned.groupBy("lang", "shard")).applyInArrow(lambda table, of: _told(table, shards, bits(of)), WORDS)
     added = told.groupBy("lang", "part").applyInArrow(lambda table: _added(table, numbering), WORDS)
     totals = added.groupBy("lang").agg(F.array(*[F.sum(F.col("sums")[i]) for i in range(20)]).alias("totals"))
     known = added.join(F.broadcast(totals), "lang")
-    sums = pairs.groupBy("lang", "shard").cogroup(known.groupBy("lang", "shard")).applyInArrow(_scored, SUMS)
+    sums = by_shard.cogroup(known.groupBy("lang", "shard")).applyInArrow(_scored, SUMS)
     per_text = sums.groupBy("chunk").applyInArrow(_per_text, "text_key long, word_score double, score double")
     return per_text.groupBy("text_key").agg(F.first("word_score").alias("word_score"), F.first("score").alias("score"))

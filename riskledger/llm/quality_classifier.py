@@ -30,9 +30,10 @@ def classify(docs: DataFrame, trusted: DataFrame, share: float = TRUSTED_SHARE)
     known = docs.select("doc_id", F.when(F.col("lang") != "", F.col("lang")).alias("lang"), "text")
     ids = trusted.select("doc_id").distinct()
     keyed = known.select("doc_id", "lang", (F.length("text") > 0).alias("has_text"), language_model.text_key().alias("text_key"))
-    # Spark sends the ids to every task only where they are few; the texts then stay where they are.
-    marked = known.join(ids.withColumn("learn", F.lit(True)), "doc_id", "left")
-    scores = language_model.scores(marked.withColumn("text_key", language_model.text_key()), language_model.shards_for(known))
+    # Texts stay where they are: only hashes of their ids meet those of the trusted ones.
+    texts = known.select(language_model.text_key().alias("text_key"), "lang", "text", F.lit(True).alias("learn"), F.xxhash64("doc_id").alias("mark"))
+    marks = ids.select(F.col("doc_id").try_cast(known.schema["doc_id"].dataType).alias("id")).where("id IS NOT NULL").select(F.xxhash64("id").alias("mark"))
+    scores = language_model.scores(texts, language_model.shards_for(known), trusted=marks)
     scored = saved(keyed.join(scores, "text_key", "left").withColumn("perplexity", F.exp("score")))
     limits = scored.join(ids, "doc_id", "left_semi").groupBy(F.col("lang").alias("of")).agg(
         F.percentile_approx("perplexity", share, 10_000).alias("threshold")
