@@ -246,15 +246,10 @@ def export_gold_csv(spark: SparkSession, base: str, as_of=None, target: str | No
 def flag_and_export_offers(offers: DataFrame, target: str) -> DataFrame:
     """Flag offers and write them as one headed CSV export sorted by customer, hash, time.
 
-    The export is globally sorted (range-partitioned), so its parts concatenate in order.
+    The scan that tells the flags is range-partitioned in that order, so the parts concatenate in order.
     """
-    flagged = offer_ops.offers_with_uniqueness(offers)
-    ordered = flagged.orderBy(
-        F.col("customer_id").asc_nulls_last(),
-        F.col("coverage_hash").asc_nulls_last(),
-        F.col("offer_datetime").asc_nulls_last(),
-    )
-    csv_export.write_csv(ordered, target)
+    flagged = offer_ops.offers_with_uniqueness(offers, in_order=True)
+    csv_export.write_csv(flagged, target)
     return flagged
 
 
