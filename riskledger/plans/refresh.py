@@ -2,8 +2,8 @@
 
 Next to the ten models a refresh stores what the following one starts from: the current
 raw row of each policy, which ranks versions that arrive later, and the raw rows of each
-extract that have been taken in. New rows are told by comparing with these, not by their
-times, so late files and loads that were incomplete at the last refresh are taken in too.
+extract that it has taken in. New rows are told by comparing with those of all refreshes, not by
+their times, so late files and loads that were incomplete at the last refresh are taken in too.
 """
 
 from __future__ import annotations
@@ -33,6 +33,22 @@ def changed_rows(old: DataFrame, new: DataFrame) -> tuple[int, int]:
     return left[0] or 0, left[1] or 0
 
 
+def on_changed_days(rows: DataFrame, taken: DataFrame, arrival: str) -> tuple[DataFrame, DataFrame]:
+    """Both tables without the days of arrival on which they hold the same rows.
+
+    Days are compared by the number of their rows and the sum of the rows' hashes, so only the
+    rows of days with news have to be shuffled to tell them apart.
+    """
+    day = F.to_date(arrival)
+    digests = lambda table, *names: table.groupBy(day.alias(names[0])).agg(
+        F.count(F.lit(1)).alias(names[1]), F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)")).alias(names[2]))
+    known = [F.col(f"__{c}").eqNullSafe(F.col(f"__old_{c}")) for c in ("day", "n", "sum")]
+    changed = digests(rows, "__day", "__n", "__sum").join(digests(taken, "__old_day", "__old_n", "__old_sum"), known, "left_anti")
+    # One row per day, however many rows arrive.
+    days = F.broadcast(changed.select("__day"))
+    return tuple(table.join(days, day.eqNullSafe(F.col("__day")), "left_semi") for table in (rows, taken))
+
+
 def new_rows(rows: DataFrame, taken: DataFrame) -> DataFrame:
     """The rows that are not among those taken; of repeated rows, as many as there are more of."""
     both = rows.withColumn("__n", F.lit(1)).unionByName(taken.withColumn("__n", F.lit(-1)))
@@ -61,10 +77,11 @@ def refresh_warehouse_at(spark: SparkSession, raw: RawTables, root: str, as_of)
 
     arrived = {}
     for name in ARRIVAL:
-        rows, taken = getattr(raw, name), old(f"taken_rows_{name}") if old else None
+        rows = getattr(raw, name)
+        if old:
+            rows = new_rows(*on_changed_days(rows, store.read_all(f"arrived_{name}"), ARRIVAL[name]))
         # Stored before use: an extract may still grow while the refresh runs.
-        arrived[name] = store.write(run_id, f"arrived_{name}", new_rows(rows, taken) if old else rows)
-        store.write(run_id, f"taken_rows_{name}", taken.unionByName(arrived[name]) if old else arrived[name])
+        arrived[name] = store.write(run_id, f"arrived_{name}", rows)
 
     rows = arrived["policies"].unionByName(old("policy_rows")) if old else arrived["policies"]
     current = store.write(run_id, "policy_rows", staging.current_policy_rows(rows))

@@ -83,6 +83,11 @@ class TableStore:
             raise LookupError(f"nothing has been published under {self.root}")
         return self.spark.read.parquet(self.run_path(run_id, table))
 
+    def read_all(self, table: str) -> DataFrame:
+        """The rows that a table has in all published runs together."""
+        runs = [r["run_id"] for r in self.publication_log().select("run_id").distinct().collect()]
+        return self.spark.read.parquet(*[self.run_path(run, table) for run in runs])
+
     def register_views(self, tables: list[str], run_id: str | None = None) -> dict[str, DataFrame]:
         """Make the published tables queryable by name (``spark.sql("select * from dim_products")``).
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import os
+
 from pyspark.sql import functions as F
 
 from riskledger.plans import refresh
@@ -60,3 +63,20 @@ def test_late_rows_and_rows_of_an_incomplete_load_are_taken_in(spark, sf0001, tm
 def test_repeated_rows_count(spark):
     rows = lambda *values: spark.createDataFrame([(v, None) for v in values], "a int, b int")
     assert sorted(r["a"] for r in refresh.new_rows(rows(1, 1, 1, 2, 3), rows(1, 2, 4)).collect()) == [1, 1, 3]
+
+
+def test_only_days_with_news_are_compared_and_taken_rows_stored_once(spark, sf0001, tmp_dir):
+    table = lambda *rows: spark.createDataFrame(rows, "a int, t timestamp_ntz")
+    first, second, third = (dt.datetime(2025, 1, d, 12) for d in (1, 2, 3))
+    rows = table((1, first), (2, first), (3, second), (3, second), (4, None), (5, third))
+    taken = table((2, first), (1, first), (3, second), (4, None))
+    left = refresh.on_changed_days(rows, taken, "t")
+    assert [sorted(r["a"] for r in part.collect()) for part in left] == [[3, 3, 5], [3]]
+
+    raw, store = RawTables.load(spark, sf0001), TableStore(spark, tmp_dir)
+    for until in ("2025-01-31", "2025-03-31", "2027-12-31"):
+        refresh.refresh_warehouse_at(spark, _until(raw, until), tmp_dir, until)
+    assert refresh.changed_rows(store.read_all("arrived_offers"), raw.offers) == (0, 0)
+    latest = f"{tmp_dir}/runs/{store.current_run()}"
+    stored = [name for name in os.listdir(latest) if "offer_id" in spark.read.parquet(f"{latest}/{name}").columns]
+    assert sum(spark.read.parquet(f"{latest}/{name}").count() >= raw.offers.count() for name in stored) <= 1
