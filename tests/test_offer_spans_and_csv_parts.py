@@ -20,6 +20,25 @@ def test_quotes_repeated_within_weeks_share_spans(spark):
     assert sorted((r["horizon_days"], r["chain_start"], r["n_offers"]) for r in chains) == [(h, start, 60) for h in (1, 7, 30)]
 
 
+def test_repeats_across_spans_are_told_from_one_scan(spark, tmp_dir):
+    start = dt.datetime(2024, 1, 1)
+    times = [start + dt.timedelta(days=9 * i) for i in range(60)]
+    groups = [(7, "h"), (8, "h"), (None, "h"), (7, None)]
+    rows = [(i, *groups[i % 4], t if i % 11 else None, f"text {i}") for i, t in enumerate(times)] * 2  # every offer comes twice
+    spark.createDataFrame(rows, "offer_id long, customer_id long, coverage_hash string, offer_datetime timestamp_ntz, note string").write.parquet(f"{tmp_dir}/offers")
+    flagged = offers.offers_with_uniqueness(spark.read.parquet(f"{tmp_dir}/offers"), [("month", 30), ("season", 40)])
+
+    def expected(row, copies_after, limit):
+        later = [t for _, c, h, t, _ in rows if (c, h) == row[1:3] and t and row[3] and t > row[3]]
+        grouped = None not in row[1:4]
+        return int(not (grouped and (copies_after or later and min(later) - row[3] <= dt.timedelta(days=limit))))
+
+    want = [(*row, *[expected(row, copy, limit) for limit in (30, 40)]) for i, row in enumerate(rows) for copy in [i < 60]]
+    assert sorted(map(tuple, flagged.collect()), key=str) == sorted(want, key=str)
+    repeated = flagged.where("is_unique_month = 0")
+    assert repeated._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
+
+
 def test_csv_parts_are_bounded_and_read_back(spark, tmp_dir, monkeypatch):
     monkeypatch.setattr(csv_export, "ROWS_PER_FILE", 10, raising=False)
     path = os.path.join(tmp_dir, "export")
