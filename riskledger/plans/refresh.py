@@ -37,16 +37,18 @@ def on_changed_days(rows: DataFrame, taken: DataFrame, arrival: str) -> tuple[Da
     """Both tables without the days of arrival on which they hold the same rows.
 
     Days are compared by the number of their rows and the sum of the rows' hashes, so only the
-    rows of days with news have to be shuffled to tell them apart.
+    rows of days with news have to be shuffled to tell them apart. Where all news is of days not
+    taken in before, ``taken`` isn't read again.
     """
     day = F.to_date(arrival)
     digests = lambda table, *names: table.groupBy(day.alias(names[0])).agg(
         F.count(F.lit(1)).alias(names[1]), F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)")).alias(names[2]))
-    known = [F.col(f"__{c}").eqNullSafe(F.col(f"__old_{c}")) for c in ("day", "n", "sum")]
-    changed = digests(rows, "__day", "__n", "__sum").join(digests(taken, "__old_day", "__old_n", "__old_sum"), known, "left_anti")
+    same_day, *same_rows = [F.col(f"__{c}").eqNullSafe(F.col(f"__old_{c}")) for c in ("day", "n", "sum")]
+    both = digests(rows, "__day", "__n", "__sum").join(digests(taken, "__old_day", "__old_n", "__old_sum"), same_day, "left")
+    changed = both.where(~(same_rows[0] & same_rows[1]))
     # One row per day, however many rows arrive.
-    days = F.broadcast(changed.select("__day"))
-    return tuple(table.join(days, day.eqNullSafe(F.col("__day")), "left_semi") for table in (rows, taken))
+    on = lambda table, days: table.join(F.broadcast(days.select("__day")), day.eqNullSafe(F.col("__day")), "left_semi")
+    return on(rows, changed), on(taken, changed.where(F.col("__old_n").isNotNull()))
 
 
 def new_rows(rows: DataFrame, taken: DataFrame) -> DataFrame:
@@ -107,7 +109,7 @@ def refresh_warehouse_at(spark: SparkSession, raw: RawTables, root: str, as_of)
         if not old:
             added, removed = count, 0
         elif name in GROWING:
-            added, removed = count - old(name).count(), 0
+            added, removed = fresh[name].count(), 0
         else:
             added, removed = changed_rows(old(name), table)
         report.append((name, count, added, removed))

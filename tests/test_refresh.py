@@ -80,3 +80,19 @@ def test_only_days_with_news_are_compared_and_taken_rows_stored_once(spark, sf00
     latest = f"{tmp_dir}/runs/{store.current_run()}"
     stored = [name for name in os.listdir(latest) if "offer_id" in spark.read.parquet(f"{latest}/{name}").columns]
     assert sum(spark.read.parquet(f"{latest}/{name}").count() >= raw.offers.count() for name in stored) <= 1
+
+
+def test_rows_taken_before_are_read_again_only_for_days_they_hold(spark, tmp_dir):
+    table = lambda *rows: spark.createDataFrame(rows, "a int, t timestamp_ntz")
+    first, second, third = (dt.datetime(2025, 1, d, 12) for d in (1, 2, 3))
+    table((1, first), (1, first), (2, None)).write.parquet(f"{tmp_dir}/taken")
+    taken = spark.read.parquet(f"{tmp_dir}/taken")
+
+    def compared(*rows):
+        new, known = refresh.on_changed_days(table(*rows), taken, "t")
+        values = [sorted(r["a"] for r in part.collect()) for part in (new, known)]
+        final = known._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+        return *values, "EmptyRelation" in final or "LocalTableScan <empty>" in final
+
+    assert compared((1, first), (1, first), (2, None), (3, second), (3, third)) == ([3, 3], [], True)
+    assert compared((1, first), (2, None), (2, None)) == ([1, 2, 2], [1, 1, 2], False)
