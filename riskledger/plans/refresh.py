@@ -98,9 +98,7 @@ def refresh_warehouse_at(spark: SparkSession, raw: RawTables, root: str, as_of)
         policies = staged["stg_policies"].join(touched, "idd_pol_policy", "left_semi")
         claims = claims.unionByName(rekeyed_claims(old("fact_claims"), policies))
     claims = store.write(run_id, "fact_claims", claims)
-    for name, table in reporting_models(staged, as_of, claims).items():
-        if name != "fact_claims":
-            store.write(run_id, name, table)
+    reporting_models(staged, as_of, claims, lambda name, table: store.write(run_id, name, table))
 
     report = []
     for name in MODEL_NAMES:

@@ -7,6 +7,7 @@ folder holding the raw extracts and returns one model as a lazy DataFrame.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,20 +60,31 @@ def staged_models(raw: RawTables) -> dict[str, DataFrame]:
     }
 
 
-def reporting_models(staged: dict[str, DataFrame], as_of, fact_claims: DataFrame | None = None) -> dict[str, DataFrame]:
-    """The six reporting models, built from the staged models only; a claim fact at hand is used as it is."""
-    dim_customers = dimensions.dim_customers(staged["stg_customers"], as_of)
-    dim_products = dimensions.dim_products(staged["stg_policies"])
+def reporting_models(
+    staged: dict[str, DataFrame],
+    as_of,
+    fact_claims: DataFrame | None = None,
+    keep: Callable[[str, DataFrame], DataFrame] = lambda name, table: table,
+) -> dict[str, DataFrame]:
+    """The six reporting models, built from the staged models only; a claim fact at hand is used as it is.
+
+    ``keep`` may store each model by its name and return it as stored; the marts are then
+    built from the stored dimensions and facts, which so are computed once.
+    """
+    dim_customers = keep("dim_customers", dimensions.dim_customers(staged["stg_customers"], as_of))
+    dim_products = keep("dim_products", dimensions.dim_products(staged["stg_policies"]))
     if fact_claims is None:
-        fact_claims = facts.fact_claims(staged["stg_claims"], staged["stg_policies"])
-    fct = facts.fct_policy_premium(staged["stg_policies"], as_of)
+        fact_claims = keep("fact_claims", facts.fact_claims(staged["stg_claims"], staged["stg_policies"]))
+    fct = keep("fct_policy_premium", facts.fct_policy_premium(staged["stg_policies"], as_of))
+    ratios = marts.mart_claim_ratio_by_product(dim_products, fact_claims, fct)
+    averages = marts.mart_avg_by_age_group(fct, fact_claims, dim_customers)
     return {
         "dim_customers": dim_customers,
         "dim_products": dim_products,
         "fact_claims": fact_claims,
         "fct_policy_premium": fct,
-        "mart_claim_ratio_by_product": marts.mart_claim_ratio_by_product(dim_products, fact_claims, fct),
-        "mart_avg_by_age_group": marts.mart_avg_by_age_group(fct, fact_claims, dim_customers),
+        "mart_claim_ratio_by_product": keep("mart_claim_ratio_by_product", ratios),
+        "mart_avg_by_age_group": keep("mart_avg_by_age_group", averages),
     }
 
 

@@ -8,7 +8,7 @@ import os
 from pyspark.sql import functions as F
 
 from riskledger.plans import refresh
-from riskledger.plans.warehouse import build_models
+from riskledger.plans.warehouse import build_models, reporting_models, staged_models
 from riskledger.sources.catalog import TableStore
 from riskledger.sources.raw import RawTables
 
@@ -96,3 +96,16 @@ def test_rows_taken_before_are_read_again_only_for_days_they_hold(spark, tmp_dir
 
     assert compared((1, first), (1, first), (2, None), (3, second), (3, third)) == ([3, 3], [], True)
     assert compared((1, first), (2, None), (2, None)) == ([1, 2, 2], [1, 1, 2], False)
+
+
+def test_marts_are_built_from_the_stored_dimensions_and_facts(spark, sf0001, tmp_dir):
+    store, read = TableStore(spark, tmp_dir), {}
+
+    def keep(name, table):
+        read[name] = {os.path.basename(os.path.dirname(file)) for file in table.inputFiles()}
+        return store.write("run", name, table)
+
+    staged = {name: store.write("run", name, table) for name, table in staged_models(RawTables.load(spark, sf0001)).items()}
+    reporting_models(staged, "2025-06-30", keep=keep)
+    assert read["mart_claim_ratio_by_product"] == {"dim_products", "fact_claims", "fct_policy_premium"}
+    assert read["mart_avg_by_age_group"] == {"dim_customers", "fact_claims", "fct_policy_premium"}
