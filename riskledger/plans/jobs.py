load_csv_extracts: profile each column by itself to spill less

Symptom: The profile of the loaded tables spilled to disk. Each task turned every cell into text next to its column's name and held the distinct cells of all columns at once.
Evidence: With 4.2 million rows in 546 MB of CSV and six tasks sharing a 1500 MB heap, the profile spilled 213 MB, 103 MB while reading and 111 MB while counting; a task held up to 121 MB.
Fix: Each column is read and counted on its own, in its own type, so a task holds the values of one column.
Effect: at 1 GB of input CPU 1360 -> 1206 s, shuffle 1.87 -> 1.12 GB, spill 1.01 -> 0.25 GB, read 8.04 -> 8.08 GB, longest task 54 -> 16 s, peak JVM execution memory of a task 885 -> 705 MB; at 6 GB of input CPU 6706 -> 4465 s, shuffle 10.70 -> 6.62 GB, spill 6.64 -> 1.54 GB, read 48.61 -> 48.77 GB, longest task 68 -> 26 s, peak JVM execution memory of a task 906 -> 705 MB; with hot keys, at 1 GB of input CPU 1536 -> 1046 s, shuffle 1.86 -> 1.11 GB, spill 1.01 -> 0.25 GB, read 8.01 -> 8.04 GB, longest task 47 -> 14 s, peak JVM execution memory of a task 885 -> 705 MB.

@@ -39,20 +39,18 @@ EXTRACTS = ["customers", "policies", "claims", "offers"]
 def column_profile(name: str, table: DataFrame) -> DataFrame:
     """Rows, filled and distinct values of each column of a table.
 
-    Equal values are counted before they are shuffled, so a value that fills most of a
-    column costs no more than others.
+    Each column is read and counted by itself, so a task holds the values of one column
+    only, in their own type. Equal values are counted before they are shuffled, so a value
+    that fills most of a column costs no more than others.
     """
-
-    def text(field: T.StructField):
-        # Moments are compared as such, as their local times can repeat when clocks go back.
-        column = F.unix_micros(field.name) if isinstance(field.dataType, T.TimestampType) else F.col(field.name)
-        return F.struct(F.lit(field.name).alias("column_name"), column.cast("string").alias("value"))
-
-    cells = table.select(F.explode(F.array(*[text(f) for f in table.schema])).alias("cell")).select("cell.*")
-    counts = cells.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
-    sizes = counts.groupBy("column_name").agg(
-        F.sum("n").alias("n_rows"), F.sum(F.when(F.col("value").isNotNull(), F.col("n"))).alias("n_filled"),
-        F.count("value").alias("n_distinct"),
+    counts = [
+        table.groupBy(F.col(c).alias("value")).agg(F.count(F.lit(1)).alias("n")).select(
+            F.lit(c).alias("column_name"), F.col("value").isNotNull().alias("filled"), "n")
+        for c in table.columns
+    ]
+    sizes = reduce(DataFrame.unionByName, counts).groupBy("column_name").agg(
+        F.sum("n").alias("n_rows"), F.sum(F.when(F.col("filled"), F.col("n"))).alias("n_filled"),
+        F.count_if("filled").alias("n_distinct"),
     )
     columns = table.sparkSession.createDataFrame([(c,) for c in table.columns], "column_name string")
     zero = lambda c: F.coalesce(c, F.lit(0)).cast("long").alias(c)

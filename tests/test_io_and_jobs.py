@@ -144,3 +144,21 @@ def test_loaded_extracts_equal_the_raw_tables_but_for_empty_strings(spark, odd,
         for column in table.columns:
             filled = [r[column] for r in rows if r[column] is not None]
             assert profile[name, column] == (len(rows), len(filled), len(set(filled)))
+
+
+def test_each_column_is_profiled_in_a_scan_of_its_own(spark, tmp_dir):
+    hour = 3_600_000_000
+    rows = [(1, "a", 0), (1, "", hour), (2, None, hour), (None, None, None)]
+    table = spark.createDataFrame(rows, "id long, text string, at long").withColumn("at", F.timestamp_micros(F.lit(1729987200000000) + F.col("at")))
+    table.write.parquet(f"{tmp_dir}/table")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Berlin")  # where both moments are called two o'clock
+    try:
+        profile = jobs.column_profile("t", spark.read.parquet(f"{tmp_dir}/table"))
+        assert sorted(map(tuple, profile.collect())) == [("t", "at", 4, 3, 2), ("t", "id", 4, 3, 2), ("t", "text", 4, 2, 2)]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    plan = profile._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+    read = [line.partition("ReadSchema: struct<")[2] for line in plan.splitlines() if "FileScan" in line]
+    assert sorted(columns.partition(":")[0] for columns in read) == ["at", "id", "text"] and not any("," in columns for columns in read)
+    none = jobs.column_profile("t", spark.read.parquet(f"{tmp_dir}/table").where("id > 9"))
+    assert sorted(map(tuple, none.collect())) == [("t", column, 0, 0, 0) for column in ("at", "id", "text")]
